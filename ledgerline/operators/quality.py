@@ -17,7 +17,9 @@ ISSUE_COLUMNS = ["issue_type", "issue_level", "month_key", "source_file", "emplo
                  "cost_center", "amount", "source_sheet", "note"]
 PAYROLL_ISSUE_COLUMNS = [c for c in ISSUE_COLUMNS if c != "source_file"]
 
-_S = F.lit("")
+
+def _s():
+    return F.lit("")
 
 
 def _payroll_issue(rows: DataFrame, issue_type: str, level: str, note, cost_center=None) -> DataFrame:
@@ -25,7 +27,7 @@ def _payroll_issue(rows: DataFrame, issue_type: str, level: str, note, cost_cent
         F.lit(issue_type).alias("issue_type"), F.lit(level).alias("issue_level"), "month_key",
         F.lit(None).cast("string").alias("source_file"),
         "employee_id", "employee_name",
-        (cost_center if cost_center is not None else _S).alias("cost_center"),
+        (cost_center if cost_center is not None else _s()).alias("cost_center"),
         F.col("amount").cast(config.MONEY).alias("amount"),
         F.col("source_file").alias("source_sheet"),
         (note if not isinstance(note, str) else F.lit(note)).alias("note"),
@@ -79,7 +81,7 @@ def mapping_cost_center_empty(mapped: DataFrame) -> DataFrame:
     """Payroll rows whose matched master row has a blank cost center."""
     rows = mapped.where(F.col("is_mapped") & (F.col("cost_center") == ""))
     issue = _payroll_issue(rows, "mapping_cost_center_empty", "error", "employee master has no cost center")
-    return issue.withColumn("source_sheet", _S)
+    return issue.withColumn("source_sheet", _s())
 
 
 def allocation_cost_center_empty(alloc: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def allocation_cost_center_empty(alloc: DataFrame) -> DataFrame:
     rows = alloc.where(F.col("cost_center") == "")
     return rows.select(
         F.lit("allocation_cost_center_empty").alias("issue_type"), F.lit("error").alias("issue_level"),
-        "month_key", "source_file", _S.alias("employee_id"), _S.alias("employee_name"), _S.alias("cost_center"),
+        "month_key", "source_file", _s().alias("employee_id"), _s().alias("employee_name"), _s().alias("cost_center"),
         F.col("allocated_amount").cast(config.MONEY).alias("amount"), "source_sheet",
         F.lit("allocation line has no cost center").alias("note"))
 
@@ -103,7 +105,7 @@ def _sheet_issue(totals: DataFrame, issue_type: str, note_prefix: str) -> DataFr
                            F.col("allocated_total").cast("double"), F.col("stated").cast("double"))
     return totals.select(
         F.lit(issue_type).alias("issue_type"), F.lit("error").alias("issue_level"), "month_key", "source_file",
-        _S.alias("employee_id"), _S.alias("employee_name"), _S.alias("cost_center"),
+        _s().alias("employee_id"), _s().alias("employee_name"), _s().alias("cost_center"),
         F.col("allocated_total").cast(config.MONEY).alias("amount"), "source_sheet", note.alias("note"))
 
 

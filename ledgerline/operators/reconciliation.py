@@ -17,7 +17,10 @@ from ledgerline.operators import costing
 
 CHECK_COLUMNS = ["check_name", "month_key", "left_value", "right_value", "difference", "status"]
 REPORT_COLUMNS = CHECK_COLUMNS + ["missing_in_alloc_map", "extra_in_alloc_map", "description"]
-ZERO = F.lit(0).cast(config.MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(config.MONEY)
 
 
 def _check(df: DataFrame, name: str, left, right, difference=None, status=None) -> DataFrame:
@@ -147,8 +150,8 @@ def salary_diff(fact: DataFrame, master: DataFrame, months: DataFrame | None = N
                      "employee_name", F.coalesce("cost_center", F.lit("")).alias("cost_center"),
                      F.coalesce("department", F.lit("")).alias("department"))
     agg = rows.groupBy("month_key", "_cid").agg(
-        F.coalesce(F.sum(F.when(is_cur, F.col("amount"))), ZERO).alias("current_salary"),
-        F.coalesce(F.sum(F.when(~is_cur, F.col("amount"))), ZERO).alias("previous_salary"),
+        F.coalesce(F.sum(F.when(is_cur, F.col("amount"))), _zero()).alias("current_salary"),
+        F.coalesce(F.sum(F.when(~is_cur, F.col("amount"))), _zero()).alias("previous_salary"),
         F.min(attrs).alias("a"))
     diff = (F.col("current_salary") - F.col("previous_salary")).cast(config.MONEY)
     kind = (F.when((F.col("previous_salary") == 0) & (F.col("current_salary") != 0), "new_in_current")
@@ -197,8 +200,8 @@ def current_salary_total_vs_previous_month_salary(fact: DataFrame, master: DataF
         F.sum(F.when(~is_cur & F.col("is_salary"), F.col("amount"))).alias("ps"),
         F.sum(F.when(~is_cur, F.col("amount"))).alias("pa"))
     agg = months.select("month_key").join(agg, "month_key", "left")
-    cur = F.when(F.coalesce("cs", ZERO) != 0, F.col("cs")).otherwise(F.coalesce("ca", ZERO))
-    prv = F.when(F.coalesce("ps", ZERO) != 0, F.col("ps")).otherwise(F.coalesce("pa", ZERO))
+    cur = F.when(F.coalesce("cs", _zero()) != 0, F.col("cs")).otherwise(F.coalesce("ca", _zero()))
+    prv = F.when(F.coalesce("ps", _zero()) != 0, F.col("ps")).otherwise(F.coalesce("pa", _zero()))
     diff = cur.cast("double") - prv.cast("double")
     return _check(agg, "current_salary_total_vs_previous_month_salary", cur, prv,
                   status=F.when(F.abs(diff) <= config.TOLERANCE, "same").otherwise("review"))

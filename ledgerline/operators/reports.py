@@ -16,7 +16,9 @@ from ledgerline import config
 from ledgerline.functions import text as T
 from ledgerline.functions.matching import report_alias_exact, report_column
 
-ZERO = F.lit(0).cast(config.MONEY)
+
+def _zero():
+    return F.lit(0).cast(config.MONEY)
 AMOUNT_COLUMNS = list(config.REPORT_COLUMN_NAMES)
 
 
@@ -43,7 +45,7 @@ def _pivot_amounts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Long (keys, report_column, amount) to one column per report amount, 0 where absent."""
     wide = rows.groupBy(*keys).pivot("report_column", AMOUNT_COLUMNS).agg(F.sum("amount"))
     for c in AMOUNT_COLUMNS:
-        wide = wide.withColumn(c, F.coalesce(F.col(c), ZERO).cast(config.MONEY))
+        wide = wide.withColumn(c, F.coalesce(F.col(c), _zero()).cast(config.MONEY))
     return wide
 
 
@@ -71,7 +73,7 @@ def marketing_report(costs: DataFrame, first_attrs: DataFrame) -> DataFrame:
     wide = _pivot_amounts(amounts, ["month_key", "employee_id"])
     rows = kept.join(wide, ["month_key", "employee_id"], "left")
     for c in AMOUNT_COLUMNS:
-        rows = rows.withColumn(c, F.coalesce(F.col(c), ZERO))
+        rows = rows.withColumn(c, F.coalesce(F.col(c), _zero()))
     rows = number_rows(rows, "month_key", "cost_center", ["employee_id"])
     return rows.select("month_key", "row_no", "employee_id", "employee_name", "department", "cost_center",
                        "employee_type", "front_back", F.lit("").alias("remark"), F.lit(1).alias("count_flag"),
@@ -95,7 +97,7 @@ def accounting_report(cc_summary: DataFrame, front_back: DataFrame) -> DataFrame
     return rows.select(
         "month_key", "row_no", "cost_center", "dept", F.coalesce("front_back", F.lit("")).alias("center_type"),
         F.col("salary_total").cast(config.MONEY).alias("salary"),
-        *[F.coalesce(F.col(c), ZERO).alias(c) for c in AMOUNT_COLUMNS if c != "salary"])
+        *[F.coalesce(F.col(c), _zero()).alias(c) for c in AMOUNT_COLUMNS if c != "salary"])
 
 
 def labelled_salary_diff(diff: DataFrame) -> DataFrame:

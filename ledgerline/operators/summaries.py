@@ -16,7 +16,10 @@ from ledgerline.functions import text as T
 from ledgerline.functions.matching import pay_item_group_rank
 
 MONEY = config.MONEY
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(config.MONEY)
 
 
 def payroll_by_employee(fact: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def salary_by_cost_center(costs: DataFrame) -> DataFrame:
     """Salary per month and valid cost center; months without salary items sum all cost rows."""
     rows = costs.where(valid_cc())
     per_cc = rows.groupBy("month_key", "cost_center").agg(
-        F.sum(F.when(F.col("is_salary"), F.col("amount")).otherwise(ZERO)).alias("_salary"),
+        F.sum(F.when(F.col("is_salary"), F.col("amount")).otherwise(_zero())).alias("_salary"),
         F.sum("amount").alias("_all"),
         F.max(F.col("is_salary").cast("int")).alias("_has_salary"))
     month = per_cc.groupBy("month_key").agg(F.max("_has_salary").alias("_month_salary"))
@@ -98,8 +101,8 @@ def cost_center_summary(costs: DataFrame, summary: DataFrame, mapped: DataFrame,
             .select("month_key", "cost_center",
                     F.coalesce("departments", F.lit("")).alias("department"),
                     F.coalesce("employee_count", F.lit(0)).cast("bigint").alias("employee_count"),
-                    F.coalesce("salary", ZERO).alias("direct_payroll_cost"),
-                    F.coalesce("total_allocated_amount", ZERO).alias("total_allocated_amount")))
+                    F.coalesce("salary", _zero()).alias("direct_payroll_cost"),
+                    F.coalesce("total_allocated_amount", _zero()).alias("total_allocated_amount")))
     return base.join(items, ["month_key", "cost_center"], "left")
 
 
@@ -131,7 +134,7 @@ def employee_pay_pivot(costs: DataFrame) -> DataFrame:
     people = costs.select("month_key", "employee_id").distinct()
     grid = people.join(items, "month_key")
     return (grid.join(totals, ["month_key", "employee_id", "pay_item"], "left")
-            .select("month_key", "employee_id", "pay_item", F.coalesce("t", ZERO).alias("item_total")))
+            .select("month_key", "employee_id", "pay_item", F.coalesce("t", _zero()).alias("item_total")))
 
 
 def cost_center_pay_pivot(costs: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def cost_center_pay_pivot(costs: DataFrame) -> DataFrame:
     grid = centers.join(items, "month_key")
     return (grid.join(totals, ["month_key", "cost_center", "pay_item"], "left")
             .select("month_key", "cost_center", F.concat(F.lit("pay_total_"), F.col("pay_item")).alias("column"),
-                    F.coalesce("t", ZERO).alias("item_total")))
+                    F.coalesce("t", _zero()).alias("item_total")))
 
 
 def department_totals(summary: DataFrame) -> DataFrame:
@@ -208,8 +211,8 @@ def unmapped_sample(costs: DataFrame, n: int = 30) -> DataFrame:
 
 def executive_kpis(fact: DataFrame, alloc: DataFrame, master: DataFrame) -> DataFrame:
     """Headline totals over the whole input; empty inputs give 0."""
-    p = fact.agg(F.coalesce(F.sum("amount"), ZERO).alias("total_cost"))
-    a = alloc.agg(F.coalesce(F.sum("allocated_amount"), ZERO).alias("total_allocated_cost"))
+    p = fact.agg(F.coalesce(F.sum("amount"), _zero()).alias("total_cost"))
+    a = alloc.agg(F.coalesce(F.sum("allocated_amount"), _zero()).alias("total_allocated_cost"))
     m = master.agg(F.count("*").alias("employee_count"),
                    F.count_distinct(F.when(F.col("cost_center") != "", F.col("cost_center"))).alias(
                        "cost_center_count"))
@@ -231,8 +234,8 @@ def view_kpis(fact: DataFrame, alloc: DataFrame, costs: DataFrame, summary: Data
     months = fact.select("month_key").union(alloc.select("month_key")).distinct()
     return (months.join(cost, "month_key", "left").join(allocated, "month_key", "left")
             .join(emps, "month_key", "left").join(ccs, "month_key", "left")
-            .select("month_key", F.coalesce("total_cost", ZERO).alias("total_cost"),
-                    F.coalesce("total_allocated", ZERO).alias("total_allocated"),
+            .select("month_key", F.coalesce("total_cost", _zero()).alias("total_cost"),
+                    F.coalesce("total_allocated", _zero()).alias("total_allocated"),
                     F.coalesce("employee_count", F.lit(0)).cast("bigint").alias("employee_count"),
                     F.coalesce("cost_center_count", F.lit(0)).cast("bigint").alias("cost_center_count")))
 
@@ -242,8 +245,8 @@ def monthly_cost_trend(fact: DataFrame, alloc: DataFrame) -> DataFrame:
     p = fact.groupBy("month_key").agg(F.sum("amount").alias("payroll_cost"))
     a = alloc.groupBy("month_key").agg(F.sum("allocated_amount").alias("allocated_cost"))
     j = p.join(a, "month_key", "full").select(
-        "month_key", F.coalesce("payroll_cost", ZERO).alias("payroll_cost"),
-        F.coalesce("allocated_cost", ZERO).alias("allocated_cost"))
+        "month_key", F.coalesce("payroll_cost", _zero()).alias("payroll_cost"),
+        F.coalesce("allocated_cost", _zero()).alias("allocated_cost"))
     return j.withColumn("total_combined", (F.col("payroll_cost") + F.col("allocated_cost")).cast(MONEY))
 
 
@@ -267,14 +270,14 @@ def view_control_totals(costs: DataFrame, cc_summary: DataFrame) -> DataFrame:
     per_cc_items = totals.select("month_key", "cost_center", item_total.alias("item_columns_total"))
     rows = costs.where(valid_cc()).groupBy("month_key", "cost_center").agg(F.sum("amount").alias("r"))
     per_cc = per_cc_items.join(rows, ["month_key", "cost_center"], "left").select(
-        "month_key", "cost_center", F.coalesce("r", ZERO).alias("cost_rows_total"), "item_columns_total")
+        "month_key", "cost_center", F.coalesce("r", _zero()).alias("cost_rows_total"), "item_columns_total")
     month_items = totals.groupBy("month_key").agg(
         F.sum("items_total").alias("it"), F.max("has_items").alias("hi"),
         F.sum("direct_payroll_cost").alias("dp"))
     month_rows = costs.where(valid_cc()).groupBy("month_key").agg(F.sum("amount").alias("r"))
     per_month = month_items.join(month_rows, "month_key", "left").select(
         "month_key", F.lit(None).cast("string").alias("cost_center"),
-        F.coalesce("r", ZERO).alias("cost_rows_total"),
+        F.coalesce("r", _zero()).alias("cost_rows_total"),
         F.when(F.col("hi") == 1, F.col("it")).otherwise(F.col("dp")).alias("item_columns_total"))
     out = per_cc.unionByName(per_month)
     return out.select("month_key", "cost_center", F.col("cost_rows_total").cast(MONEY).alias("cost_rows_total"),
