@@ -15,7 +15,6 @@ from ledgerline import config
 
 # Unicode white space as Python's str.isspace() sees it (Java's class misses \x1c-\x1f).
 _WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
 _ALL_WS = rf"(?U){_WS}+"
 _NUMBER = r"(?U)^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _MONTH_TOKEN = r"(?U)(?<!\d)(0[1-9]|1[0-2])[ _-]?(\d{2})(?!\d)"
@@ -25,9 +24,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every character Python's str.isspace() accepts (the set str.strip() removes), by rule.
+PY_WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _STRIP, "")
+    """Remove leading and trailing Unicode white space, as Python's str.strip(); null stays null."""
+    return F.btrim(_col(c), F.lit(PY_WHITESPACE))
 
 
 def clean_text(c) -> Column:

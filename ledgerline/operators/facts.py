@@ -23,8 +23,12 @@ PAYROLL_FACT_COLUMNS = ["line_id", "month_key", "employee_id", "employee_name",
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Each delivered line once: copies share a line_id and are identical."""
-    return lines.dropDuplicates(["line_id"])
+    """Each delivered line once.
+
+    Lines delivered twice share a line_id and are identical rows, so a hash-based
+    ``distinct`` over the selected columns keeps exactly one copy per line_id.
+    """
+    return lines.distinct()
 
 
 def _cells(df: DataFrame) -> DataFrame:
@@ -38,8 +42,8 @@ def payroll_layout(payroll_wide: DataFrame) -> DataFrame:
     id_pos and name_pos (0-based column positions, null when absent), ``pay`` (array of
     ``pos, pay_item`` for every other column holding a number) and ``error``.
     """
-    lines = _cells(unique_lines(payroll_wide.select("line_id", "source_file", "row_idx",
-                                                    *PAYROLL_CELL_COLUMNS)))
+    # Copies of a line are identical, so labels and "holds a number" need no de-duplication.
+    lines = _cells(payroll_wide.select("source_file", "row_idx", *PAYROLL_CELL_COLUMNS))
     header = (lines.where(F.col("row_idx") == 0)
               .select("source_file", F.posexplode("cells").alias("pos", "raw"))
               .select("source_file", "pos", T.strip("raw").alias("label")))

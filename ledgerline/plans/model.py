@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import text as T
 from ledgerline.operators import costing, discovery, facts
-from ledgerline.plans.staging import stage
-from ledgerline.sources.tables import INBOX_FILES, OVERHEAD_LINES, PAYROLL_WIDE, WORKBOOK_CELLS, read_table
+from ledgerline.plans.staging import input_fingerprint, stage, stage_once
+from ledgerline.sources.tables import INBOX_FILES, OVERHEAD_LINES, PAYROLL_WIDE, WORKBOOK_CELLS, read_table, table_path
 
 
 class CostModel:
@@ -30,7 +30,9 @@ class CostModel:
         self.root = root
         self._given = {PAYROLL_WIDE: payroll_wide, WORKBOOK_CELLS: workbook_cells,
                        OVERHEAD_LINES: overhead_lines, INBOX_FILES: inbox_files}
+        self._explicit = {k for k, v in self._given.items() if v is not None}
         self._base: dict[str, DataFrame] = {}
+        self._fingerprint = None
         self.cost_items_only = cost_items_only
 
     @classmethod
@@ -51,6 +53,16 @@ class CostModel:
             self._given[name] = df
         return df
 
+    def _stage(self, name: str, build) -> DataFrame:
+        """Stage a derived table; over a root folder, reuse it within the session while inputs are unchanged."""
+        if self.root is None or self._explicit - {INBOX_FILES}:
+            return stage(build(), name)
+        if self._fingerprint is None:
+            paths = [table_path(self.root, t) for t in (PAYROLL_WIDE, WORKBOOK_CELLS, OVERHEAD_LINES)]
+            self._fingerprint = input_fingerprint(self.spark, paths)
+        key = (self.spark.sparkContext.applicationId, self.root, self._fingerprint, self.cost_items_only, name)
+        return stage_once(key, build)
+
     @property
     def payroll_wide(self) -> DataFrame:
         return self._landed(PAYROLL_WIDE)
@@ -76,7 +88,7 @@ class CostModel:
     def payroll_fact(self) -> DataFrame:
         if "payroll_fact" in self._base:
             return self._base["payroll_fact"]
-        return stage(facts.payroll_fact(self.payroll_wide, self.payroll_layout))
+        return self._stage("payroll_fact", lambda: facts.payroll_fact(self.payroll_wide, self.payroll_layout))
 
     @cached_property
     def payroll_ids(self) -> DataFrame:
@@ -87,7 +99,7 @@ class CostModel:
     # Workbook discovery ---------------------------------------------------------------------
     @cached_property
     def compact(self) -> DataFrame:
-        return discovery.compact_sheet(self.workbook_cells)
+        return self._stage("compact", lambda: discovery.compact_sheet(self.workbook_cells))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -95,7 +107,7 @@ class CostModel:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return stage(discovery.detect_header_row(self.compact, self.candidates))
+        return self._stage("headers", lambda: discovery.detect_header_row(self.compact, self.candidates))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -115,7 +127,7 @@ class CostModel:
 
     @cached_property
     def role_columns(self) -> DataFrame:
-        return stage(discovery.role_columns(self.roles, self.inferred_ids))
+        return self._stage("role_columns", lambda: discovery.role_columns(self.roles, self.inferred_ids))
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
@@ -123,7 +135,7 @@ class CostModel:
 
     @cached_property
     def deduped_master(self) -> DataFrame:
-        return discovery.dedup_master_in_sheet(self.sheet_rows)
+        return self._stage("deduped", lambda: discovery.dedup_master_in_sheet(self.sheet_rows))
 
     @cached_property
     def layout_choice(self) -> DataFrame:
@@ -131,8 +143,8 @@ class CostModel:
 
     @cached_property
     def chosen_sheets(self) -> DataFrame:
-        return stage(discovery.pick_sheet_by_overlap(self.candidates, self.role_columns, self.deduped_master,
-                                                     self.payroll_ids, self.layout_choice))
+        return self._stage("chosen_sheets", lambda: discovery.pick_sheet_by_overlap(
+            self.candidates, self.role_columns, self.deduped_master, self.payroll_ids, self.layout_choice))
 
     @cached_property
     def merged_master(self) -> DataFrame:
@@ -142,8 +154,8 @@ class CostModel:
     def employee_master(self) -> DataFrame:
         if "employee_master" in self._base:
             return self._base["employee_master"]
-        return stage(self.merged_master.select("month_key", "employee_id", "employee_name", "department",
-                                               "cost_center", "employee_type", "front_back"))
+        return self._stage("employee_master", lambda: self.merged_master.select(
+            "month_key", "employee_id", "employee_name", "department", "cost_center", "employee_type", "front_back"))
 
     @cached_property
     def mapping_sheet_total(self) -> DataFrame:

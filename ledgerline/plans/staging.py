@@ -41,3 +41,38 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Identity of input datasets: every file's path, length and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((path, None))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out, key=str))
+
+
+# Staged tables of this process, keyed by application, input identity and table name.
+_STAGED: dict[tuple, DataFrame] = {}
+
+
+def stage_once(key: tuple, build) -> DataFrame:
+    """Stage ``build()`` once per key; later calls with the same key read the stored copy.
+
+    The key must identify the inputs completely (see ``input_fingerprint``), so a changed
+    input never reuses an old table.
+    """
+    hit = _STAGED.get(key)
+    if hit is None:
+        hit = stage(build(), key[-1])
+        _STAGED[key] = hit
+    return hit
