@@ -49,35 +49,34 @@ def _alias_pattern(alias: str) -> str:
     return start + body + end
 
 
+def report_key(item: Column) -> Column:
+    """The form of a pay item that report aliases are matched against: trimmed, lower-cased."""
+    return F.lower(strip(item))
+
+
 def report_column(item: Column) -> Column:
-    """Report amount column of a pay item, or null.
+    """Report amount column of a pay item, or null."""
+    return report_column_of_key(report_key(item))
+
 
-    On the trimmed, lower-cased item: an alias equal to it wins; else the longest
-    alias found in it (Latin aliases as whole words); else report column order.
+def report_column_of_key(low: Column) -> Column:
+    """Report amount column of a trimmed, lower-cased pay item, or null.
+
+    An alias equal to it wins; else the longest alias found in it (Latin aliases as
+    whole words); else report column order. Each alias match is scored as one integer
+    (exact first, then longer, then column order) and the smallest score wins.
     """
-    low = F.lower(strip(item))
-    candidates = []
-    for order, (name, aliases) in enumerate(config.REPORT_COLUMNS):
+    names = [name for name, _ in config.REPORT_COLUMNS]
+    scores = []
+    for order, (_, aliases) in enumerate(config.REPORT_COLUMNS):
         for alias in aliases:
-            exact = low == alias
-            found = low.rlike(_alias_pattern(alias))
-            # Sort key: exact first (0), then longer alias first, then column order.
-            key = F.struct(
-                F.when(exact, F.lit(0)).otherwise(F.lit(1)).alias("exact"),
-                F.lit(-len(alias)).alias("neg_len"),
-                F.lit(order).alias("order"),
-                F.lit(name).alias("name"),
-            )
-            candidates.append(F.when(exact | found, key))
-    best = F.array_min(F.filter(F.array(*candidates), lambda x: x.isNotNull()))
-    return best.getField("name")
+            rank = (100 - len(alias)) * 100 + order
+            scores.append(F.when(low == alias, F.lit(rank))
+                          .when(low.rlike(_alias_pattern(alias)), F.lit(1_000_000 + rank)))
+    best = F.least(*scores)
+    return F.when(best.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), (best % 100 + 1).cast("int")))
 
 
 def report_alias_exact(item: Column) -> Column:
     """True when the trimmed, lower-cased item equals an alias of its report column."""
-    low = F.lower(strip(item))
-    hit = F.lit(False)
-    for _, aliases in config.REPORT_COLUMNS:
-        for alias in aliases:
-            hit = hit | (low == alias)
-    return hit
+    return report_key(item).isin(*[a for _, aliases in config.REPORT_COLUMNS for a in aliases])

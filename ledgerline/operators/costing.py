@@ -37,10 +37,39 @@ PWM_COLUMNS = ["line_id", "month_key", "employee_id", "employee_name", "pay_item
                "employee_name_master", "department", "cost_center", "employee_type", "front_back"]
 
 
-def cost_rows(mapped: DataFrame) -> DataFrame:
+def pay_item_dimension(items: DataFrame) -> DataFrame:
+    """Classification of every distinct pay-item label.
+
+    Labels are few (a payroll has tens of pay columns), so the text rules run once per
+    label here and the result is joined back to the fact by label; Spark broadcasts this
+    small table when its measured size allows.
+    """
+    from ledgerline.functions.matching import pay_item_group_rank, report_alias_exact, report_column_of_key, report_key
+    item = F.col("pay_item")
+    keyed = items.select("pay_item").distinct().select("pay_item", report_key(item).alias("_key"))
+    return keyed.select(
+        "pay_item", T.is_cost_item(item).alias("is_cost"), T.is_salary_item(item).alias("is_salary"),
+        pay_item_group_rank(item).alias("group_rank"), report_column_of_key(F.col("_key")).alias("report_column"),
+        report_alias_exact(item).alias("report_exact"))
+
+
+def item_flags(items: DataFrame) -> DataFrame:
+    """Cost and salary flags of every distinct pay-item label."""
+    item = F.col("pay_item")
+    return items.select("pay_item").distinct().select(
+        "pay_item", T.is_cost_item(item).alias("is_cost"), T.is_salary_item(item).alias("is_salary"))
+
+
+def classify_items(rows: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Attach ``is_cost`` and ``is_salary`` to rows by pay item."""
+    dim = item_flags(rows) if items is None else items
+    return rows.join(dim.select("pay_item", "is_cost", "is_salary"), "pay_item")
+
+
+def cost_rows(mapped: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Mapped or unmapped payroll rows with a valid id and a cost pay item, flagged ``is_salary``."""
-    return (mapped.where(T.is_valid_key("employee_id") & T.is_cost_item("pay_item"))
-            .withColumn("is_salary", T.is_salary_item("pay_item")))
+    return (classify_items(mapped, items).where(T.is_valid_key("employee_id") & F.col("is_cost"))
+            .drop("is_cost"))
 
 
 COST_ROW_COLUMNS = ["line_id", "month_key", "employee_id", "employee_name", "pay_item", "amount", "department",
@@ -57,9 +86,9 @@ def salary_rows(costs: DataFrame) -> DataFrame:
         "employee_name"), F.col("first.cost_center").alias("cost_center"), "salary")
 
 
-def employee_direct_cost(mapped: DataFrame) -> DataFrame:
+def employee_direct_cost(mapped: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Direct cost per month and employee over cost items; unmatched employees are 'Unmapped'."""
-    rows = mapped.where(T.is_cost_item("pay_item")).select(
+    rows = classify_items(mapped, items).where(F.col("is_cost")).select(
         "month_key", "employee_id", "employee_name", "amount",
         F.when(F.col("is_mapped"), F.col("department")).otherwise(F.lit(config.UNMAPPED)).alias("department"),
         F.when(F.col("is_mapped"), F.col("cost_center")).otherwise(F.lit(config.UNMAPPED)).alias("cost_center"),

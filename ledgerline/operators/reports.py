@@ -22,21 +22,26 @@ def _zero():
 AMOUNT_COLUMNS = list(config.REPORT_COLUMN_NAMES)
 
 
-def report_item_matching(costs: DataFrame) -> DataFrame:
+def report_item_matching(costs: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Report column of every distinct cost pay item (null when no alias matches)."""
-    items = costs.select("pay_item").distinct()
-    return items.select("pay_item", report_column(F.col("pay_item")).alias("report_column"))
+    distinct = costs.select("pay_item").distinct()
+    if items is None:
+        return distinct.select("pay_item", report_column(F.col("pay_item")).alias("report_column"))
+    return distinct.join(items.select("pay_item", "report_column"), "pay_item")
 
 
-def month_item_choice(items: DataFrame) -> DataFrame:
+def month_item_choice(items: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Per month and report column, the one item it shows: an exact alias match first, then by code point.
 
-    ``items``: distinct month_key, pay_item.
+    ``items``: distinct month_key, pay_item. ``dim``: the pay-item dimension, if already built.
     """
-    tagged = items.select("month_key", "pay_item", report_column(F.col("pay_item")).alias("report_column"),
-                          report_alias_exact(F.col("pay_item")).alias("exact"))
+    if dim is None:
+        tagged = items.select("month_key", "pay_item", report_column(F.col("pay_item")).alias("report_column"),
+                              report_alias_exact(F.col("pay_item")).alias("report_exact"))
+    else:
+        tagged = items.join(dim.select("pay_item", "report_column", "report_exact"), "pay_item")
     chosen = tagged.where(F.col("report_column").isNotNull()).groupBy("month_key", "report_column").agg(
-        F.min(F.struct(F.when(F.col("exact"), 0).otherwise(1).alias("e"), "pay_item")).getField("pay_item")
+        F.min(F.struct(F.when(F.col("report_exact"), 0).otherwise(1).alias("e"), "pay_item")).getField("pay_item")
         .alias("pay_item"))
     return chosen
 
@@ -63,10 +68,10 @@ def number_rows(df: DataFrame, group: str, outer: str, inner: list[str], name: s
             .drop("_off"))
 
 
-def marketing_report(costs: DataFrame, first_attrs: DataFrame) -> DataFrame:
+def marketing_report(costs: DataFrame, first_attrs: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Front-office employees of each month with sixteen pay amounts, numbered by cost center then id."""
     kept = first_attrs.where(F.lower(T.strip("employee_type")).isin(*config.MARKETING_EMPLOYEE_TYPES))
-    choice = month_item_choice(costs.select("month_key", "pay_item").distinct())
+    choice = month_item_choice(costs.select("month_key", "pay_item").distinct(), dim)
     amounts = (costs.join(choice, ["month_key", "pay_item"])
                .join(kept.select("month_key", "employee_id"), ["month_key", "employee_id"], "left_semi")
                .select("month_key", "employee_id", "report_column", "amount"))
@@ -80,10 +85,10 @@ def marketing_report(costs: DataFrame, first_attrs: DataFrame) -> DataFrame:
                        *AMOUNT_COLUMNS)
 
 
-def accounting_report(cc_summary: DataFrame, front_back: DataFrame) -> DataFrame:
+def accounting_report(cc_summary: DataFrame, front_back: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """One numbered row per summary cost center with department text, front/back type and sixteen amounts."""
     items = cc_summary.where(F.col("pay_item").isNotNull())
-    choice = month_item_choice(items.select("month_key", "pay_item").distinct()).where(
+    choice = month_item_choice(items.select("month_key", "pay_item").distinct(), dim).where(
         F.col("report_column") != "salary")
     amounts = items.join(choice, ["month_key", "pay_item"]).select(
         "month_key", "cost_center", "report_column", F.col("item_total").alias("amount"))

@@ -109,8 +109,9 @@ def report_publish(spark: SparkSession, model: CostModel, out_dir: str, company_
     """Publish the marketing and accounting reports and the salary-difference CSVs of every month."""
     cc = summaries.cost_center_summary(model.cost_rows, model.employee_cost_summary, model.payroll_with_mapping,
                                        model.allocation_by_cost_center)
-    mkt = reports.marketing_report(model.cost_rows, summaries.first_employee_attributes(model.payroll_with_mapping))
-    acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(model.payroll_with_mapping))
+    mkt = reports.marketing_report(model.cost_rows, summaries.first_employee_attributes(model.payroll_with_mapping),
+                                   model.pay_items)
+    acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(model.payroll_with_mapping), model.pay_items)
     published = sinks.report_sink(spark, mkt, acc, out_dir, company_name).select("month_key", "dataset",
                                                                                  "row_count")
     diff = reconciliation.salary_diff(model.payroll_fact, model.employee_master)
@@ -163,8 +164,9 @@ def report_sink_job(spark: SparkSession, root: str, company_name: str = DEFAULT_
     m = CostModel(spark, root)
     cc = summaries.cost_center_summary(m.cost_rows, m.employee_cost_summary, m.payroll_with_mapping,
                                        m.allocation_by_cost_center)
-    mkt = reports.marketing_report(m.cost_rows, summaries.first_employee_attributes(m.payroll_with_mapping))
-    acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(m.payroll_with_mapping))
+    mkt = reports.marketing_report(m.cost_rows, summaries.first_employee_attributes(m.payroll_with_mapping),
+                                   m.pay_items)
+    acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(m.payroll_with_mapping), m.pay_items)
     return sinks.report_sink(spark, mkt, acc, job_output_dir(spark, "report_sink", root), company_name)
 
 

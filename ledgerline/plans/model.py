@@ -90,6 +90,11 @@ class CostModel:
             return self._base["payroll_fact"]
         return self._stage("payroll_fact", lambda: facts.payroll_fact(self.payroll_wide, self.payroll_layout))
 
+    @cached_property
+    def pay_items(self) -> DataFrame:
+        """Classification of every distinct pay item of the payroll fact (small, staged)."""
+        return self._stage("pay_items", lambda: costing.pay_item_dimension(self.payroll_fact))
+
     @cached_property
     def payroll_ids(self) -> DataFrame:
         """Distinct month_key and canonical employee_id of the payroll fact (blank ids left out)."""
@@ -179,14 +184,14 @@ class CostModel:
 
     @cached_property
     def cost_rows(self) -> DataFrame:
-        return costing.cost_rows(self.payroll_with_mapping)
+        return costing.cost_rows(self.payroll_with_mapping, self.pay_items)
 
     @cached_property
     def employee_direct_cost(self) -> DataFrame:
-        mapped = self.payroll_with_mapping
         if not self.cost_items_only:
-            mapped = mapped.withColumn("pay_item", F.lit("all items"))
-        return costing.employee_direct_cost(mapped)
+            every = self.pay_items.withColumn("is_cost", F.lit(True))
+            return costing.employee_direct_cost(self.payroll_with_mapping, every)
+        return costing.employee_direct_cost(self.payroll_with_mapping, self.pay_items)
 
     @cached_property
     def employee_overhead_pool(self) -> DataFrame:

@@ -390,11 +390,13 @@ def reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
 
 # Reports -------------------------------------------------------------------------------------
 def report_item_matching(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_item_matching(model(spark, root).cost_rows)
+    m = model(spark, root)
+    return reports.report_item_matching(m.cost_rows, m.pay_items)
 
 
 def _marketing(m: CostModel) -> DataFrame:
-    return reports.marketing_report(m.cost_rows, summaries.first_employee_attributes(m.payroll_with_mapping))
+    return reports.marketing_report(m.cost_rows, summaries.first_employee_attributes(m.payroll_with_mapping),
+                                   m.pay_items)
 
 
 def marketing_report(spark: SparkSession, root: str) -> DataFrame:
@@ -402,7 +404,8 @@ def marketing_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accounting(m: CostModel) -> DataFrame:
-    return reports.accounting_report(_cc_summary(m), summaries.front_back_by_cost_center(m.payroll_with_mapping))
+    return reports.accounting_report(_cc_summary(m), summaries.front_back_by_cost_center(m.payroll_with_mapping),
+                                    m.pay_items)
 
 
 def accounting_report(spark: SparkSession, root: str) -> DataFrame:
