@@ -61,9 +61,17 @@ def item_flags(items: DataFrame) -> DataFrame:
 
 
 def classify_items(rows: DataFrame, items: DataFrame | None = None) -> DataFrame:
-    """Attach ``is_cost`` and ``is_salary`` to rows by pay item."""
-    dim = item_flags(rows) if items is None else items
-    return rows.join(dim.select("pay_item", "is_cost", "is_salary"), "pay_item")
+    """Attach ``is_cost`` and ``is_salary`` to rows by pay item.
+
+    ``items`` should be a stored dimension (see ``CostModel.pay_items``): its flags are
+    plain columns there, so a filter on them stays on the small side. Derived on the fly,
+    the optimizer would rewrite the flag back into the text rule and infer it onto every
+    fact row through the join, so without a stored dimension the rules run per row instead.
+    """
+    if items is None:
+        return rows.withColumn("is_cost", T.is_cost_item("pay_item")).withColumn(
+            "is_salary", T.is_salary_item("pay_item"))
+    return rows.join(items.select("pay_item", "is_cost", "is_salary"), "pay_item")
 
 
 def cost_rows(mapped: DataFrame, items: DataFrame | None = None) -> DataFrame:

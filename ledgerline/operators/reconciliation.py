@@ -128,7 +128,8 @@ def compared_months(fact: DataFrame) -> DataFrame:
             .join(prev, "previous_key").select("month_key", "previous_key"))
 
 
-def _two_month_costs(fact: DataFrame, master: DataFrame, months: DataFrame) -> DataFrame:
+def _two_month_costs(fact: DataFrame, master: DataFrame, months: DataFrame,
+                     items: DataFrame | None = None) -> DataFrame:
     """Cost rows of each compared month M and of its previous month, both mapped with M's master.
 
     ``side`` is 'current' or 'previous'; ``month_key`` is always M.
@@ -137,14 +138,15 @@ def _two_month_costs(fact: DataFrame, master: DataFrame, months: DataFrame) -> D
     prv = (fact.join(months.select(F.col("previous_key").alias("month_key")), "month_key", "left_semi")
            .withColumn("month_key", T.next_month("month_key")).withColumn("side", F.lit("previous")))
     both = cur.unionByName(prv)
-    return costing.cost_rows(costing.payroll_with_mapping(both, master))
+    return costing.cost_rows(costing.payroll_with_mapping(both, master), items)
 
 
-def salary_diff(fact: DataFrame, master: DataFrame, months: DataFrame | None = None) -> DataFrame:
+def salary_diff(fact: DataFrame, master: DataFrame, months: DataFrame | None = None,
+                items: DataFrame | None = None) -> DataFrame:
     """Employees whose salary differs from the previous calendar month, with the kind of change."""
     months = compared_months(fact) if months is None else months
-    rows = _two_month_costs(fact, master, months).where(F.col("is_salary"))
-    rows = rows.withColumn("_cid", T.canonical_id("employee_id"))
+    rows = _two_month_costs(fact, master, months, items).where(F.col("is_salary"))
+    rows = rows.withColumn("_cid", T.canonical_digits("employee_id"))
     is_cur = F.col("side") == "current"
     attrs = F.struct(F.when(is_cur, 0).otherwise(1).alias("side_rank"), "line_id", "pay_item", "employee_id",
                      "employee_name", F.coalesce("cost_center", F.lit("")).alias("cost_center"),
@@ -187,12 +189,13 @@ def previous_month_file_parse_error(fact: DataFrame, layout: DataFrame) -> DataF
 
 
 def current_salary_total_vs_previous_month_salary(fact: DataFrame, master: DataFrame,
-                                                  parse_errors: DataFrame | None = None) -> DataFrame:
+                                                  parse_errors: DataFrame | None = None,
+                                                  items: DataFrame | None = None) -> DataFrame:
     """Salary totals of each compared month and its previous month; a side with no salary uses all cost rows."""
     months = compared_months(fact)
     if parse_errors is not None:
         months = months.join(parse_errors.select("month_key"), "month_key", "left_anti")
-    rows = _two_month_costs(fact, master, months)
+    rows = _two_month_costs(fact, master, months, items)
     is_cur = F.col("side") == "current"
     agg = rows.groupBy("month_key").agg(
         F.sum(F.when(is_cur & F.col("is_salary"), F.col("amount"))).alias("cs"),

@@ -99,7 +99,7 @@ def month_end_reconciliation(spark: SparkSession, model: CostModel, out_dir: str
                                model.allocation_fact)
     # The issue table is written whole (not split), so an empty table still carries its columns.
     issues.write.mode("overwrite").parquet(_p(out_dir, "dq_issues"))
-    diff = reconciliation.salary_diff(model.payroll_fact, model.employee_master)
+    diff = reconciliation.salary_diff(model.payroll_fact, model.employee_master, items=model.pay_items)
     sinks.write_partitioned(diff, _p(out_dir, "salary_diff"), ["month_key"])
     checks = q.reconciliation_checks(model)
     return _write_read(spark, checks, _p(out_dir, "checks"))
@@ -114,7 +114,7 @@ def report_publish(spark: SparkSession, model: CostModel, out_dir: str, company_
     acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(model.payroll_with_mapping), model.pay_items)
     published = sinks.report_sink(spark, mkt, acc, out_dir, company_name).select("month_key", "dataset",
                                                                                  "row_count")
-    diff = reconciliation.salary_diff(model.payroll_fact, model.employee_master)
+    diff = reconciliation.salary_diff(model.payroll_fact, model.employee_master, items=model.pay_items)
     csvs = sinks.salary_diff_csv_sink(spark, diff, out_dir).select(
         "month_key", F.col("file_name").alias("dataset"), "row_count")
     return published.unionByName(csvs)
@@ -156,7 +156,7 @@ def summary_csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_diff_csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
     m = CostModel(spark, root)
-    diff = reconciliation.salary_diff(m.payroll_fact, m.employee_master)
+    diff = reconciliation.salary_diff(m.payroll_fact, m.employee_master, items=m.pay_items)
     return sinks.salary_diff_csv_sink(spark, diff, job_output_dir(spark, "salary_diff_csv_sink", root))
 
 

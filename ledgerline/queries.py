@@ -351,11 +351,11 @@ def previous_month_file_parse_error(spark: SparkSession, root: str) -> DataFrame
 def current_salary_total_vs_previous_month_salary(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     return reconciliation.current_salary_total_vs_previous_month_salary(m.payroll_fact, m.employee_master,
-                                                                         _parse_errors(m))
+                                                                         _parse_errors(m), m.pay_items)
 
 
 def _salary_diff(m: CostModel) -> DataFrame:
-    return reconciliation.salary_diff(m.payroll_fact, m.employee_master)
+    return reconciliation.salary_diff(m.payroll_fact, m.employee_master, items=m.pay_items)
 
 
 def salary_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -378,7 +378,8 @@ def reconciliation_checks(m: CostModel) -> DataFrame:
         reconciliation.duplicate_employee_code(m.cost_rows),
         reconciliation.payroll_employee_total_vs_cost_center_total(m.cost_rows, _view_kpis(m)),
         _set_match(m),
-        reconciliation.current_salary_total_vs_previous_month_salary(f, m.employee_master, parse_errors),
+        reconciliation.current_salary_total_vs_previous_month_salary(f, m.employee_master, parse_errors,
+                                                                     m.pay_items),
         parse_errors,
     ]
     return reconciliation.reconciliation_report(checks)
