@@ -443,3 +443,14 @@ def summaries_ranked(cc_summary: DataFrame, summary: DataFrame, detail: DataFram
     e = emp.select(F.lit("employee").alias("table"), "month_key", pos_e.cast("bigint").alias("position"),
                    "cost_center", "employee_id", "employee_name", "department")
     return cc.unionByName(e)
+
+
+# Rejects ---------------------------------------------------------------------------------------
+def payroll_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Payroll files that cannot be landed (no month token, no id column or no pay column), with the reason."""
+    return facts.payroll_rejects(model(spark, root).payroll_layout)
+
+
+def allocation_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the latest sheet deliveries whose amount is not a plain number, with the raw text."""
+    return facts.allocation_rejects(model(spark, root).overhead_lines)
