@@ -44,9 +44,10 @@ def payroll_layout(payroll_wide: DataFrame) -> DataFrame:
     """
     # Copies of a line are identical, so labels and "holds a number" need no de-duplication.
     lines = _cells(payroll_wide.select("source_file", "row_idx", *PAYROLL_CELL_COLUMNS))
+    # A header line delivered twice must not repeat the file's pay columns.
     header = (lines.where(F.col("row_idx") == 0)
               .select("source_file", F.posexplode("cells").alias("pos", "raw"))
-              .select("source_file", "pos", T.strip("raw").alias("label")))
+              .select("source_file", "pos", T.strip("raw").alias("label")).distinct())
     numeric = (lines.where(F.col("row_idx") > 0)
                .select("source_file", F.posexplode("cells").alias("pos", "raw"))
                .where(F.col("raw").isNotNull())
@@ -71,7 +72,7 @@ def payroll_layout(payroll_wide: DataFrame) -> DataFrame:
                 "pos",
                 F.when(F.coalesce(F.col("label"), F.lit("")) == "", F.concat(F.lit("Unnamed: "), F.col("pos")))
                 .otherwise(F.col("label")).alias("pay_item")).alias("col"))
-            .groupBy("source_file").agg(F.array_sort(F.collect_list("col")).alias("pay")))
+            .groupBy("source_file").agg(F.array_sort(F.array_distinct(F.collect_list("col"))).alias("pay")))
     out = files.join(roles, "source_file", "left").join(cols, "source_file", "left")
     return out.select(
         "source_file",

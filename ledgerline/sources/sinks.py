@@ -38,8 +38,11 @@ def _bom_header(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(F.col(first).alias(BOM + first), *rest, *keep)
 
 
+# Empty strings are written quoted ("") and nulls as empty fields, so the two stay apart.
 CSV_OPTIONS = dict(header="true", encoding="UTF-8", ignoreLeadingWhiteSpace="false",
-                   ignoreTrailingWhiteSpace="false", emptyValue="")
+                   ignoreTrailingWhiteSpace="false")
+# Reading back: no text stands for null, so "" reads as '' and an empty field as null.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000")
 
 
 def write_csv_by_month(df: DataFrame, path: str, split: str = "month_key") -> None:
@@ -50,7 +53,7 @@ def write_csv_by_month(df: DataFrame, path: str, split: str = "month_key") -> No
 def _count_written(spark: SparkSession, path: str, split: str, schema: str, fmt: str = "csv") -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS).schema(schema)
+        reader = reader.options(**CSV_READ_OPTIONS).schema(schema)
     return reader.load(path).groupBy(split).agg(F.count("*").alias("row_count"))
 
 
