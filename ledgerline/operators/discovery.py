@@ -22,15 +22,20 @@ SHEET = ["source_file", "sheet_idx"]
 WORKBOOK = ["source_file", "month_key"]
 
 
+def nonblank_cells(cells: DataFrame) -> DataFrame:
+    """Cells whose trimmed value is not blank, trimmed."""
+    return (cells.select("source_file", "month_key", "sheet_name", "sheet_idx", "row_idx", "col_idx",
+                         T.strip("value").alias("value"))
+            .where(F.col("value") != ""))
+
+
 def compact_sheet(cells: DataFrame) -> DataFrame:
     """Non-blank cells, trimmed, with dense 0-based row and column positions per sheet.
 
     Positions are ranked over the distinct rows and columns of a sheet (bounded by the
     spreadsheet's row and column limits), then joined back to the cells.
     """
-    kept = (cells.select("source_file", "month_key", "sheet_name", "sheet_idx", "row_idx", "col_idx",
-                         T.strip("value").alias("value"))
-            .where(F.col("value") != ""))
+    kept = nonblank_cells(cells)
     rows = (kept.select(*SHEET, "row_idx").distinct()
             .withColumn("row_pos", (F.dense_rank().over(Window.partitionBy(*SHEET).orderBy("row_idx")) - 1)
                         .cast("bigint")))
@@ -40,6 +45,23 @@ def compact_sheet(cells: DataFrame) -> DataFrame:
     return kept.join(rows, [*SHEET, "row_idx"]).join(cols, [*SHEET, "col_idx"])
 
 
+def first_rows(kept: DataFrame, n: int = config.HEADER_SCAN_ROWS + 1) -> DataFrame:
+    """The first ``n`` non-blank rows of every sheet with their 0-based position.
+
+    Only these rows matter for header detection and layout scoring. The row-number filter
+    runs as a group limit before the shuffle, so at most ``n`` rows per sheet and partition move.
+    """
+    rows = kept.select(*SHEET, "row_idx").distinct()
+    pos = F.row_number().over(Window.partitionBy(*SHEET).orderBy("row_idx"))
+    return rows.withColumn("row_pos", pos).where(F.col("row_pos") <= n).select(
+        *SHEET, "row_idx", (F.col("row_pos") - 1).cast("bigint").alias("row_pos"))
+
+
+def head_cells(kept: DataFrame, heads: DataFrame) -> DataFrame:
+    """Cells of the first rows of every sheet, with row_pos."""
+    return kept.join(heads, [*SHEET, "row_idx"])
+
+
 def workbook_sheets(cells: DataFrame) -> DataFrame:
     """One row per sheet of every workbook: source_file, month_key, sheet_idx, sheet_name."""
     return cells.select("source_file", "month_key", "sheet_idx", "sheet_name").distinct()

@@ -87,9 +87,7 @@ def monthly_cost_close(spark: SparkSession, model: CostModel, out_dir: str) -> D
     base = CostModel.from_base(spark, payroll_fact=fact, employee_master=master, allocation_fact=alloc)
     summary = _write_read(spark, base.employee_cost_summary.select(*SUMMARY_COLUMNS),
                           _p(out_dir, "employee_cost_summary"))
-    cc = summaries.cost_center_summary(base.cost_rows, base.employee_cost_summary, base.payroll_with_mapping,
-                                       base.allocation_by_cost_center)
-    sinks.write_partitioned(cc, _p(out_dir, "cost_center_summary"), ["month_key"])
+    sinks.write_partitioned(base.cost_center_summary, _p(out_dir, "cost_center_summary"), ["month_key"])
     return summary
 
 
@@ -107,8 +105,7 @@ def month_end_reconciliation(spark: SparkSession, model: CostModel, out_dir: str
 
 def report_publish(spark: SparkSession, model: CostModel, out_dir: str, company_name: str) -> DataFrame:
     """Publish the marketing and accounting reports and the salary-difference CSVs of every month."""
-    cc = summaries.cost_center_summary(model.cost_rows, model.employee_cost_summary, model.payroll_with_mapping,
-                                       model.allocation_by_cost_center)
+    cc = model.cost_center_summary
     mkt = reports.marketing_report(model.cost_rows, summaries.first_employee_attributes(model.payroll_with_mapping),
                                    model.pay_items)
     acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(model.payroll_with_mapping), model.pay_items)
@@ -162,8 +159,7 @@ def salary_diff_csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
 
 def report_sink_job(spark: SparkSession, root: str, company_name: str = DEFAULT_COMPANY) -> DataFrame:
     m = CostModel(spark, root)
-    cc = summaries.cost_center_summary(m.cost_rows, m.employee_cost_summary, m.payroll_with_mapping,
-                                       m.allocation_by_cost_center)
+    cc = m.cost_center_summary
     mkt = reports.marketing_report(m.cost_rows, summaries.first_employee_attributes(m.payroll_with_mapping),
                                    m.pay_items)
     acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(m.payroll_with_mapping), m.pay_items)

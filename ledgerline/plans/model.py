@@ -104,7 +104,14 @@ class CostModel:
     # Workbook discovery ---------------------------------------------------------------------
     @cached_property
     def compact(self) -> DataFrame:
-        return self._stage("compact", lambda: discovery.compact_sheet(self.workbook_cells))
+        """Trimmed non-blank cells of every sheet (no positions)."""
+        return discovery.nonblank_cells(self.workbook_cells)
+
+    @cached_property
+    def head_cells(self) -> DataFrame:
+        """Cells of the first rows of every sheet, with their row position (small, staged)."""
+        return self._stage("head_cells", lambda: discovery.head_cells(
+            self.compact, discovery.first_rows(self.compact)))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -112,7 +119,7 @@ class CostModel:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return self._stage("headers", lambda: discovery.detect_header_row(self.compact, self.candidates))
+        return self._stage("headers", lambda: discovery.detect_header_row(self.head_cells, self.candidates))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -144,7 +151,7 @@ class CostModel:
 
     @cached_property
     def layout_choice(self) -> DataFrame:
-        return discovery.pick_sheet_by_layout(self.workbook_cells, self.compact)
+        return discovery.pick_sheet_by_layout(self.workbook_cells, self.head_cells)
 
     @cached_property
     def chosen_sheets(self) -> DataFrame:
@@ -171,7 +178,7 @@ class CostModel:
     def allocation_fact(self) -> DataFrame:
         if "allocation_fact" in self._base:
             return self._base["allocation_fact"]
-        return facts.allocation_fact(self.overhead_lines)
+        return self._stage("allocation_fact", lambda: facts.allocation_fact(self.overhead_lines))
 
     @cached_property
     def allocation_by_cost_center(self) -> DataFrame:
@@ -180,7 +187,8 @@ class CostModel:
     # Costing --------------------------------------------------------------------------------
     @cached_property
     def payroll_with_mapping(self) -> DataFrame:
-        return costing.payroll_with_mapping(self.payroll_fact, self.employee_master)
+        return self._stage("payroll_with_mapping",
+                           lambda: costing.payroll_with_mapping(self.payroll_fact, self.employee_master))
 
     @cached_property
     def cost_rows(self) -> DataFrame:
@@ -199,4 +207,12 @@ class CostModel:
 
     @cached_property
     def employee_cost_summary(self) -> DataFrame:
-        return costing.employee_cost_summary(self.employee_overhead_pool)
+        return self._stage("employee_cost_summary",
+                           lambda: costing.employee_cost_summary(self.employee_overhead_pool))
+
+    @cached_property
+    def cost_center_summary(self) -> DataFrame:
+        """Cost centers of each month with departments, headcount, salary, overhead and item totals."""
+        from ledgerline.operators import summaries
+        return self._stage("cost_center_summary", lambda: summaries.cost_center_summary(
+            self.cost_rows, self.employee_cost_summary, self.payroll_with_mapping, self.allocation_by_cost_center))

@@ -31,8 +31,9 @@ def cell_text_normal_forms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_sheet(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).compact.select("source_file", "sheet_idx", "row_idx", "col_idx", "row_pos", "col_pos",
-                                             "value")
+    from ledgerline.operators import discovery
+    return discovery.compact_sheet(model(spark, root).workbook_cells).select(
+        "source_file", "sheet_idx", "row_idx", "col_idx", "row_pos", "col_pos", "value")
 
 
 def mapping_sheet_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -145,8 +146,7 @@ def first_employee_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cc_summary(m: CostModel) -> DataFrame:
-    return summaries.cost_center_summary(m.cost_rows, m.employee_cost_summary, m.payroll_with_mapping,
-                                         m.allocation_by_cost_center)
+    return m.cost_center_summary
 
 
 def cost_center_summary(spark: SparkSession, root: str) -> DataFrame:
