@@ -9,7 +9,7 @@ shared-services center) is pre-aggregated map-side and never gathered in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import config
@@ -18,6 +18,17 @@ from ledgerline.functions import text as T
 MASTER_FIELDS = ["department", "cost_center", "employee_type", "front_back"]
 
 
+def join_key(employee_id: str, line_id: str) -> Column:
+    """Master join key of a payroll row: the canonical id, or a never-matching spread key when blank.
+
+    Blank ids match nothing. Were they a null key, every blank row would hash to one
+    shuffle partition; a key that starts with a control character (never part of a clean
+    id) and varies with the line spreads them instead, and is the same on every recompute.
+    """
+    spread = F.concat(F.lit("\u0000"), (F.col(line_id) % 4096).cast("string"))
+    return F.when(F.col(employee_id) != "", T.canonical_digits(employee_id)).otherwise(spread)
+
+
 def payroll_with_mapping(fact: DataFrame, master: DataFrame) -> DataFrame:
     """Each payroll fact row with its master attributes (month and canonical id); row count kept.
 
@@ -27,7 +38,7 @@ def payroll_with_mapping(fact: DataFrame, master: DataFrame) -> DataFrame:
     m = master.select("month_key", F.col("employee_id").alias("_cid"),
                       F.col("employee_name").alias("employee_name_master"), *MASTER_FIELDS,
                       F.lit(True).alias("_matched"))
-    f = fact.withColumn("_cid", F.when(F.col("employee_id") != "", T.canonical_digits("employee_id")))
+    f = fact.withColumn("_cid", join_key("employee_id", "line_id"))
     return (f.join(m, ["month_key", "_cid"], "left")
             .withColumn("is_mapped", F.coalesce(F.col("_matched"), F.lit(False)))
             .drop("_cid", "_matched"))

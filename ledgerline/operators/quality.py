@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.functions import text as T
+from ledgerline.operators.costing import join_key
 
 ISSUE_COLUMNS = ["issue_type", "issue_level", "month_key", "source_file", "employee_id", "employee_name",
                  "cost_center", "amount", "source_sheet", "note"]
@@ -71,7 +72,7 @@ def duplicate_record(fact: DataFrame) -> DataFrame:
 
 def mapping_not_found(fact: DataFrame, master: DataFrame) -> DataFrame:
     """Payroll rows with no master row of the same month and canonical id (blank ids included)."""
-    rows = fact.withColumn("_cid", F.when(F.col("employee_id") != "", T.canonical_digits("employee_id")))
+    rows = fact.withColumn("_cid", join_key("employee_id", "line_id"))
     m = master.select("month_key", F.col("employee_id").alias("_cid"))
     missing = rows.join(m, ["month_key", "_cid"], "left_anti")
     return _payroll_issue(missing, "mapping_not_found", "error", "employee not found in the employee master")
