@@ -19,7 +19,7 @@ def one(spark, expr, value, schema="v string"):
 
 @pytest.mark.parametrize("value, expected", [
     ("'00 12.0", "0012"), (None, ""), ("NULL", ""), ("Null", "Null"), ("12.50", "12.50"),
-    (" 12​", "12"), ("​'77", "77"), ("\t'88 ", "88"), ("nan", ""), ("<NA>", ""),
+    ("\u00a012\u200b", "12"), ("\u200b'77", "77"), ("\t'88 ", "88"), ("nan", ""), ("<NA>", ""),
 ])
 def test_clean_id(spark, value, expected):
     assert one(spark, T.clean_id, value) == expected
@@ -109,7 +109,7 @@ def test_count_list_tokens(spark, value, expected):
 
 
 # Text built from white space, apostrophes, digits and letters, as typed into sheet cells.
-_cell_text = st.text(alphabet=st.sampled_from(list(" \t  　'0123A.x")), max_size=12)
+_cell_text = st.text(alphabet=st.sampled_from(list(" \t\u00a0 \u3000'0123A.x")), max_size=12)
 
 
 @settings(max_examples=60, deadline=None)

@@ -145,9 +145,9 @@ def test_summary_csv_round_trip(spark, scratch):
     folder = os.path.join(scratch, "summary_payroll_by_employee", "month_key=2026-03")
     part = [f for f in os.listdir(folder) if f.endswith(".csv")][0]
     with open(os.path.join(folder, part), "rb") as fh:
-        assert fh.read().startswith("﻿employee_id,".encode("utf-8"))
+        assert fh.read().startswith("\ufeffemployee_id,".encode("utf-8"))
     back = (spark.read.options(**sinks.CSV_READ_OPTIONS).csv(os.path.join(scratch, "summary_payroll_by_employee"))
-            .withColumnRenamed("﻿employee_id", "employee_id"))
+            .withColumnRenamed("\ufeffemployee_id", "employee_id"))
     got = sorted((r.month_key, r.employee_id, r.employee_name, Decimal(r.direct_payroll_cost)) for r in back.collect())
     want = sorted((r.month_key, r.employee_id, r.employee_name, r.direct_payroll_cost) for r in by_emp.collect())
     assert got == want
