@@ -191,22 +191,25 @@ def previous_month_file_parse_error(fact: DataFrame, layout: DataFrame) -> DataF
 def current_salary_total_vs_previous_month_salary(fact: DataFrame, master: DataFrame,
                                                   parse_errors: DataFrame | None = None,
                                                   items: DataFrame | None = None) -> DataFrame:
-    """Salary totals of each compared month and its previous month; a side with no salary uses all cost rows."""
+    """Salary totals of each compared month and its previous month; a side with no salary uses all cost rows.
+
+    Both sides are cost rows mapped with the current month's master, but which rows are
+    cost rows (valid id, cost item) does not depend on the mapping, so each month is summed
+    once and joined to the month before on a table of one row per month.
+    """
     months = compared_months(fact)
     if parse_errors is not None:
         months = months.join(parse_errors.select("month_key"), "month_key", "left_anti")
-    rows = _two_month_costs(fact, master, months, items)
-    is_cur = F.col("side") == "current"
-    agg = rows.groupBy("month_key").agg(
-        F.sum(F.when(is_cur & F.col("is_salary"), F.col("amount"))).alias("cs"),
-        F.sum(F.when(is_cur, F.col("amount"))).alias("ca"),
-        F.sum(F.when(~is_cur & F.col("is_salary"), F.col("amount"))).alias("ps"),
-        F.sum(F.when(~is_cur, F.col("amount"))).alias("pa"))
-    agg = months.select("month_key").join(agg, "month_key", "left")
-    cur = F.when(F.coalesce("cs", _zero()) != 0, F.col("cs")).otherwise(F.coalesce("ca", _zero()))
-    prv = F.when(F.coalesce("ps", _zero()) != 0, F.col("ps")).otherwise(F.coalesce("pa", _zero()))
-    diff = cur.cast("double") - prv.cast("double")
-    return _check(agg, "current_salary_total_vs_previous_month_salary", cur, prv,
+    rows = costing.cost_rows(fact.withColumn("is_mapped", F.lit(False)), items)
+    totals = rows.groupBy("month_key").agg(
+        F.sum(F.when(F.col("is_salary"), F.col("amount"))).alias("s"), F.sum("amount").alias("a"))
+    cur = totals.select("month_key", F.col("s").alias("cs"), F.col("a").alias("ca"))
+    prv = totals.select(F.col("month_key").alias("previous_key"), F.col("s").alias("ps"), F.col("a").alias("pa"))
+    agg = months.join(cur, "month_key", "left").join(prv, "previous_key", "left")
+    cur_total = F.when(F.coalesce("cs", _zero()) != 0, F.col("cs")).otherwise(F.coalesce("ca", _zero()))
+    prv_total = F.when(F.coalesce("ps", _zero()) != 0, F.col("ps")).otherwise(F.coalesce("pa", _zero()))
+    diff = cur_total.cast("double") - prv_total.cast("double")
+    return _check(agg, "current_salary_total_vs_previous_month_salary", cur_total, prv_total,
                   status=F.when(F.abs(diff) <= config.TOLERANCE, "same").otherwise("review"))
 
 

@@ -82,7 +82,7 @@ class CostModel:
     # Payroll --------------------------------------------------------------------------------
     @cached_property
     def payroll_layout(self) -> DataFrame:
-        return facts.payroll_layout(self.payroll_wide)
+        return self._stage("payroll_layout", lambda: facts.payroll_layout(self.payroll_wide))
 
     @cached_property
     def payroll_fact(self) -> DataFrame:
