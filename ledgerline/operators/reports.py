@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.functions import text as T
 from ledgerline.functions.matching import report_alias_exact, report_column
+from ledgerline.operators.ordering import number_within
 
 
 def _zero():
@@ -57,15 +58,10 @@ def _pivot_amounts(rows: DataFrame, keys: list[str]) -> DataFrame:
 def number_rows(df: DataFrame, group: str, outer: str, inner: list[str], name: str = "row_no") -> DataFrame:
     """Number rows from 1 per ``group`` ordered by ``outer`` then ``inner``, without sorting a whole group.
 
-    Counts per (group, outer) are aggregated and turned into offsets over that small table;
-    rows are then numbered within each (group, outer) and shifted by its offset.
+    A single ``outer`` value (one cost center) may hold a large share of a month, so the rows
+    are numbered over range slices (see ``ordering.number_within``).
     """
-    counts = df.groupBy(group, outer).agg(F.count("*").alias("_n"))
-    w = Window.partitionBy(group).orderBy(outer).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    local = F.row_number().over(Window.partitionBy(group, outer).orderBy(*inner))
-    return (df.join(offsets, [group, outer]).withColumn(name, (F.col("_off") + local).cast("bigint"))
-            .drop("_off"))
+    return number_within(df, [group], [outer, *inner], name)
 
 
 def marketing_report(costs: DataFrame, first_attrs: DataFrame, dim: DataFrame | None = None) -> DataFrame:

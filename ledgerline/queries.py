@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import costing, facts, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import PWM_COLUMNS, COST_ROW_COLUMNS, SUMMARY_COLUMNS
+from ledgerline.operators.ordering import number_within
 from ledgerline.plans.model import CostModel
 
 
@@ -427,6 +428,7 @@ def summaries_ranked(cc_summary: DataFrame, summary: DataFrame, detail: DataFram
     """Display order of the cost-center summary (by salary) and the employee detail (by first item)."""
     from pyspark.sql import Window
     centers = cc_summary.select("month_key", "cost_center", "direct_payroll_cost").distinct()
+    # Cost centers of a month are a small dimension; one window partition per month holds them.
     pos_c = F.row_number().over(Window.partitionBy("month_key").orderBy(F.desc("direct_payroll_cost"), "cost_center"))
     cc = centers.select(F.lit("cost_center").alias("table"), "month_key", pos_c.cast("bigint").alias("position"),
                         "cost_center", F.lit(None).cast("string").alias("employee_id"),
@@ -438,10 +440,11 @@ def summaries_ranked(cc_summary: DataFrame, summary: DataFrame, detail: DataFram
     totals = (detail.join(first_item, "month_key").where(F.col("pay_item") == F.col("first_item"))
               .groupBy(*keys).agg(F.sum("item_total").alias("first_total")))
     emp = summary.select(*keys).join(totals, keys, "left")
-    pos_e = F.row_number().over(Window.partitionBy("month_key").orderBy(
-        F.desc_nulls_last("first_total"), "employee_id", "employee_name", "department", "cost_center"))
-    e = emp.select(F.lit("employee").alias("table"), "month_key", pos_e.cast("bigint").alias("position"),
-                   "cost_center", "employee_id", "employee_name", "department")
+    # A month's employees are numbered over range slices, not sorted in one task.
+    e = number_within(emp, ["month_key"], [F.desc_nulls_last("first_total"), "employee_id", "employee_name",
+                                           "department", "cost_center"]).select(
+        F.lit("employee").alias("table"), "month_key", "position", "cost_center", "employee_id", "employee_name",
+        "department")
     return cc.unionByName(e)
 
 
