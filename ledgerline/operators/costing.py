@@ -131,6 +131,25 @@ def employee_overhead_pool(direct: DataFrame, alloc_by_cc: DataFrame) -> DataFra
     return out.withColumn("pool", F.coalesce(F.col("_pool"), F.lit(0).cast(config.MONEY))).drop("_pool")
 
 
+def overhead_unabsorbed(alloc_by_cc: DataFrame, direct: DataFrame) -> DataFrame:
+    """Per month and cost center, allocated overhead that the spread gives to no employee.
+
+    A center's overhead is spread over the mapped employee-months of that center, so it is
+    absorbed exactly when the month has at least one. The rest is listed with a reason:
+    'no payroll in month', 'blank cost center' or 'no staff in cost center'. Both sides are
+    reduced to one row per (month, center) before the anti-join.
+    """
+    staffed = direct.where(F.col("is_mapped")).select("month_key", "cost_center").distinct()
+    paid_months = direct.select("month_key").distinct().withColumn("_paid", F.lit(True))
+    rest = alloc_by_cc.join(staffed, ["month_key", "cost_center"], "left_anti").join(
+        paid_months, "month_key", "left")
+    reason = (F.when(F.col("_paid").isNull(), "no payroll in month")
+              .when(F.coalesce(F.col("cost_center"), F.lit("")) == "", "blank cost center")
+              .otherwise("no staff in cost center"))
+    return rest.select("month_key", "cost_center", F.col("total_allocated_amount").alias("unabsorbed_amount"),
+                       reason.alias("reason"))
+
+
 def employee_cost_summary(pooled: DataFrame) -> DataFrame:
     """Spread each center's monthly overhead over its employees by payroll share.
 

@@ -225,3 +225,48 @@ def reconciliation_report(checks: list[DataFrame]) -> DataFrame:
     desc = F.create_map(*[x for k, v in config.CHECK_DESCRIPTIONS.items() for x in (F.lit(k), F.lit(v))])
     return out.withColumn("description", desc[F.col("check_name")])
 
+
+
+MASTER_CHANGE_FIELDS = ["cost_center", "department", "employee_type", "front_back"]
+
+
+def _known_change(before, after):
+    b, a = F.lower(F.trim(F.coalesce(before, F.lit("")))), F.lower(F.trim(F.coalesce(after, F.lit(""))))
+    return (b != "") & (a != "") & (b != a)
+
+
+def master_changes(master: DataFrame) -> DataFrame:
+    """Employees whose master entry changed since the previous calendar month's master.
+
+    For each month M whose previous calendar month P also has a master, the two masters are
+    matched on the canonical id. change_type is 'joined' (only in M), 'left' (only in P) or
+    'changed' (in both, with at least one of cost center, department, employee type or
+    front/back different); unchanged employees are not listed. A field differs only when
+    both months state it (blank means the month's sheet has no such value) and the trimmed
+    texts differ ignoring case. changed_fields names the fields that differ,
+    comma-separated in a fixed order. Both masters are keyed by
+    (month_key, employee_id), so the match is one co-partitioned outer join.
+    """
+    months = master.select("month_key").distinct()
+    pairs = (months.withColumn("previous_key", T.previous_month("month_key"))
+             .join(months.select(F.col("month_key").alias("previous_key")), "previous_key"))
+    cur = master.join(pairs, "month_key", "left_semi").select(
+        "month_key", "employee_id", "employee_name", *MASTER_CHANGE_FIELDS, F.lit(True).alias("_in_cur"))
+    prv = master.join(pairs.select(F.col("previous_key").alias("month_key")), "month_key", "left_semi").select(
+        T.next_month("month_key").alias("month_key"), "employee_id",
+        F.col("employee_name").alias("previous_employee_name"),
+        *[F.col(c).alias("previous_" + c) for c in MASTER_CHANGE_FIELDS], F.lit(True).alias("_in_prv"))
+    both = cur.join(prv, ["month_key", "employee_id"], "full_outer")
+    in_cur = F.col("_in_cur").isNotNull()
+    in_prv = F.col("_in_prv").isNotNull()
+    differs = [F.when(_known_change(F.col("previous_" + c), F.col(c)), F.lit(c)) for c in MASTER_CHANGE_FIELDS]
+    fields = F.concat_ws(",", *differs)
+    change = (F.when(in_cur & ~in_prv, "joined").when(~in_cur & in_prv, "left")
+              .when(fields != "", "changed"))
+    return (both.select("*", change.alias("change_type"),
+                        F.when(in_cur & in_prv, fields).otherwise(F.lit("")).alias("changed_fields"))
+            .where(F.col("change_type").isNotNull())
+            .select("month_key", T.previous_month("month_key").alias("previous_key"), "employee_id",
+                    F.coalesce("employee_name", "previous_employee_name").alias("employee_name"),
+                    "change_type", "changed_fields",
+                    *[x for c in MASTER_CHANGE_FIELDS for x in (F.col("previous_" + c), F.col(c))]))

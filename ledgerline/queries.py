@@ -448,6 +448,18 @@ def summaries_ranked(cc_summary: DataFrame, summary: DataFrame, detail: DataFram
     return cc.unionByName(e)
 
 
+# Explaining month-to-month moves --------------------------------------------------------------
+def master_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Employees who joined, left or changed cost center, department or type between monthly masters."""
+    return reconciliation.master_changes(model(spark, root).employee_master)
+
+
+def overhead_unabsorbed(spark: SparkSession, root: str) -> DataFrame:
+    """Allocated overhead of centers that have no mapped employee in the month, with the reason."""
+    m = model(spark, root)
+    return costing.overhead_unabsorbed(m.allocation_by_cost_center, m.employee_direct_cost)
+
+
 # Rejects ---------------------------------------------------------------------------------------
 def payroll_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Payroll files that cannot be landed (no month token, no id column or no pay column), with the reason."""
