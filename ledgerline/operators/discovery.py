@@ -279,6 +279,25 @@ def pick_sheet_by_overlap(candidates: DataFrame, role_cols: DataFrame, deduped:
     )
 
 
+def mapping_rejects(layout: DataFrame, chosen: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Workbooks that add nothing to the employee master, with the reason, for follow-up with senders.
+
+    Reasons: 'no candidate mapping sheet' (no sheet is named or laid out like a mapping sheet),
+    'no mapping sheet could be chosen' (candidates exist but none yields an id column and
+    none matches the layout), 'no employee rows with an id' (a sheet was chosen, but no row
+    of the workbook's candidate sheets has an id). Every input has one row per workbook,
+    sheet or sheet row, reduced to one row per workbook before the joins.
+    """
+    books = layout.select(*WORKBOOK).unionByName(chosen.select(*WORKBOOK)).distinct()
+    picked = chosen.select(*WORKBOOK, F.col("sheet_idx").isNotNull().alias("_picked"))
+    filled = deduped.where(T.strip(F.coalesce(F.col("employee_id"), F.lit(""))) != "").select(*WORKBOOK).distinct()
+    rest = books.join(picked, WORKBOOK, "left").join(filled.withColumn("_filled", F.lit(True)), WORKBOOK, "left")
+    reason = (F.when(F.col("_picked").isNull(), "no candidate mapping sheet")
+              .when(~F.col("_picked"), "no mapping sheet could be chosen")
+              .when(F.col("_filled").isNull(), "no employee rows with an id"))
+    return rest.select(*WORKBOOK, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def merge_master_sheets(deduped: DataFrame, candidates: DataFrame, chosen: DataFrame) -> DataFrame:
     """One master row per month and canonical id over all candidate sheets of the month's workbooks.
 

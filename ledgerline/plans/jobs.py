@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import queries as q
-from ledgerline.operators import facts, quality, reconciliation, reports, summaries
+from ledgerline.operators import discovery, facts, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import SUMMARY_COLUMNS
 from ledgerline.plans.model import CostModel
 from ledgerline.plans.staging import checkpoint_dir
@@ -59,10 +59,7 @@ def mapping_ingest(spark: SparkSession, model: CostModel, out_dir: str) -> DataF
     """Land the monthly employee master; record the chosen sheet of each workbook and unusable workbooks."""
     chosen = model.chosen_sheets
     chosen.write.mode("overwrite").parquet(_p(out_dir, "mapping_sheet_choice"))
-    unusable = chosen.where(F.col("sheet_idx").isNull()).select(
-        "source_file", "month_key",
-        F.lit("no candidate sheet with an id column overlaps payroll, and no sheet matches the layout")
-        .alias("reason"))
+    unusable = discovery.mapping_rejects(model.layout_choice, chosen, model.deduped_master)
     unusable.write.mode("overwrite").parquet(_p(out_dir, "mapping_rejects"))
     return _write_read(spark, model.employee_master, _p(out_dir, "employee_master"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import costing, facts, quality, reconciliation, reports, summaries
+from ledgerline.operators import costing, discovery, facts, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import PWM_COLUMNS, COST_ROW_COLUMNS, SUMMARY_COLUMNS
 from ledgerline.operators.ordering import number_within
 from ledgerline.plans.model import CostModel
@@ -466,6 +466,12 @@ def payroll_rejects(spark: SparkSession, root: str) -> DataFrame:
     return facts.payroll_rejects(model(spark, root).payroll_layout)
 
 
+def mapping_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Allocation workbooks that add nothing to the employee master, with the reason."""
+    m = model(spark, root)
+    return discovery.mapping_rejects(m.layout_choice, m.chosen_sheets, m.deduped_master)
+
+
 def allocation_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the latest sheet deliveries whose amount is not a plain number, with the raw text."""
     return facts.allocation_rejects(model(spark, root).overhead_lines)

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_root
-from ledgerline.operators import costing, reconciliation
+from ledgerline.operators import costing, discovery, reconciliation
 from ledgerline.plans.model import CostModel
 
 FIELDS = reconciliation.MASTER_CHANGE_FIELDS
@@ -91,3 +91,18 @@ def test_overhead_unabsorbed_match_pandas(model):
     absorbed = summary["allocated_overhead_employee"].sum()
     unabsorbed = sum(x[2] for x in got)
     assert abs(absorbed + unabsorbed - alloc["total_allocated_amount"].astype(float).sum()) < 0.01
+
+
+def test_mapping_rejects_by_hand(spark):
+    layout = spark.createDataFrame([("a.xlsx", "2024-01", 0), ("b.xlsx", "2024-01", None), ("c.xlsx", "2024-02", 1),
+                                    ("d.xlsx", "2024-02", 0), ("e.xlsx", "2024-03", 2)],
+                                   "source_file string, month_key string, sheet_idx int")
+    chosen = spark.createDataFrame([("a.xlsx", "2024-01", 0), ("c.xlsx", "2024-02", None), ("d.xlsx", "2024-02", 0),
+                                    ("e.xlsx", "2024-03", 2)],
+                                   "source_file string, month_key string, sheet_idx int")
+    deduped = spark.createDataFrame([("a.xlsx", "2024-01", 0, "101"), ("d.xlsx", "2024-02", 0, " "),
+                                     ("d.xlsx", "2024-02", 0, None), ("e.xlsx", "2024-03", 2, "7")],
+                                    "source_file string, month_key string, sheet_idx int, employee_id string")
+    got = {(r.source_file, r.reason) for r in discovery.mapping_rejects(layout, chosen, deduped).collect()}
+    assert got == {("b.xlsx", "no candidate mapping sheet"), ("c.xlsx", "no mapping sheet could be chosen"),
+                   ("d.xlsx", "no employee rows with an id")}
