@@ -29,6 +29,11 @@ def _clean_id(expr: str) -> str:
     return f"CASE WHEN {s} IN ('nan','NaN','None','NONE','null','NULL','<NA>') THEN '' ELSE {s} END"
 
 
+def _canonical(expr: str) -> str:
+    # All-digit ids lose their leading zeros ('000' gives '0'); other ids stay as they are.
+    return f"CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN coalesce(nullif(ltrim({expr}, '0'), ''), '0') ELSE {expr} END"
+
+
 def _pad(expr: str) -> str:
     s = f"regexp_replace(trim(coalesce({expr}, ''), ws), '\\.0+$', '')"
     return f"CASE WHEN regexp_full_match({s}, '[0-9]+') AND length({s}) < 6 THEN lpad({s}, 6, '0') ELSE {s} END"
@@ -176,6 +181,24 @@ SELECT 'employee_id_missing' AS issue_type, 'error' AS issue_level, month_key, e
 FROM ({PAYROLL_FACT_SQL}) WHERE employee_id = ''
 """
 
+DQ_DUPLICATE_RECORD_SQL = f"""
+WITH k AS (SELECT *, {_canonical('employee_id')} AS cid FROM ({PAYROLL_FACT_SQL}))
+SELECT 'duplicate_record' AS issue_type, 'error' AS issue_level, month_key, employee_id, employee_name,
+       '' AS cost_center, amount, source_file AS source_sheet
+FROM k QUALIFY count(*) OVER (PARTITION BY month_key, cid, pay_item) >= 2
+"""
+
+DQ_EMPLOYEE_NAME_DUPLICATE_SQL = f"""
+WITH v AS (
+  SELECT *, {_canonical('employee_id')} AS cid FROM ({PAYROLL_FACT_SQL})
+  WHERE employee_id IS NOT NULL AND lower(employee_id) NOT IN ('', 'nan', '<na>', 'none', 'null')
+    AND employee_name <> ''),
+d AS (SELECT month_key, employee_name FROM v GROUP BY month_key, employee_name HAVING count(DISTINCT cid) >= 2)
+SELECT 'employee_name_duplicate' AS issue_type, 'review' AS issue_level, month_key, employee_id, employee_name,
+       '' AS cost_center, amount, source_file AS source_sheet
+FROM v JOIN d USING (month_key, employee_name)
+"""
+
 MONTHLY_COST_TREND_SQL = f"""
 WITH p AS (SELECT month_key, sum(amount) AS v FROM ({PAYROLL_FACT_SQL}) GROUP BY 1),
 a AS (SELECT month_key, sum(allocated_amount) AS v FROM ({ALLOCATION_FACT_SQL}) GROUP BY 1)
@@ -190,6 +213,8 @@ STATEMENTS = {
     "payroll_by_employee": PAYROLL_BY_EMPLOYEE_SQL,
     "payroll_total_vs_payroll_summary": PAYROLL_TOTAL_VS_PAYROLL_SUMMARY_SQL,
     "dq_employee_id_missing": DQ_EMPLOYEE_ID_MISSING_SQL,
+    "dq_duplicate_record": DQ_DUPLICATE_RECORD_SQL,
+    "dq_employee_name_duplicate": DQ_EMPLOYEE_NAME_DUPLICATE_SQL,
     "allocation_fact": ALLOCATION_FACT_SQL,
     "allocation_by_cost_center": ALLOCATION_BY_COST_CENTER_SQL,
     "top_vendors": TOP_VENDORS_SQL,
