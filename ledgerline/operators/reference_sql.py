@@ -41,9 +41,9 @@ def _pad(expr: str) -> str:
 
 _CELLS = ", ".join(f"c{i:02d}" for i in range(1, 18))
 
-# The long payroll fact from the wide sheets.
-PAYROLL_FACT_SQL = f"""
-WITH consts AS (SELECT {_WS} AS ws),
+# Layout of every payroll file: header labels, id and name columns, pay columns, month token.
+_PAYROLL_LAYOUT_CTES = f"""
+consts AS (SELECT {_WS} AS ws),
 lines AS (SELECT DISTINCT line_id, source_file, row_idx, {_CELLS} FROM payroll_wide),
 cells AS (
   SELECT line_id, source_file, row_idx, UNNEST(range(0, 17)) AS pos, UNNEST([{_CELLS}]) AS val FROM lines),
@@ -80,7 +80,12 @@ files AS (
          THEN '20' || regexp_extract(source_file, '(^|[^0-9])(0[1-9]|1[0-2])[ _-]?([0-9]{{2}})($|[^0-9])', 3)
               || '-' || regexp_extract(source_file, '(^|[^0-9])(0[1-9]|1[0-2])[ _-]?([0-9]{{2}})($|[^0-9])', 2)
     END AS month_key
-  FROM payroll_wide),
+  FROM payroll_wide)
+"""
+
+# The long payroll fact from the wide sheets.
+PAYROLL_FACT_SQL = f"""
+WITH {_PAYROLL_LAYOUT_CTES},
 rows AS (
   SELECT c.line_id, f.month_key, c.source_file, p.pay_item, c.val,
          ci.val AS id_val, cn.val AS name_val
@@ -181,6 +186,16 @@ SELECT 'employee_id_missing' AS issue_type, 'error' AS issue_level, month_key, e
 FROM ({PAYROLL_FACT_SQL}) WHERE employee_id = ''
 """
 
+DETECT_PAY_COLUMNS_SQL = f"""
+WITH {_PAYROLL_LAYOUT_CTES}
+SELECT source_file, CAST(pos AS INTEGER) AS col_idx, pay_item, CAST(NULL AS VARCHAR) AS error FROM pay
+UNION ALL
+SELECT f.source_file, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR),
+       CASE WHEN i.id_pos IS NULL THEN 'no id column' ELSE 'no pay column' END
+FROM (SELECT DISTINCT source_file FROM payroll_wide) f LEFT JOIN id_col i USING (source_file)
+WHERE i.id_pos IS NULL OR f.source_file NOT IN (SELECT source_file FROM pay)
+"""
+
 DQ_DUPLICATE_RECORD_SQL = f"""
 WITH k AS (SELECT *, {_canonical('employee_id')} AS cid FROM ({PAYROLL_FACT_SQL}))
 SELECT 'duplicate_record' AS issue_type, 'error' AS issue_level, month_key, employee_id, employee_name,
@@ -211,6 +226,7 @@ FROM p FULL OUTER JOIN a ON p.month_key = a.month_key
 STATEMENTS = {
     "payroll_fact": PAYROLL_FACT_SQL,
     "payroll_by_employee": PAYROLL_BY_EMPLOYEE_SQL,
+    "detect_pay_columns": DETECT_PAY_COLUMNS_SQL,
     "payroll_total_vs_payroll_summary": PAYROLL_TOTAL_VS_PAYROLL_SUMMARY_SQL,
     "dq_employee_id_missing": DQ_EMPLOYEE_ID_MISSING_SQL,
     "dq_duplicate_record": DQ_DUPLICATE_RECORD_SQL,
