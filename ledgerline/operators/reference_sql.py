@@ -186,6 +186,41 @@ SELECT 'employee_id_missing' AS issue_type, 'error' AS issue_level, month_key, e
 FROM ({PAYROLL_FACT_SQL}) WHERE employee_id = ''
 """
 
+# Pay-item display groups, in report order; an item falls in the first group with an alias
+# contained in its trimmed, lower-cased name with spaces removed. Unmatched items come last.
+_PAY_ITEM_GROUPS = [
+    ["เงินเดือน", "salary"],
+    ["โบนัส", "bonus"],
+    ["ชดเชย+บอกกล่าว"],
+    ["วันหยุดคงเหลือ"],
+    ["ตกเบิก/ปรับย้อน", "ตกเบิก", "ปรับย้อน", "incentive", "adjust"],
+    ["ค่าล่วงเวลา", "ot"],
+    ["เงินช่วยเหลือ", "allowance", "all"],
+    ["ค่าโทรศัพท์", "tel"],
+    ["ค่าครองชีพ"],
+    ["ประกันกลุ่มflexpoint(tax)", "flexpoint"],
+    ["ค่าตำแหน่ง"],
+    ["ค่าพาหนะ", "carallowance", "car"],
+    ["ประกันสังคมลูกจ้าง", "soc.", "soc"],
+    ["ประกันสังคมนายจ้าง"],
+    ["เงินสะสมกองทุนพนักงาน", "pfพนง.", "pfพนง"],
+    ["เงินสมทบกองทุนบริษัท", "pfบริษัท"],
+    ["esp"],
+    ["กยศ"],
+    ["บังคับคดี"],
+]
+_GROUP_CASE = "CASE " + " ".join(
+    "WHEN " + " OR ".join(f"contains(norm, '{a}')" for a in aliases) + f" THEN {rank}"
+    for rank, aliases in enumerate(_PAY_ITEM_GROUPS, start=1)) + f" ELSE {len(_PAY_ITEM_GROUPS) + 1} END"
+
+PAY_ITEM_ORDER_SQL = f"""
+WITH consts AS (SELECT {_WS} AS ws),
+items AS (SELECT DISTINCT pay_item FROM ({PAYROLL_FACT_SQL})),
+n AS (SELECT pay_item, replace(lower(trim(pay_item, ws)), ' ', '') AS norm FROM items, consts),
+g AS (SELECT pay_item, CAST({_GROUP_CASE} AS INTEGER) AS group_rank FROM n)
+SELECT pay_item, group_rank, CAST(row_number() OVER (ORDER BY group_rank, pay_item) AS INTEGER) AS item_rank FROM g
+"""
+
 DETECT_PAY_COLUMNS_SQL = f"""
 WITH {_PAYROLL_LAYOUT_CTES}
 SELECT source_file, CAST(pos AS INTEGER) AS col_idx, pay_item, CAST(NULL AS VARCHAR) AS error FROM pay
@@ -227,6 +262,7 @@ STATEMENTS = {
     "payroll_fact": PAYROLL_FACT_SQL,
     "payroll_by_employee": PAYROLL_BY_EMPLOYEE_SQL,
     "detect_pay_columns": DETECT_PAY_COLUMNS_SQL,
+    "pay_item_order": PAY_ITEM_ORDER_SQL,
     "payroll_total_vs_payroll_summary": PAYROLL_TOTAL_VS_PAYROLL_SUMMARY_SQL,
     "dq_employee_id_missing": DQ_EMPLOYEE_ID_MISSING_SQL,
     "dq_duplicate_record": DQ_DUPLICATE_RECORD_SQL,
