@@ -257,6 +257,28 @@ SELECT coalesce(p.month_key, a.month_key) AS month_key, coalesce(p.v, 0) AS payr
 FROM p FULL OUTER JOIN a ON p.month_key = a.month_key
 """
 
+# Received files checked against their upload slot, with month labels (the free-text reason is left out).
+_MONTH_TOKEN = "'(^|[^0-9])(0[1-9]|1[0-2])[ _-]?([0-9]{2})($|[^0-9])'"
+INBOX_MANIFEST_SQL = f"""
+WITH m AS (
+  SELECT *, CASE WHEN regexp_extract(file_name, {_MONTH_TOKEN}, 2) <> ''
+                 THEN '20' || regexp_extract(file_name, {_MONTH_TOKEN}, 3) || '-'
+                      || regexp_extract(file_name, {_MONTH_TOKEN}, 2) END AS month_key
+  FROM inbox_files),
+d AS (SELECT *, CAST(month_key || '-01' AS DATE) AS first_day FROM m)
+SELECT file_id, file_name, upload_slot,
+       CASE WHEN upload_slot IN ('payroll', 'previous_payroll') THEN month_key IS NOT NULL
+            WHEN upload_slot = 'allocation' THEN coalesce(contains(lower(file_name), 'allocat')
+                 AND regexp_matches(file_name, '(^|[^0-9])20[0-9]{{2}}($|[^0-9])'), false)
+            ELSE false END AS is_valid,
+       month_key,
+       strftime(first_day - INTERVAL 1 MONTH, '%Y-%m') AS previous_month_key,
+       strftime(first_day, '%d/%m/%Y') || '-' || strftime(last_day(first_day), '%d/%m/%Y') AS period_text,
+       strftime(first_day, '%m %y') AS suffix,
+       CAST(month(first_day) AS VARCHAR) || '-' || CAST((year(first_day) + 543) % 100 AS VARCHAR) AS sheet_hint
+FROM d
+"""
+
 # Each query name with its statement.
 STATEMENTS = {
     "payroll_fact": PAYROLL_FACT_SQL,
@@ -275,4 +297,5 @@ STATEMENTS = {
     "dq_allocation_totals_mismatch": DQ_ALLOCATION_TOTALS_MISMATCH_SQL,
     "dq_incomplete_allocation": DQ_INCOMPLETE_ALLOCATION_SQL,
     "monthly_cost_trend": MONTHLY_COST_TREND_SQL,
+    "inbox_manifest": INBOX_MANIFEST_SQL,
 }

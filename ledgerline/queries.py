@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import costing, discovery, facts, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import PWM_COLUMNS, COST_ROW_COLUMNS, SUMMARY_COLUMNS
 from ledgerline.operators.ordering import number_within
+from ledgerline.plans import manifest
 from ledgerline.plans.model import CostModel
 
 
@@ -460,6 +461,11 @@ def overhead_unabsorbed(spark: SparkSession, root: str) -> DataFrame:
     return costing.overhead_unabsorbed(m.allocation_by_cost_center, m.employee_direct_cost)
 
 
+def inbox_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every received file checked against its upload slot, with its month and report labels."""
+    return manifest.inbox_manifest(model(spark, root).inbox_files)
+
+
 # Rejects ---------------------------------------------------------------------------------------
 def payroll_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Payroll files that cannot be landed (no month token, no id column or no pay column), with the reason."""
