@@ -121,6 +121,18 @@ FROM kept, consts
 WHERE {_amount('amount')} IS NOT NULL
 """
 
+# Lines of the latest deliveries whose amount is not a plain number, with the raw text.
+ALLOCATION_REJECTS_SQL = f"""
+WITH consts AS (SELECT {_WS} AS ws),
+lines AS (SELECT DISTINCT * FROM overhead_lines),
+latest AS (SELECT month_key, source_file, sheet_name, max(loaded_at) AS loaded_at FROM lines
+           GROUP BY ALL),
+kept AS (SELECT l.* FROM lines l JOIN latest t USING (month_key, source_file, sheet_name, loaded_at))
+SELECT line_id, month_key, source_file, sheet_name AS source_sheet, amount AS raw_amount
+FROM kept, consts
+WHERE {_amount('amount')} IS NULL
+"""
+
 ALLOCATION_BY_COST_CENTER_SQL = f"""
 SELECT month_key, cost_center, sum(allocated_amount) AS total_allocated_amount
 FROM ({ALLOCATION_FACT_SQL}) GROUP BY month_key, cost_center
@@ -290,6 +302,7 @@ STATEMENTS = {
     "dq_duplicate_record": DQ_DUPLICATE_RECORD_SQL,
     "dq_employee_name_duplicate": DQ_EMPLOYEE_NAME_DUPLICATE_SQL,
     "allocation_fact": ALLOCATION_FACT_SQL,
+    "allocation_rejects": ALLOCATION_REJECTS_SQL,
     "allocation_by_cost_center": ALLOCATION_BY_COST_CENTER_SQL,
     "top_vendors": TOP_VENDORS_SQL,
     "allocation_total_vs_cost_center_total": ALLOCATION_TOTAL_VS_COST_CENTER_TOTAL_SQL,
