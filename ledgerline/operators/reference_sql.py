@@ -243,6 +243,16 @@ FROM (SELECT DISTINCT source_file FROM payroll_wide) f LEFT JOIN id_col i USING
 WHERE i.id_pos IS NULL OR f.source_file NOT IN (SELECT source_file FROM pay)
 """
 
+# Payroll files that cannot be landed, with the reason.
+PAYROLL_REJECTS_SQL = f"""
+WITH {_PAYROLL_LAYOUT_CTES}
+SELECT f.source_file,
+       CASE WHEN f.month_key IS NULL THEN 'no month token in file name'
+            WHEN i.id_pos IS NULL THEN 'no id column' ELSE 'no pay column' END AS reason
+FROM files f LEFT JOIN id_col i USING (source_file)
+WHERE f.month_key IS NULL OR i.id_pos IS NULL OR f.source_file NOT IN (SELECT source_file FROM pay)
+"""
+
 DQ_DUPLICATE_RECORD_SQL = f"""
 WITH k AS (SELECT *, {_canonical('employee_id')} AS cid FROM ({PAYROLL_FACT_SQL}))
 SELECT 'duplicate_record' AS issue_type, 'error' AS issue_level, month_key, employee_id, employee_name,
@@ -296,6 +306,7 @@ STATEMENTS = {
     "payroll_fact": PAYROLL_FACT_SQL,
     "payroll_by_employee": PAYROLL_BY_EMPLOYEE_SQL,
     "detect_pay_columns": DETECT_PAY_COLUMNS_SQL,
+    "payroll_rejects": PAYROLL_REJECTS_SQL,
     "pay_item_order": PAY_ITEM_ORDER_SQL,
     "payroll_total_vs_payroll_summary": PAYROLL_TOTAL_VS_PAYROLL_SUMMARY_SQL,
     "dq_employee_id_missing": DQ_EMPLOYEE_ID_MISSING_SQL,
