@@ -301,6 +301,15 @@ SELECT file_id, file_name, upload_slot,
 FROM d
 """
 
+# Rows per month of the two summary CSV datasets.
+SUMMARY_CSV_SINK_SQL = f"""
+SELECT 'summary_payroll_by_employee' AS dataset, month_key, count(*) AS row_count
+FROM ({PAYROLL_BY_EMPLOYEE_SQL}) GROUP BY month_key
+UNION ALL
+SELECT 'summary_allocation_by_cost_center' AS dataset, month_key, count(*) AS row_count
+FROM ({ALLOCATION_BY_COST_CENTER_SQL}) GROUP BY month_key
+"""
+
 # Each query name with its statement.
 STATEMENTS = {
     "payroll_fact": PAYROLL_FACT_SQL,
@@ -322,4 +331,5 @@ STATEMENTS = {
     "dq_incomplete_allocation": DQ_INCOMPLETE_ALLOCATION_SQL,
     "monthly_cost_trend": MONTHLY_COST_TREND_SQL,
     "inbox_manifest": INBOX_MANIFEST_SQL,
+    "summary_csv_sink": SUMMARY_CSV_SINK_SQL,
 }

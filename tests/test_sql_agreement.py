@@ -11,6 +11,7 @@ import pytest
 
 from conftest import data_root
 from ledgerline import queries as q
+from ledgerline.plans import jobs
 from ledgerline.operators.reference_sql import STATEMENTS
 
 TABLES = ("payroll_wide", "workbook_cells", "overhead_lines", "inbox_files")
@@ -46,6 +47,8 @@ def test_query_matches_sql(spark, folder, name):
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} folder")
     cols, expected = _duck(root, STATEMENTS[name])
-    got = [r.asDict() for r in getattr(q, name)(spark, root).select(*cols).collect()]
+    # A sink is checked through its job, which writes the data and returns what it wrote.
+    run = getattr(q, name, None) or getattr(jobs, f"{name}_job")
+    got = [r.asDict() for r in run(spark, root).select(*cols).collect()]
     assert len(got) == len(expected)
     assert _rows(got, cols) == _rows(expected, cols)
