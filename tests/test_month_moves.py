@@ -106,3 +106,24 @@ def test_mapping_rejects_by_hand(spark):
     got = {(r.source_file, r.reason) for r in discovery.mapping_rejects(layout, chosen, deduped).collect()}
     assert got == {("b.xlsx", "no candidate mapping sheet"), ("c.xlsx", "no mapping sheet could be chosen"),
                    ("d.xlsx", "no employee rows with an id")}
+
+
+def test_overhead_unabsorbed_by_hand(spark):
+    alloc = spark.createDataFrame([
+        ("2024-01", "000001", "100.0000"),   # staffed: absorbed
+        ("2024-01", "000002", "50.0000"),    # only an unmapped employee carries this center text
+        ("2024-01", "", "7.0000"),           # blank center, no mapped staff on it
+        ("2024-01", None, "3.0000"),         # missing center
+        ("2024-02", "000001", "20.0000"),    # no payroll at all in February
+    ], "month_key string, cost_center string, total_allocated_amount string").selectExpr(
+        "month_key", "cost_center", "CAST(total_allocated_amount AS DECIMAL(20,4)) AS total_allocated_amount")
+    direct = spark.createDataFrame([
+        ("2024-01", "1", "000001", True),
+        ("2024-01", "2", "000002", False),
+    ], "month_key string, employee_id string, cost_center string, is_mapped boolean")
+    got = {(r.month_key, r.cost_center, float(r.unabsorbed_amount), r.reason)
+           for r in costing.overhead_unabsorbed(alloc, direct).collect()}
+    assert got == {("2024-01", "000002", 50.0, "no staff in cost center"),
+                   ("2024-01", "", 7.0, "blank cost center"),
+                   ("2024-01", None, 3.0, "blank cost center"),
+                   ("2024-02", "000001", 20.0, "no payroll in month")}
