@@ -253,6 +253,12 @@ FROM files f LEFT JOIN id_col i USING (source_file)
 WHERE f.month_key IS NULL OR i.id_pos IS NULL OR f.source_file NOT IN (SELECT source_file FROM pay)
 """
 
+DQ_AMOUNT_ZERO_SQL = f"""
+SELECT 'amount_zero' AS issue_type, 'warning' AS issue_level, month_key, employee_id, employee_name,
+       '' AS cost_center, amount, source_file AS source_sheet
+FROM ({PAYROLL_FACT_SQL}) WHERE amount = 0 OR amount IS NULL
+"""
+
 DQ_DUPLICATE_RECORD_SQL = f"""
 WITH k AS (SELECT *, {_canonical('employee_id')} AS cid FROM ({PAYROLL_FACT_SQL}))
 SELECT 'duplicate_record' AS issue_type, 'error' AS issue_level, month_key, employee_id, employee_name,
@@ -319,6 +325,7 @@ STATEMENTS = {
     "pay_item_order": PAY_ITEM_ORDER_SQL,
     "payroll_total_vs_payroll_summary": PAYROLL_TOTAL_VS_PAYROLL_SUMMARY_SQL,
     "dq_employee_id_missing": DQ_EMPLOYEE_ID_MISSING_SQL,
+    "dq_amount_zero": DQ_AMOUNT_ZERO_SQL,
     "dq_duplicate_record": DQ_DUPLICATE_RECORD_SQL,
     "dq_employee_name_duplicate": DQ_EMPLOYEE_NAME_DUPLICATE_SQL,
     "allocation_fact": ALLOCATION_FACT_SQL,
