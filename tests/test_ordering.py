@@ -38,3 +38,13 @@ def test_positions_are_dense_per_group(spark):
     assert len(stats) == 4
     for r in stats:
         assert r.lo == 1 and r.hi == r.n == r.d
+
+
+def test_two_group_columns_with_nulls(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["2024-01", None]), rnd.choice(["000001", "", None]), rnd.randint(0, 50)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "m string, cc string, id int")
+    got = number_within(df, ["m", "cc"], [F.desc("id")], name="row_no", slices=7).select("m", "cc", "id", "row_no")
+    want = df.select("m", "cc", "id", F.row_number().over(
+        Window.partitionBy("m", "cc").orderBy(F.desc("id"))).cast("bigint").alias("row_no"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
