@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language_id, license_scan, packing, quality_rules
+from ledgerline.llm import language_id, license_scan, packing, quality_rules, relative_lz
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,6 +24,12 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.judge_quality(_table(spark, root, "documents"))
 
 
+def word_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 13-word passages that earlier documents hold."""
+    documents = relative_lz.remove_repeats(_table(spark, root, "documents"))
+    return documents.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, root, "documents"), word_tokenizer())
