@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language_id, license_scan, packing, quality_rules, relative_lz
+from ledgerline.llm import language_id, license_scan, packing, quality_rules, relative_lz, suffix_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,6 +30,11 @@ def word_repeats(spark: SparkSession, root: str) -> DataFrame:
     return documents.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+def byte_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 100-byte strings that also start earlier."""
+    return suffix_dedup.remove_repeats(_table(spark, root, "documents")).drop("kept")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, root, "documents"), word_tokenizer())

@@ -16,7 +16,7 @@ import pyarrow as pa
 BLOCK_BYTES = 2_000_000
 
 _random = np.random.default_rng(20240229)
-_BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_VALUE = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _WINDOW_FACTOR = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -71,6 +71,12 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) ->
         low = high
 
 
+def byte_strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of binary values, and all their bytes one after another."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    return np.diff(offsets), np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -97,7 +103,7 @@ class SpanHasher:
     def __init__(self, data: np.ndarray):
         power, self.inverse = powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * power[:-1], out=self.sums[1:])
+        np.cumsum(BYTE_VALUE[data] * power[:-1], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
