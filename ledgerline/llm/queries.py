@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language_id, license_scan, packing, quality_rules, relative_lz, suffix_dedup
+from ledgerline.llm import jaccard_join, language_id, license_scan, packing, quality_rules, relative_lz, suffix_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,6 +40,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(_table(spark, root, "documents"), word_tokenizer())
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share three quarters of their 5-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, root, "documents"))
+
+
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices found in documents."""
     return license_scan.scan_licenses(_table(spark, root, "documents"))

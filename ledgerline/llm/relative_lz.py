@@ -25,6 +25,7 @@ from ledgerline.llm import stretches as S
 from ledgerline.llm import words as W
 
 WINDOW_WORDS = 13
+SEED_WORDS = 5
 
 
 def _words(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +135,6 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_WORDS, doc_id: str
                         [pa.array(x) for x in (start, count, source, source_start)], fields=list(FACTOR)))],
                     ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text", "factors"])
 
-    return S.repeats(documents, S.Units(_words, length, 3), lambda texts: _look_up(texts, length), finish,
+    return S.repeats(documents, S.Units(_words, length, min(SEED_WORDS, length)), lambda texts: _look_up(texts, length), finish,
                      "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string, "
                      "factors array<struct<start: long, words: long, source: long, source_start: long>>", doc_id, text)

@@ -23,7 +23,7 @@ from ledgerline.llm import words as W
 from ledgerline.llm.suffix_sorting import SuffixSorter
 
 WINDOW_BYTES = 100
-SEED_BYTES = 12
+SEED_BYTES = 28
 
 
 def _bytes(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
