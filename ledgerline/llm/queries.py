@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import jaccard_join, language_id, license_scan, packing, quality_rules, relative_lz, suffix_dedup
+from ledgerline.llm import decontamination, jaccard_join, language_id, license_scan, packing, quality_rules, relative_lz, suffix_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.judge_quality(_table(spark, root, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents quote."""
+    return decontamination.find_benchmark_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def word_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 13-word passages that earlier documents hold."""
     documents = relative_lz.remove_repeats(_table(spark, root, "documents"))
