@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, language_id, license_scan, packing, quality_rules, relative_lz, suffix_dedup
+from ledgerline.llm import decontamination, jaccard_join, language_id, license_scan, main_text, packing, quality_rules, relative_lz, suffix_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,7 +37,7 @@ def word_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 100-byte strings that also start earlier."""
-    return suffix_dedup.remove_repeats(_table(spark, root, "documents")).drop("kept")
+    return suffix_dedup.remove_repeats(_table(spark, root, "documents")).drop("kept_text", "columns")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +45,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(_table(spark, root, "documents"), word_tokenizer())
 
 
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(_table(spark, root, "pages"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters of their 5-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, root, "documents"))

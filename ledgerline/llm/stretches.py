@@ -119,7 +119,7 @@ def _scan(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 def labelled(texts: DataFrame, units: Units) -> DataFrame:
     """Stretches that repeat (with their source) or whose anchor has several texts (source null, ``edge`` true)."""
-    found = texts.mapInArrow(_scan(units), ROWS).repartition("anchor")
+    found = texts.select("doc", "text").mapInArrow(_scan(units), ROWS).repartition("anchor")
     same = Window.partitionBy("anchor", "content").orderBy("doc", "start")
     own = F.col("source").isNull()
     fresh = F.when(own, F.col("content"))
@@ -149,15 +149,17 @@ def lists(column: pa.Array, names: tuple[str, ...]) -> tuple[np.ndarray, ...]:
 
 
 def repeats(documents: DataFrame, units: Units, edges: Callable[[DataFrame], DataFrame], finish: Callable, schema: str,
-            doc_id: str, text: str) -> DataFrame:
-    """Documents with all their repeated windows, given to ``finish`` as (doc, text, stretches).
+            doc_id: str, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Documents with all their repeated windows, given to ``finish`` as (doc, text, stretches, kept columns).
 
     ``edges`` gets the texts of documents with edge stretches and returns those of their windows
     that occur earlier, as (doc, start, windows, source, source_start). The texts are shuffled by
     document once; Spark reuses that exchange for both joins.
     """
-    source = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
+    source = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"),
+                              F.struct(F.lit(True).alias("__row"), *keep).alias("columns")).where("doc IS NOT NULL")
     texts, rows = source.repartition("doc"), labelled(source, units)
-    apart = edges(texts.join(by_document(rows.where("edge")), "doc", "left").where(F.col("stretches").isNotNull()))
+    apart = edges(texts.join(by_document(rows.where("edge")), "doc", "left").where(F.col("stretches").isNotNull())
+                  .select("doc", "text", "stretches", "columns"))
     found = rows.where(~F.col("edge")).drop("edge").unionByName(apart.withColumn("anchor", F.lit(0).cast("long")))
-    return texts.join(by_document(found), "doc", "left").mapInArrow(finish, schema)
+    return texts.join(by_document(found), "doc", "left").select("doc", "text", "stretches", "columns").mapInArrow(finish, schema)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.llm import stretches as S
 from ledgerline.llm import words as W
@@ -87,8 +88,13 @@ def _sort_shard(length: int):
     return sort
 
 
-def remove_repeats(documents: DataFrame, length: int = WINDOW_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes."""
+def remove_repeats(documents: DataFrame, length: int = WINDOW_BYTES, doc_id: str = "doc_id", text: str = "text",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text and the kept columns as a struct.
+
+    The digest is that of the bytes left; kept_text leaves out what is no longer a whole character.
+    """
+    columns = documents.select(F.struct(F.lit(True).alias("__row"), *keep)).schema[0].dataType.simpleString()
 
     def edges(texts: DataFrame) -> DataFrame:
         pieces = texts.mapInArrow(_edge_texts(length), "anchor long, doc long, start long, piece binary")
@@ -106,7 +112,9 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_BYTES, doc_id: str
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[low:high], pa.array(size), pa.array(size - np.diff(bounds)),
                     pa.array(np.diff(W.split(block, removed)[2])), pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string()),
-                    pa.array(texts, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                    pa.array([t.decode("utf-8", "ignore") for t in texts], pa.string()), batch.column(3)[low:high]],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", "columns"])
 
     return S.repeats(documents, S.Units(_bytes, length, min(SEED_BYTES, length)), edges, finish,
-                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary", doc_id, text)
+                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string, "
+                     f"columns {columns}", doc_id, text, keep)
