@@ -7,7 +7,8 @@ place. Matching is case-insensitive unless a comment says otherwise.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from decimal import Decimal
+
 
 # Values that mean "no value" once an id has been cleaned (compared exactly).
 NULL_ID_SPELLINGS = ("nan", "NaN", "None", "NONE", "null", "NULL", "<NA>")
@@ -149,7 +150,7 @@ UNMAPPED = "Unmapped"
 UNKNOWN_DEPARTMENT = "Unknown"
 
 # Money compares within this tolerance.
-TOLERANCE = 0.01
+TOLERANCE = Decimal("0.01")
 
 # Cost centers are zero-padded to this width when they are all digits.
 COST_CENTER_WIDTH = 6
@@ -163,30 +164,24 @@ ALLOCATION_NAME_TOKEN = "allocat"
 MONEY = "decimal(20,4)"
 
 
-@dataclass(frozen=True)
-class CheckDescriptions:
-    """One sentence per reconciliation check, shown beside its result."""
-
-    texts: tuple = (
-        ("payroll_total_vs_payroll_summary",
-         "Payroll total equals the sum of the per-employee payroll totals."),
-        ("allocation_total_vs_cost_center_total",
-         "Allocation total equals the sum of the per-cost-center allocation totals."),
-        ("payroll_mapped_to_cost_center",
-         "Payroll total compared with the part whose employee is found in the employee master."),
-        ("duplicate_employee_name",
-         "Employee rows whose name is shared with another employee id."),
-        ("duplicate_employee_code",
-         "Employee rows whose id appears with more than one name."),
-        ("payroll_employee_total_vs_cost_center_total",
-         "Total of all cost rows compared with the total cost of the cost-center summary."),
-        ("cost_center_set_match",
-         "Cost centers of the summary compared with those of allocation and master."),
-        ("current_salary_total_vs_previous_month_salary",
-         "Salary total compared with the previous calendar month's salary total."),
-        ("previous_month_file_parse_error",
-         "A previous-month payroll file could not be read, so salaries were not compared."),
-    )
-
-
-CHECK_DESCRIPTIONS = dict(CheckDescriptions().texts)
+# One sentence per reconciliation check, shown beside its result.
+CHECK_DESCRIPTIONS = {
+    "payroll_total_vs_payroll_summary":
+        "Payroll total equals the sum of the per-employee payroll totals.",
+    "allocation_total_vs_cost_center_total":
+        "Allocation total equals the sum of the per-cost-center allocation totals.",
+    "payroll_mapped_to_cost_center":
+        "Payroll total compared with the part whose employee is found in the employee master.",
+    "duplicate_employee_name":
+        "Employee rows whose name is shared with another employee id.",
+    "duplicate_employee_code":
+        "Employee rows whose id appears with more than one name.",
+    "payroll_employee_total_vs_cost_center_total":
+        "Total of all cost rows compared with the total cost of the cost-center summary.",
+    "cost_center_set_match":
+        "Cost centers of the summary compared with those of allocation and master.",
+    "current_salary_total_vs_previous_month_salary":
+        "Salary total compared with the previous calendar month's salary total.",
+    "previous_month_file_parse_error":
+        "A previous-month payroll file could not be read, so salaries were not compared.",
+}

@@ -64,13 +64,6 @@ def pay_item_dimension(items: DataFrame) -> DataFrame:
         report_alias_exact(item).alias("report_exact"))
 
 
-def item_flags(items: DataFrame) -> DataFrame:
-    """Cost and salary flags of every distinct pay-item label."""
-    item = F.col("pay_item")
-    return items.select("pay_item").distinct().select(
-        "pay_item", T.is_cost_item(item).alias("is_cost"), T.is_salary_item(item).alias("is_salary"))
-
-
 def classify_items(rows: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Attach ``is_cost`` and ``is_salary`` to rows by pay item.
 

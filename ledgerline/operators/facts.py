@@ -10,13 +10,14 @@ broadcasts it when its measured size allows and shuffles otherwise.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.functions import text as T
 from ledgerline.functions.matching import first_keyword_rank
-from ledgerline.sources.tables import PAYROLL_CELL_COLUMNS
 
 PAYROLL_FACT_COLUMNS = ["line_id", "month_key", "employee_id", "employee_name", "pay_item", "amount",
                         "source_file"]
@@ -31,8 +32,13 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def cell_columns(payroll_wide: DataFrame) -> list[str]:
+    """The cell columns c01, c02, … in order; sheets may be of any width."""
+    return sorted((c for c in payroll_wide.columns if re.fullmatch(r"c\d+", c)), key=lambda c: int(c[1:]))
+
+
 def _cells(df: DataFrame) -> DataFrame:
-    return df.withColumn("cells", F.array(*[F.col(c) for c in PAYROLL_CELL_COLUMNS]))
+    return df.withColumn("cells", F.array(*cell_columns(df)))
 
 
 def payroll_layout(payroll_wide: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def payroll_layout(payroll_wide: DataFrame) -> DataFrame:
     ``pos, pay_item`` for every other column holding a number) and ``error``.
     """
     # Copies of a line are identical, so labels and "holds a number" need no de-duplication.
-    lines = _cells(payroll_wide.select("source_file", "row_idx", *PAYROLL_CELL_COLUMNS))
+    lines = _cells(payroll_wide.select("source_file", "row_idx", *cell_columns(payroll_wide)))
     # A header line delivered twice must not repeat the file's pay columns.
     header = (lines.where(F.col("row_idx") == 0)
               .select("source_file", F.posexplode("cells").alias("pos", "raw"))
@@ -105,7 +111,7 @@ def payroll_fact(payroll_wide: DataFrame, layout: DataFrame) -> DataFrame:
     usable = layout.where(F.col("month_key").isNotNull() & F.col("error").isNull()).select(
         "source_file", "month_key", "id_pos", "name_pos", "pay")
     lines = _cells(unique_lines(payroll_wide.where(F.col("row_idx") > 0).select(
-        "line_id", "source_file", "row_idx", *PAYROLL_CELL_COLUMNS)))
+        "line_id", "source_file", "row_idx", *cell_columns(payroll_wide))))
     joined = lines.join(usable, "source_file")
     cells = F.col("cells")
     exploded = joined.select(
@@ -153,7 +159,7 @@ def parse_allocation_lines(lines: DataFrame) -> DataFrame:
         "line_id", "month_key",
         F.coalesce(T.strip("vendor"), F.lit(config.UNKNOWN_VENDOR)).alias("vendor_name"),
         F.coalesce(T.strip("expense"), F.lit(config.UNKNOWN_EXPENSE)).alias("expense_type"),
-        T.pad_cost_center("cost_center").alias("cost_center"),
+        T.pad_cost_center(T.clean_id("cost_center")).alias("cost_center"),
         T.to_amount("amount").alias("allocated_amount"),
         "source_file",
         F.col("sheet_name").alias("source_sheet"),

@@ -112,7 +112,7 @@ kept AS (SELECT l.* FROM lines l JOIN latest t USING (month_key, source_file, sh
 SELECT line_id, month_key,
        coalesce(trim(vendor, ws), 'Unknown Vendor') AS vendor_name,
        coalesce(trim(expense, ws), 'Unknown Expense') AS expense_type,
-       {_pad('cost_center')} AS cost_center,
+       {_pad(_clean_id('cost_center'))} AS cost_center,
        {_amount('amount')} AS allocated_amount,
        source_file, sheet_name AS source_sheet,
        {_amount("regexp_replace(regexp_replace(trim(stated_total, ws), ',', '', 'g'), '^\\((.*)\\)$', '-\\1')")}

@@ -1,10 +1,9 @@
 """Fixed-layout monthly reports: marketing (per employee) and accounting (per cost center).
 
 Each cost pay item goes to at most one of sixteen report amount columns (see
-``functions.matching.report_column``); per month a column takes one item. Amounts
-are pivoted over the fixed column list, so the report schema never depends on the
-data. Row numbers are computed in two levels (offset of each cost center within the
-month, then position within the center), so no task sorts a whole month.
+``functions.matching.report_column``); a column takes one item of each employee or center.
+Amounts are pivoted over the fixed column list, so the report schema never depends on the
+data. Rows are numbered over range slices, so no task sorts a whole month.
 """
 
 from __future__ import annotations
@@ -31,20 +30,22 @@ def report_item_matching(costs: DataFrame, items: DataFrame | None = None) -> Da
     return distinct.join(items.select("pay_item", "report_column"), "pay_item")
 
 
-def month_item_choice(items: DataFrame, dim: DataFrame | None = None) -> DataFrame:
-    """Per month and report column, the one item it shows: an exact alias match first, then by code point.
+def column_amounts(rows: DataFrame, keys: list[str], dim: DataFrame | None = None) -> DataFrame:
+    """Per keys and report column, the total of one item: an exact alias match first, then by code point.
 
-    ``items``: distinct month_key, pay_item. ``dim``: the pay-item dimension, if already built.
+    The item is chosen among those the employee or center itself has, so files with English and
+    Thai labels can share a month. ``rows``: keys, pay_item, amount. ``dim``: the pay-item
+    dimension, if already built.
     """
+    totals = rows.groupBy(*keys, "pay_item").agg(F.sum("amount").alias("amount"))
     if dim is None:
-        tagged = items.select("month_key", "pay_item", report_column(F.col("pay_item")).alias("report_column"),
-                              report_alias_exact(F.col("pay_item")).alias("report_exact"))
+        tagged = totals.withColumns({"report_column": report_column(F.col("pay_item")),
+                                     "report_exact": report_alias_exact(F.col("pay_item"))})
     else:
-        tagged = items.join(dim.select("pay_item", "report_column", "report_exact"), "pay_item")
-    chosen = tagged.where(F.col("report_column").isNotNull()).groupBy("month_key", "report_column").agg(
-        F.min(F.struct(F.when(F.col("report_exact"), 0).otherwise(1).alias("e"), "pay_item")).getField("pay_item")
-        .alias("pay_item"))
-    return chosen
+        tagged = totals.join(dim.select("pay_item", "report_column", "report_exact"), "pay_item")
+    first = F.struct(F.when(F.col("report_exact"), 0).otherwise(1), "pay_item")
+    return tagged.where(F.col("report_column").isNotNull()).groupBy(*keys, "report_column").agg(
+        F.min_by("amount", first).alias("amount"))
 
 
 def _pivot_amounts(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,11 +68,9 @@ def number_rows(df: DataFrame, group: str, outer: str, inner: list[str], name: s
 def marketing_report(costs: DataFrame, first_attrs: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Front-office employees of each month with sixteen pay amounts, numbered by cost center then id."""
     kept = first_attrs.where(F.lower(T.strip("employee_type")).isin(*config.MARKETING_EMPLOYEE_TYPES))
-    choice = month_item_choice(costs.select("month_key", "pay_item").distinct(), dim)
-    amounts = (costs.join(choice, ["month_key", "pay_item"])
-               .join(kept.select("month_key", "employee_id"), ["month_key", "employee_id"], "left_semi")
-               .select("month_key", "employee_id", "report_column", "amount"))
-    wide = _pivot_amounts(amounts, ["month_key", "employee_id"])
+    keys = ["month_key", "employee_id"]
+    own = costs.join(kept.select(*keys), keys, "left_semi").select(*keys, "pay_item", "amount")
+    wide = _pivot_amounts(column_amounts(own, keys, dim), keys)
     rows = kept.join(wide, ["month_key", "employee_id"], "left")
     for c in AMOUNT_COLUMNS:
         rows = rows.withColumn(c, F.coalesce(F.col(c), _zero()))
@@ -83,11 +82,9 @@ def marketing_report(costs: DataFrame, first_attrs: DataFrame, dim: DataFrame |
 
 def accounting_report(cc_summary: DataFrame, front_back: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """One numbered row per summary cost center with department text, front/back type and sixteen amounts."""
-    items = cc_summary.where(F.col("pay_item").isNotNull())
-    choice = month_item_choice(items.select("month_key", "pay_item").distinct(), dim).where(
-        F.col("report_column") != "salary")
-    amounts = items.join(choice, ["month_key", "pay_item"]).select(
-        "month_key", "cost_center", "report_column", F.col("item_total").alias("amount"))
+    keys = ["month_key", "cost_center"]
+    items = cc_summary.where(F.col("pay_item").isNotNull()).select(*keys, "pay_item", F.col("item_total").alias("amount"))
+    amounts = column_amounts(items.where("amount != 0"), keys, dim).where("report_column != 'salary'")
     centers = cc_summary.groupBy("month_key", "cost_center").agg(
         F.first("department").alias("dept"), F.first("direct_payroll_cost").alias("salary_total"))
     wide = _pivot_amounts(amounts, ["month_key", "cost_center"]).drop("salary")
@@ -101,6 +98,19 @@ def accounting_report(cc_summary: DataFrame, front_back: DataFrame, dim: DataFra
         *[F.coalesce(F.col(c), _zero()).alias(c) for c in AMOUNT_COLUMNS if c != "salary"])
 
 
+def labelled_marketing_report(report: DataFrame) -> DataFrame:
+    """The marketing report under the labels of its published layout (month kept for splitting)."""
+    columns = ["employee_id", "row_no", "employee_name", "department", "cost_center", "employee_type", "front_back",
+               "remark", "count_flag", *AMOUNT_COLUMNS]
+    return report.select("month_key", *[F.col(c).alias(label) for c, label in zip(columns, config.MARKETING_LABELS, strict=True)])
+
+
+def labelled_accounting_report(report: DataFrame) -> DataFrame:
+    """The accounting report under the labels of its published layout (month kept for splitting)."""
+    columns = ["row_no", "cost_center", "dept", "center_type", *AMOUNT_COLUMNS]
+    return report.select("month_key", *[F.col(c).alias(label) for c, label in zip(columns, config.ACCOUNTING_LABELS, strict=True)])
+
+
 def labelled_salary_diff(diff: DataFrame) -> DataFrame:
     """Salary differences with the exported Thai labels (month kept for splitting)."""
     cols = ["employee_id", "employee_name", "cost_center", "department", "current_salary", "previous_salary",

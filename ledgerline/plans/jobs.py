@@ -1,8 +1,8 @@
 """Batch jobs: land the base tables, close the month, reconcile and publish.
 
-Each job writes its outputs split by month with dynamic partition overwrite: a rerun
-(or a restart after a failure) rewrites exactly the months it covers, so no line is
-ever counted twice. Jobs return what they wrote, read back from storage.
+Each job covers its whole delivery root and replaces its outputs as a whole, split by month:
+months or rejects that no longer have rows go, and no line is ever counted twice. Jobs return
+what they wrote, read back from storage.
 
 Output folders: every job takes an explicit ``out_dir``. The ``*_job`` wrappers of
 (spark, delivery root) pick ``job_output_dir``: the session setting
@@ -40,8 +40,8 @@ def _p(out_dir: str, name: str) -> str:
 
 
 def _write_read(spark: SparkSession, df: DataFrame, path: str, split: str = "month_key") -> DataFrame:
-    sinks.write_partitioned(df, path, [split])
-    return spark.read.parquet(path).select(*df.columns)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(split).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # Ingest --------------------------------------------------------------------------------------
@@ -67,7 +67,7 @@ def mapping_ingest(spark: SparkSession, model: CostModel, out_dir: str) -> DataF
 def allocation_ingest(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
     """Land the latest delivery of every overhead sheet; unreadable amounts go to a rejects output."""
     rejects = facts.allocation_rejects(model.overhead_lines)
-    sinks.write_partitioned(rejects, _p(out_dir, "allocation_rejects"), ["month_key"])
+    _write_read(spark, rejects, _p(out_dir, "allocation_rejects"))
     return _write_read(spark, model.allocation_fact, _p(out_dir, "allocation_fact"))
 
 
@@ -84,7 +84,7 @@ def monthly_cost_close(spark: SparkSession, model: CostModel, out_dir: str) -> D
     base = CostModel.from_base(spark, payroll_fact=fact, employee_master=master, allocation_fact=alloc)
     summary = _write_read(spark, base.employee_cost_summary.select(*SUMMARY_COLUMNS),
                           _p(out_dir, "employee_cost_summary"))
-    sinks.write_partitioned(base.cost_center_summary, _p(out_dir, "cost_center_summary"), ["month_key"])
+    _write_read(spark, base.cost_center_summary, _p(out_dir, "cost_center_summary"))
     return summary
 
 
@@ -95,7 +95,7 @@ def month_end_reconciliation(spark: SparkSession, model: CostModel, out_dir: str
     # The issue table is written whole (not split), so an empty table still carries its columns.
     issues.write.mode("overwrite").parquet(_p(out_dir, "dq_issues"))
     diff = reconciliation.salary_diff(model.payroll_fact, model.employee_master, items=model.pay_items)
-    sinks.write_partitioned(diff, _p(out_dir, "salary_diff"), ["month_key"])
+    _write_read(spark, diff, _p(out_dir, "salary_diff"))
     checks = q.reconciliation_checks(model)
     return _write_read(spark, checks, _p(out_dir, "checks"))
 

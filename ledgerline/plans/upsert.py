@@ -12,7 +12,8 @@ an earlier one). Merging a batch touches only the months present in the batch:
 4. record the batch as committed.
 
 Replaying a batch is harmless: a committed batch is skipped, and an uncommitted one
-recomputes the same result because "latest delivery wins" is idempotent.
+recomputes the same result because "latest delivery wins" is idempotent. Batches are named
+after their period and content, so lines that land later in a merged period are merged too.
 """
 
 from __future__ import annotations
@@ -74,10 +75,12 @@ def read_allocation(spark: SparkSession, store_dir: str) -> DataFrame:
 def upsert_in_batches(spark: SparkSession, lines: DataFrame, store_dir: str, period: str = "yyyy") -> DataFrame:
     """Feed overhead lines to the store in loaded_at order, one batch per ``period`` of loaded_at.
 
-    The batch keys (one per period) are the only values brought to the driver.
+    Each period's time range and content hash are the only values brought to the driver.
     """
-    keyed = lines.withColumn("_batch", F.date_format("loaded_at", period))
-    keys = sorted(r._batch for r in keyed.select("_batch").distinct().collect())
-    for key in keys:
-        merge_batch(spark, keyed.where(F.col("_batch") == key).drop("_batch"), store_dir, key)
+    content = F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))
+    batches = lines.groupBy(F.date_format("loaded_at", period).alias("period")).agg(
+        F.min("loaded_at").alias("low"), F.max("loaded_at").alias("high"), content.alias("content")).orderBy("period")
+    for batch in batches.collect():
+        merge_batch(spark, lines.where(F.col("loaded_at").between(batch.low, batch.high)), store_dir,
+                    f"{batch.period}-{batch.content}")
     return read_allocation(spark, store_dir)

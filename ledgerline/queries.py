@@ -8,9 +8,12 @@ returns a lazy DataFrame (some discovery steps are staged on the way, see
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import config
 from ledgerline.operators import costing, discovery, facts, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import PWM_COLUMNS, COST_ROW_COLUMNS, SUMMARY_COLUMNS
 from ledgerline.operators.ordering import number_within
@@ -18,6 +21,16 @@ from ledgerline.plans import manifest
 from ledgerline.plans.model import CostModel
 
 
+def as_money(query):
+    """Give a query's summed amounts the type of money, decimal(20,4)."""
+    @functools.wraps(query)
+    def cast(spark: SparkSession, root: str) -> DataFrame:
+        df = query(spark, root)
+        wide = [f.name for f in df.schema if f.dataType.simpleString().startswith("decimal(30")]
+        return df.withColumns({c: F.col(c).cast(config.MONEY) for c in wide})
+    return cast
+
+
 def model(spark: SparkSession, root: str) -> CostModel:
     return CostModel(spark, root)
 
@@ -102,14 +115,17 @@ def cost_rows(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).cost_rows.select(*COST_ROW_COLUMNS)
 
 
+@as_money
 def salary_rows(spark: SparkSession, root: str) -> DataFrame:
     return costing.salary_rows(model(spark, root).cost_rows)
 
 
+@as_money
 def employee_direct_cost(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).employee_direct_cost.drop("is_mapped")
 
 
+@as_money
 def employee_overhead_pool(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).employee_overhead_pool.drop("is_mapped")
 
@@ -119,14 +135,17 @@ def employee_cost_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Summaries -----------------------------------------------------------------------------------
+@as_money
 def payroll_by_employee(spark: SparkSession, root: str) -> DataFrame:
     return summaries.payroll_by_employee(model(spark, root).payroll_fact)
 
 
+@as_money
 def allocation_by_cost_center(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).allocation_by_cost_center
 
 
+@as_money
 def salary_by_cost_center(spark: SparkSession, root: str) -> DataFrame:
     return summaries.salary_by_cost_center(model(spark, root).cost_rows)
 
@@ -151,6 +170,7 @@ def _cc_summary(m: CostModel) -> DataFrame:
     return m.cost_center_summary
 
 
+@as_money
 def cost_center_summary(spark: SparkSession, root: str) -> DataFrame:
     return _cc_summary(model(spark, root))
 
@@ -159,10 +179,12 @@ def pay_item_order(spark: SparkSession, root: str) -> DataFrame:
     return summaries.pay_item_order(model(spark, root).payroll_fact)
 
 
+@as_money
 def employee_pay_pivot(spark: SparkSession, root: str) -> DataFrame:
     return summaries.employee_pay_pivot(model(spark, root).cost_rows)
 
 
+@as_money
 def cost_center_pay_pivot(spark: SparkSession, root: str) -> DataFrame:
     return summaries.cost_center_pay_pivot(model(spark, root).cost_rows)
 
@@ -176,6 +198,7 @@ def _pay_detail(m: CostModel) -> DataFrame:
                                          summaries.pay_item_order(m.payroll_fact))
 
 
+@as_money
 def employee_pay_detail(spark: SparkSession, root: str) -> DataFrame:
     return _pay_detail(model(spark, root))
 
@@ -184,10 +207,12 @@ def top_departments(spark: SparkSession, root: str) -> DataFrame:
     return summaries.top_departments(model(spark, root).employee_cost_summary)
 
 
+@as_money
 def top_cost_centers(spark: SparkSession, root: str) -> DataFrame:
     return summaries.top_cost_centers(model(spark, root).payroll_with_mapping)
 
 
+@as_money
 def top_vendors(spark: SparkSession, root: str) -> DataFrame:
     return summaries.top_vendors(model(spark, root).allocation_fact)
 
@@ -205,10 +230,12 @@ def _view_kpis(m: CostModel) -> DataFrame:
     return summaries.view_kpis(m.payroll_fact, m.allocation_fact, m.cost_rows, m.employee_cost_summary, _cc_summary(m))
 
 
+@as_money
 def view_kpis(spark: SparkSession, root: str) -> DataFrame:
     return _view_kpis(model(spark, root))
 
 
+@as_money
 def monthly_cost_trend(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     return summaries.monthly_cost_trend(m.payroll_fact, m.allocation_fact)
@@ -238,6 +265,7 @@ def approx_headcount_by_cost_center(spark: SparkSession, root: str) -> DataFrame
     return summaries.approx_headcount_by_cost_center(model(spark, root).payroll_with_mapping)
 
 
+@as_money
 def approx_vendor_reach(spark: SparkSession, root: str) -> DataFrame:
     return summaries.approx_vendor_reach(model(spark, root).allocation_fact)
 
@@ -364,6 +392,7 @@ def salary_diff(spark: SparkSession, root: str) -> DataFrame:
     return _salary_diff(model(spark, root))
 
 
+@as_money
 def salary_diff_summary(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.salary_diff_summary(_salary_diff(model(spark, root)))
 

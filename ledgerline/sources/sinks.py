@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import config
 from ledgerline.functions import text as T
+from ledgerline.operators.reports import labelled_accounting_report, labelled_marketing_report
 
 BOM = "\ufeff"
 
@@ -111,13 +112,14 @@ def report_dataset_names(month_key) -> tuple:
 
 def report_sink(spark: SparkSession, marketing: DataFrame, accounting: DataFrame, out_dir: str,
                 company_name: str) -> DataFrame:
-    """Publish both monthly reports as named datasets with title, company and period columns.
+    """Publish both monthly reports, under their layout's labels, with title, company and period columns.
 
     Returns one row per dataset written: month_key, dataset, period_text, row_count.
     """
     mkt_name, acc_name = report_dataset_names(F.col("month_key"))
     out = None
-    for folder, df, name in (("marketing", marketing, mkt_name), ("accounting", accounting, acc_name)):
+    for folder, df, name in (("marketing", labelled_marketing_report(marketing), mkt_name),
+                             ("accounting", labelled_accounting_report(accounting), acc_name)):
         tagged = df.select("*", name.alias("title"), F.lit(company_name).alias("company_name"),
                            T.period_text("month_key").alias("period_text"), name.alias("dataset"))
         path = f"{out_dir.rstrip('/')}/{folder}"

@@ -102,19 +102,18 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> Data
     return files.mapInPandas(_parse_batches, CELLS_SCHEMA)
 
 
-def payroll_sheet_rows(cells: DataFrame, width: int = 17) -> DataFrame:
+def payroll_sheet_rows(cells: DataFrame) -> DataFrame:
     """Payroll workbooks as landed payroll rows: the first sheet, one row per sheet row.
 
     ``cells`` is the output of ``read_workbooks`` over payroll files. Each row of the first
-    sheet (sheet_idx 0) becomes (source_file, row_idx, c01..c<width>), the header row
-    included, so the payroll layout and fact read it like any landed payroll table. Rows
-    with no value in the first ``width`` columns do not appear (the reader keeps non-empty
-    cells only); unreadable files are left out here and reported by the reader's error
+    sheet (sheet_idx 0) becomes (source_file, row_idx, c01, c02, …), as wide as the widest
+    sheet, the header row included, so the payroll layout and fact read it like any landed
+    payroll table. Empty rows do not appear (the reader keeps non-empty cells only); unreadable files are left out here and reported by the reader's error
     rows. line_id numbers rows by file name, then row; loaded_at is the time of this read.
     The pivot is one aggregation per (file, row) with a fixed column list.
     """
-    cols = [f"c{i + 1:02d}" for i in range(width)]
-    sheet = cells.where((F.col("sheet_idx") == 0) & F.col("error").isNull() & (F.col("col_idx") < width))
+    sheet = cells.where((F.col("sheet_idx") == 0) & F.col("error").isNull())
+    cols = [f"c{i + 1:02d}" for i in range((sheet.agg(F.max("col_idx")).first()[0] or 0) + 1)]
     wide = sheet.groupBy("source_file", "row_idx").agg(
         *[F.max(F.when(F.col("col_idx") == i, F.col("value"))).alias(c) for i, c in enumerate(cols)])
     # Files are numbered over the list of file names, a table with one row per file.

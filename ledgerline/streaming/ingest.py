@@ -6,8 +6,9 @@ every batch writes to a location named after its batch id with overwrite semanti
 so the batch Spark replays after a restart rewrites the same output instead of
 adding to it: restarts neither lose nor duplicate lines.
 
-Payroll: all lines of one file land together (they share ``loaded_at``), so each
-micro-batch holds whole files and the per-file layout is worked out inside it.
+Payroll: the lines of one payroll file may be spread over many landed files. Each micro-batch
+stores its lines, then works out again the payroll files it touches, from all their lines so far;
+readers take each payroll file from the last batch that touched it.
 
 Overhead: each micro-batch is merged into the allocation store (latest delivery of a
 sheet wins, see ``plans.upsert``), then the per-center totals of the months the batch
@@ -27,6 +28,9 @@ from ledgerline.sources.tables import PAYROLL_CELL_COLUMNS
 
 PAYROLL_LINE_SCHEMA = ("line_id bigint, source_file string, loaded_at timestamp, row_idx bigint, "
                        + ", ".join(f"{c} string" for c in PAYROLL_CELL_COLUMNS))
+PAYROLL_FACT_SCHEMA = ("line_id bigint, month_key string, employee_id string, employee_name string, pay_item string, "
+                       "amount decimal(20,4), source_file string")
+LINE_PARTS = 64  # folders that stored payroll lines are dealt to, by payroll file
 OVERHEAD_LINE_SCHEMA = ("line_id bigint, month_key string, source_file string, sheet_name string, row_ord bigint, "
                         "vendor string, expense string, cost_center string, amount string, stated_total string, "
                         "loaded_at timestamp")
@@ -43,28 +47,34 @@ def payroll_stream(spark: SparkSession, landing: str, checkpoint: str, out_dir:
     """Start ingesting payroll lines landing under ``landing`` into the payroll fact under ``out_dir``."""
     stream = (spark.readStream.schema(PAYROLL_LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
               .parquet(landing))
-    facts_dir = f"{out_dir.rstrip('/')}/payroll_fact"
-    rejects_dir = f"{out_dir.rstrip('/')}/payroll_rejects"
+    base = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
+        part = F.pmod(F.xxhash64("source_file"), F.lit(LINE_PARTS)).cast("int")
+        batch.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(f"{base}/lines/batch={batch_id}")
+        stored = spark.read.schema(f"{PAYROLL_LINE_SCHEMA}, batch bigint, part int").parquet(f"{base}/lines")
+        new = stored.where(F.col("batch") == batch_id).select("part", "source_file").distinct().persist()
+        parts = [r.part for r in new.select("part").distinct().collect()]
+        lines = stored.where(F.col("part").isin(parts) & (F.col("batch") <= batch_id)).join(
+            new, ["part", "source_file"], "left_semi").drop("batch", "part")
         layout = facts.payroll_layout(lines)
-        fact = facts.payroll_fact(lines, layout)
-        fact.write.mode("overwrite").partitionBy("month_key").parquet(f"{facts_dir}/batch={batch_id}")
-        facts.payroll_rejects(layout).write.mode("overwrite").parquet(f"{rejects_dir}/batch={batch_id}")
-        lines.unpersist()
+        new.select("source_file").write.mode("overwrite").parquet(f"{base}/payroll_files/batch={batch_id}")
+        facts.payroll_fact(lines, layout).write.mode("overwrite").parquet(f"{base}/payroll_fact/batch={batch_id}")
+        facts.payroll_rejects(layout).write.mode("overwrite").parquet(f"{base}/payroll_rejects/batch={batch_id}")
+        new.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)
 
 
 def read_payroll_stream(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The streamed payroll fact: every batch's rows, each (line_id, pay_item) once."""
-    path = f"{out_dir.rstrip('/')}/payroll_fact"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "line_id bigint, month_key string, employee_id string, employee_name string, "
-                                         "pay_item string, amount decimal(20,4), source_file string")
-    return (spark.read.parquet(path).dropDuplicates(["line_id", "pay_item"])
-            .select(*facts.PAYROLL_FACT_COLUMNS))
+    """The streamed payroll fact: every payroll file as of the last batch that touched it."""
+    base = out_dir.rstrip("/")
+    if not path_exists(spark, f"{base}/payroll_fact"):
+        return spark.createDataFrame([], PAYROLL_FACT_SCHEMA)
+    files = spark.read.schema("source_file string, batch bigint").parquet(f"{base}/payroll_files")
+    latest = files.groupBy("source_file").agg(F.max("batch").alias("batch"))
+    rows = spark.read.schema(f"{PAYROLL_FACT_SCHEMA}, batch bigint").parquet(f"{base}/payroll_fact")
+    return rows.join(latest, ["source_file", "batch"], "left_semi").select(*facts.PAYROLL_FACT_COLUMNS)
 
 
 def overhead_stream(spark: SparkSession, landing: str, checkpoint: str, out_dir: str, max_files: int = 2,

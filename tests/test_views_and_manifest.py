@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import INBOX_SCHEMA, worked_example_tables
-from ledgerline.operators import quality, reports, summaries
+from ledgerline.operators import quality, summaries
 from ledgerline.plans.manifest import inbox_manifest
 from ledgerline.plans.model import CostModel
 
@@ -66,10 +66,3 @@ def test_inbox_manifest(spark):
     assert (first.month_key, first.previous_month_key, first.period_text, first.suffix, first.sheet_hint) == (
         "2025-03", "2025-02", "01/03/2025-31/03/2025", "03 25", "3-68")
     assert out[3].month_key is None and out[3].sheet_hint is None
-
-
-def test_month_item_choice_prefers_exact_alias(spark):
-    items = spark.createDataFrame([("2025-01", "Bonus Q1"), ("2025-01", "Bonus"), ("2025-02", "Bonus Q1"),
-                                   ("2025-02", "bonus q0"), ("2025-02", "OT")], "month_key string, pay_item string")
-    got = {(r.month_key, r.report_column): r.pay_item for r in reports.month_item_choice(items).collect()}
-    assert got == {("2025-01", "bonus"): "Bonus", ("2025-02", "bonus"): "Bonus Q1", ("2025-02", "ot"): "OT"}
