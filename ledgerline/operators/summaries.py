@@ -334,3 +334,26 @@ def approx_vendor_reach(alloc: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.approx_count_distinct(F.when(F.col("cost_center") != "", F.col("cost_center")), rsd).alias(
             "approx_cost_centers"),
         F.sum("allocated_amount").alias("total_allocated"))
+
+
+def year_to_date_cost(direct: DataFrame, allocated: DataFrame) -> DataFrame:
+    """Per month and cost center, the year's cost so far beside that of the same months a year earlier.
+
+    ``direct`` holds direct_payroll_cost per employee, ``allocated`` total_allocated_amount per center.
+    A center appears in all months of the years in which it had cost, and of the year after.
+    """
+    year, month = F.substring("month_key", 1, 4).cast("int"), F.substring("month_key", 6, 2).cast("int")
+    cost = (direct.select("month_key", "cost_center", F.col("direct_payroll_cost").alias("cost"))
+            .unionByName(allocated.select("month_key", "cost_center", F.col("total_allocated_amount").alias("cost")))
+            .groupBy("month_key", "cost_center").agg(F.sum("cost").alias("cost")))
+    none = F.lit(0).cast(config.MONEY)
+    counted = cost.select("cost_center", month.alias("in_month"), F.inline(F.array(
+        F.struct(year.alias("year"), F.col("cost").cast(config.MONEY).alias("own"), none.alias("prior")),
+        F.struct((year + 1).alias("year"), none.alias("own"), F.col("cost").cast(config.MONEY).alias("prior")))))
+    months = cost.select("month_key", year.alias("year"), month.alias("month")).distinct()
+    so_far = F.col("in_month") <= F.col("month")
+    out = months.join(counted, "year").groupBy("month_key", "cost_center").agg(*[
+        F.coalesce(F.sum(F.when(when, F.col(c))), none).cast(config.MONEY).alias(name)
+        for name, when, c in (("month_cost", F.col("in_month") == F.col("month"), "own"), ("ytd_cost", so_far, "own"),
+                              ("prior_ytd_cost", so_far, "prior"))])
+    return out.withColumn("change", (F.col("ytd_cost") - F.col("prior_ytd_cost")).cast(config.MONEY))

@@ -445,8 +445,22 @@ def accounting_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """Salary differences under the exported Thai labels."""
-    return reports.labelled_salary_diff(_salary_diff(model(spark, root)))
+    """Cost-center summary, employee detail and salary differences under their exported labels.
+
+    The three tables have different columns, so each row is a map from label to text.
+    """
+    m = model(spark, root)
+    tables = {"cost_center_summary": reports.labelled_cost_center_summary(_cc_summary(m)),
+              "employee_detail": reports.labelled_employee_detail(_pay_detail(m)),
+              "salary_diff": reports.labelled_salary_diff(_salary_diff(m))}
+    rows = [df.select(F.lit(name).alias("dataset"), F.create_map(*[
+        x for c in df.columns for x in (F.lit(c), F.col(f"`{c}`").cast("string"))]).alias("labelled")) for name, df in tables.items()]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
+def year_to_date_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Each cost center's cost of the year so far beside that of the same months a year earlier."""
+    return summaries.year_to_date_cost(employee_direct_cost(spark, root), allocation_by_cost_center(spark, root))
 
 
 def ranked_summaries(spark: SparkSession, root: str) -> DataFrame:
