@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import queries as q
-from ledgerline.operators import discovery, facts, quality, reconciliation, reports, summaries
+from ledgerline.operators import attribution, discovery, exports, facts, movements, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import SUMMARY_COLUMNS
 from ledgerline.plans.model import CostModel
-from ledgerline.plans.staging import checkpoint_dir
-from ledgerline.sources import sinks
+from ledgerline.plans.staging import checkpoint_dir, stage
+from ledgerline.sources import csv_payroll, sinks
 
 
 def job_output_dir(spark: SparkSession, job: str, root: str) -> str:
@@ -55,6 +55,32 @@ def payroll_ingest(spark: SparkSession, model: CostModel, out_dir: str) -> DataF
     return _write_read(spark, model.payroll_fact, _p(out_dir, "payroll_fact"))
 
 
+def payroll_csv_ingest(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
+    """Land payroll files delivered as CSV, given as (source_file, content); unusable files are listed with the reason."""
+    parsed = stage(csv_payroll.csv_rows(files), "csv_rows")
+    rows = csv_payroll.landed_rows(parsed)
+    layout = stage(facts.payroll_layout(rows), "csv_layout")
+    unreadable = parsed.where(F.col("error").isNotNull()).select("source_file", F.col("error").alias("reason"))
+    facts.payroll_rejects(layout).unionByName(unreadable).write.mode("overwrite").parquet(_p(out_dir, "payroll_rejects"))
+    return _write_read(spark, facts.payroll_fact(rows, layout).drop("line_id"), _p(out_dir, "payroll_fact"))
+
+
+def payroll_resend_correction(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
+    """Write the payroll fact without files that were sent again, and list those; returns the pay counted twice."""
+    deliveries = stage(movements.payroll_deliveries(model.payroll_wide, model.payroll_fact), "payroll_deliveries")
+    replaced = deliveries.where("source_file != replaced_by")
+    replaced.write.mode("overwrite").parquet(_p(out_dir, "replaced_files"))
+    _write_read(spark, model.payroll_fact.join(replaced, ["month_key", "source_file"], "left_anti"), _p(out_dir, "payroll_fact"))
+    return movements.payroll_resend_correction(model.payroll_fact, model.pay_items, deliveries)
+
+
+def mapping_gap_fill(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
+    """Write the employee master with gaps filled from each employee's nearest mapped month; returns the gaps."""
+    gaps = stage(attribution.mapping_gap_fill(model.cost_rows, model.employee_master), "mapping_gaps")
+    _write_read(spark, attribution.filled_master(model.employee_master, gaps), _p(out_dir, "employee_master"))
+    return gaps
+
+
 def mapping_ingest(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
     """Land the monthly employee master; record the chosen sheet of each workbook and unusable workbooks."""
     chosen = model.chosen_sheets
@@ -114,6 +140,16 @@ def report_publish(spark: SparkSession, model: CostModel, out_dir: str, company_
     return published.unionByName(csvs)
 
 
+def labelled_summary_exports(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
+    """Write the cost-center summary and employee detail of every month as labelled CSV; returns their columns."""
+    cc, summary, costs = model.cost_center_summary, model.employee_cost_summary, model.cost_rows
+    tables = stage(exports.labelled_columns(cc, summary, costs, summaries.pay_item_order(model.payroll_fact)), "labelled_columns")
+    files = exports.labelled_files(tables, cc, summary, costs)
+    files.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month_key", "dataset", "part").text(
+        _p(out_dir, "labelled"))
+    return exports.column_totals(tables)
+
+
 # Wrappers over a delivery root -------------------------------------------------------------------
 DEFAULT_COMPANY = "Company"
 
@@ -122,6 +158,18 @@ def payroll_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return payroll_ingest(spark, CostModel(spark, root), job_output_dir(spark, "payroll_ingest", root))
 
 
+def payroll_resend_correction_job(spark: SparkSession, root: str) -> DataFrame:
+    return payroll_resend_correction(spark, CostModel(spark, root), job_output_dir(spark, "payroll_resend_correction", root))
+
+
+def mapping_gap_fill_job(spark: SparkSession, root: str) -> DataFrame:
+    return mapping_gap_fill(spark, CostModel(spark, root), job_output_dir(spark, "mapping_gap_fill", root))
+
+
+def labelled_summary_exports_job(spark: SparkSession, root: str) -> DataFrame:
+    return labelled_summary_exports(spark, CostModel(spark, root), job_output_dir(spark, "labelled_summary_exports", root))
+
+
 def mapping_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return mapping_ingest(spark, CostModel(spark, root), job_output_dir(spark, "mapping_ingest", root))
 

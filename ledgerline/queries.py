@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import config
-from ledgerline.operators import costing, discovery, facts, quality, reconciliation, reports, summaries
+from ledgerline.operators import attribution, costing, discovery, facts, movements, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import PWM_COLUMNS, COST_ROW_COLUMNS, SUMMARY_COLUMNS
 from ledgerline.operators.ordering import number_within
 from ledgerline.plans import manifest
@@ -504,6 +504,30 @@ def overhead_unabsorbed(spark: SparkSession, root: str) -> DataFrame:
     return costing.overhead_unabsorbed(m.allocation_by_cost_center, m.employee_direct_cost)
 
 
+def cost_center_cost_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each cost center's change in cost since the previous month, by joiners, leavers, transfers, pay and overhead."""
+    m = model(spark, root)
+    return movements.cost_center_cost_bridge(m.employee_direct_cost, m.allocation_by_cost_center)
+
+
+def cost_development(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's cost as it was known at the end of every later month."""
+    m = model(spark, root)
+    return movements.cost_development(m.payroll_wide, m.payroll_fact, m.pay_items, m.overhead_lines, m.allocation_fact)
+
+
+def vendor_cost_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Every vendor's overhead by the departments whose staff bear it."""
+    m = model(spark, root)
+    return attribution.vendor_cost_by_department(m.allocation_fact, m.employee_cost_summary)
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every received or landed file name with what was landed from it, to find lost and unannounced files."""
+    m = model(spark, root)
+    return manifest.landing_audit(m.inbox_files, m.payroll_wide, m.workbook_cells, m.overhead_lines)
+
+
 def inbox_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every received file checked against its upload slot, with its month and report labels."""
     return manifest.inbox_manifest(model(spark, root).inbox_files)
