@@ -90,10 +90,12 @@ COST_ROW_COLUMNS = ["line_id", "month_key", "employee_id", "employee_name", "pay
 
 def salary_rows(costs: DataFrame) -> DataFrame:
     """Salary per month and canonical id; name and cost center from the row with the smallest line_id."""
-    s = costs.where(F.col("is_salary")).withColumn("_cid", T.canonical_id("employee_id"))
-    agg = s.groupBy("month_key", "_cid").agg(
-        F.sum("amount").alias("salary"),
-        F.min(F.struct("line_id", "pay_item", "employee_name", "cost_center")).alias("first"))
+    named = costs.where(F.col("is_salary")).groupBy(
+        "month_key", T.canonical_id("employee_id").alias("_cid"), "employee_name", "cost_center").agg(
+        F.sum("amount").alias("salary"), F.min("line_id").alias("line_id"))
+    agg = named.groupBy("month_key", "_cid").agg(
+        F.sum("salary").cast("decimal(30,4)").alias("salary"),
+        F.min(F.struct("line_id", "employee_name", "cost_center")).alias("first"))
     return agg.select("month_key", F.col("_cid").alias("employee_id"), F.col("first.employee_name").alias(
         "employee_name"), F.col("first.cost_center").alias("cost_center"), "salary")
 

@@ -128,40 +128,32 @@ def compared_months(fact: DataFrame) -> DataFrame:
             .join(prev, "previous_key").select("month_key", "previous_key"))
 
 
-def _two_month_costs(fact: DataFrame, master: DataFrame, months: DataFrame,
-                     items: DataFrame | None = None) -> DataFrame:
-    """Cost rows of each compared month M and of its previous month, both mapped with M's master.
-
-    ``side`` is 'current' or 'previous'; ``month_key`` is always M.
-    """
-    cur = fact.join(months.select("month_key"), "month_key", "left_semi").withColumn("side", F.lit("current"))
-    prv = (fact.join(months.select(F.col("previous_key").alias("month_key")), "month_key", "left_semi")
-           .withColumn("month_key", T.next_month("month_key")).withColumn("side", F.lit("previous")))
-    both = cur.unionByName(prv)
-    return costing.cost_rows(costing.payroll_with_mapping(both, master), items)
-
-
 def salary_diff(fact: DataFrame, master: DataFrame, months: DataFrame | None = None,
                 items: DataFrame | None = None) -> DataFrame:
-    """Employees whose salary differs from the previous calendar month, with the kind of change."""
+    """Employees whose salary differs from the previous calendar month, with the kind of change.
+
+    Salaries are summed once per month and employee; this small table is compared with itself a month
+    later, and only the result is joined to the master of the later month.
+    """
     months = compared_months(fact) if months is None else months
-    rows = _two_month_costs(fact, master, months, items).where(F.col("is_salary"))
-    rows = rows.withColumn("_cid", T.canonical_digits("employee_id"))
-    is_cur = F.col("side") == "current"
-    attrs = F.struct(F.when(is_cur, 0).otherwise(1).alias("side_rank"), "line_id", "pay_item", "employee_id",
-                     "employee_name", F.coalesce("cost_center", F.lit("")).alias("cost_center"),
-                     F.coalesce("department", F.lit("")).alias("department"))
-    agg = rows.groupBy("month_key", "_cid").agg(
-        F.coalesce(F.sum(F.when(is_cur, F.col("amount"))), _zero()).alias("current_salary"),
-        F.coalesce(F.sum(F.when(~is_cur, F.col("amount"))), _zero()).alias("previous_salary"),
-        F.min(attrs).alias("a"))
+    salaries = costing.cost_rows(fact, items).where("is_salary").groupBy(
+        "month_key", T.canonical_digits("employee_id").alias("_cid"), "employee_id", "employee_name").agg(
+        F.sum("amount").alias("salary"), F.min("line_id").alias("line_id"))
+    sides = salaries.withColumn("side", F.lit(0)).unionByName(
+        salaries.withColumn("month_key", T.next_month("month_key")).withColumn("side", F.lit(1)))
+    agg = sides.join(months.select("month_key"), "month_key", "left_semi").groupBy("month_key", "_cid").agg(
+        *[F.coalesce(F.sum(F.when(F.col("side") == side, F.col("salary"))), _zero()).alias(name)
+          for side, name in enumerate(("current_salary", "previous_salary"))],
+        F.min(F.struct("side", "line_id", "employee_id", "employee_name")).alias("a"))
+    agg = agg.join(master.select("month_key", F.col("employee_id").alias("_cid"), "cost_center", "department"),
+                   ["month_key", "_cid"], "left")
     diff = (F.col("current_salary") - F.col("previous_salary")).cast(config.MONEY)
     kind = (F.when((F.col("previous_salary") == 0) & (F.col("current_salary") != 0), "new_in_current")
             .when((F.col("current_salary") == 0) & (F.col("previous_salary") != 0), "missing_in_current")
             .otherwise("changed"))
     return agg.select(
         "month_key", F.col("a.employee_id").alias("employee_id"), F.col("a.employee_name").alias("employee_name"),
-        F.col("a.cost_center").alias("cost_center"), F.col("a.department").alias("department"),
+        F.coalesce("cost_center", F.lit("")).alias("cost_center"), F.coalesce("department", F.lit("")).alias("department"),
         F.col("current_salary").cast(config.MONEY).alias("current_salary"),
         F.col("previous_salary").cast(config.MONEY).alias("previous_salary"),
         diff.alias("difference"), kind.alias("change_type"),

@@ -63,20 +63,26 @@ def departments_by_cost_center(mapped: DataFrame) -> DataFrame:
 
 
 def front_back_by_cost_center(mapped: DataFrame) -> DataFrame:
-    """Front/back flag of the first mapped payroll row (smallest line_id, then item) per center."""
-    rows = _mapped_valid(mapped).where(F.col("front_back") != "")
-    return rows.groupBy("month_key", "cost_center").agg(
-        F.min(F.struct("line_id", "pay_item", "front_back")).getField("front_back").alias("front_back"))
+    """Front/back flag of the first mapped payroll row (smallest line_id) per center.
+
+    The first line of each flag is found by hashing; only these few rows are compared with their text.
+    """
+    flags = _mapped_valid(mapped).where(F.col("front_back") != "").groupBy("month_key", "cost_center", "front_back").agg(
+        F.min("line_id").alias("line_id"))
+    return flags.groupBy("month_key", "cost_center").agg(
+        F.min(F.struct("line_id", "front_back")).getField("front_back").alias("front_back"))
 
 
 def first_employee_attributes(mapped: DataFrame) -> DataFrame:
-    """Attributes of each mapped employee's first payroll row of the month."""
-    rows = mapped.where(F.col("is_mapped") & T.is_valid_key("employee_id"))
-    first = rows.groupBy("month_key", "employee_id").agg(F.min(F.struct(
-        "line_id", "pay_item", "employee_name", "department", "cost_center", "employee_type",
-        "front_back")).alias("f"))
-    return first.select("month_key", "employee_id", *[F.col(f"f.{c}").alias(c) for c in (
-        "employee_name", "department", "cost_center", "employee_type", "front_back")])
+    """Attributes of each mapped employee's first payroll row of the month.
+
+    An employee has few different sets of attributes, so these are reduced by hashing before their text is compared.
+    """
+    attributes = ["employee_name", "department", "cost_center", "employee_type", "front_back"]
+    sets = mapped.where(F.col("is_mapped") & T.is_valid_key("employee_id")).groupBy(
+        "month_key", "employee_id", *attributes).agg(F.min("line_id").alias("line_id"))
+    first = sets.groupBy("month_key", "employee_id").agg(F.min(F.struct("line_id", *attributes)).alias("f"))
+    return first.select("month_key", "employee_id", *[f"f.{c}" for c in attributes])
 
 
 def _is_summary_item(item):

@@ -465,10 +465,10 @@ def year_to_date_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def ranked_summaries(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
-    return summaries_ranked(_cc_summary(m), m.employee_cost_summary, _pay_detail(m))
+    return summaries_ranked(_cc_summary(m), m.employee_cost_summary, m.cost_rows, summaries.pay_item_order(m.payroll_fact))
 
 
-def summaries_ranked(cc_summary: DataFrame, summary: DataFrame, detail: DataFrame) -> DataFrame:
+def summaries_ranked(cc_summary: DataFrame, summary: DataFrame, costs: DataFrame, order: DataFrame) -> DataFrame:
     """Display order of the cost-center summary (by salary) and the employee detail (by first item)."""
     from pyspark.sql import Window
     centers = cc_summary.select("month_key", "cost_center", "direct_payroll_cost").distinct()
@@ -478,12 +478,14 @@ def summaries_ranked(cc_summary: DataFrame, summary: DataFrame, detail: DataFram
                         "cost_center", F.lit(None).cast("string").alias("employee_id"),
                         F.lit(None).cast("string").alias("employee_name"),
                         F.lit(None).cast("string").alias("department"))
-    first_item = (detail.where(F.col("item_rank").isNotNull()).groupBy("month_key")
-                  .agg(F.min(F.struct("item_rank", "pay_item")).getField("pay_item").alias("first_item")))
-    keys = ["month_key", "employee_id", "employee_name", "department", "cost_center"]
-    totals = (detail.join(first_item, "month_key").where(F.col("pay_item") == F.col("first_item"))
-              .groupBy(*keys).agg(F.sum("item_total").alias("first_total")))
-    emp = summary.select(*keys).join(totals, keys, "left")
+    first_item = costs.select("month_key", "pay_item").distinct().join(order, "pay_item").groupBy("month_key").agg(
+        F.min(F.struct("item_rank", "pay_item")).getField("pay_item").alias("first_item"))
+    own = F.when(F.col("pay_item") == F.col("first_item"), F.col("amount")).otherwise(F.lit(0).cast(config.MONEY))
+    # One row a calendar month, so the broadcast stays small at any size of the payroll.
+    totals = costs.join(F.broadcast(first_item), "month_key").groupBy("month_key", "employee_id").agg(
+        F.sum(own).alias("first_total"))
+    emp = summary.select("month_key", "employee_id", "employee_name", "department", "cost_center").join(
+        totals, ["month_key", "employee_id"], "left")
     # A month's employees are numbered over range slices, not sorted in one task.
     e = number_within(emp, ["month_key"], [F.desc_nulls_last("first_total"), "employee_id", "employee_name",
                                            "department", "cost_center"]).select(
