@@ -58,7 +58,7 @@ class CostModel:
         if self.root is None or self._explicit - {INBOX_FILES}:
             return stage(build(), name)
         if self._fingerprint is None:
-            paths = [table_path(self.root, t) for t in (PAYROLL_WIDE, WORKBOOK_CELLS, OVERHEAD_LINES)]
+            paths = [table_path(self.spark, self.root, t) for t in (PAYROLL_WIDE, WORKBOOK_CELLS, OVERHEAD_LINES)]
             self._fingerprint = input_fingerprint(self.spark, paths)
         key = (self.spark.sparkContext.applicationId, self.root, self._fingerprint, self.cost_items_only, name)
         return stage_once(key, build)

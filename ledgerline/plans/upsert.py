@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import facts
-from ledgerline.sources.sinks import path_exists, write_partitioned
+from ledgerline.sources.sinks import write_partitioned
+from ledgerline.sources.tables import path_exists
 
 STORE_COLUMNS = ["line_id", "month_key", "vendor_name", "expense_type", "cost_center", "allocated_amount",
                  "source_file", "source_sheet", "source_total", "raw_amount", "loaded_at"]

@@ -18,14 +18,6 @@ from ledgerline.operators.reports import labelled_accounting_report, labelled_ma
 BOM = "\ufeff"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists at ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
     """Write ``df`` split by ``partition_by``, replacing only the partitions present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)

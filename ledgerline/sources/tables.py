@@ -7,7 +7,6 @@ readers only declare the scan; Catalyst prunes columns and pushes filters into i
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +20,22 @@ INBOX_FILES = "inbox_files"
 PAYROLL_CELL_COLUMNS = tuple(f"c{i:02d}" for i in range(1, 18))
 
 
-def table_path(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of a landed table: ``<root>/<name>.parquet`` if present, else ``<root>/<name>``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    folder = f"{root.rstrip('/')}/{name}"
+    return f"{folder}.parquet" if path_exists(spark, f"{folder}.parquet") else folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 @dataclass(frozen=True)

@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import costing, facts
 from ledgerline.plans import upsert
-from ledgerline.sources.sinks import path_exists, write_partitioned
-from ledgerline.sources.tables import PAYROLL_CELL_COLUMNS
+from ledgerline.sources.sinks import write_partitioned
+from ledgerline.sources.tables import PAYROLL_CELL_COLUMNS, path_exists
 
 PAYROLL_LINE_SCHEMA = ("line_id bigint, source_file string, loaded_at timestamp, row_idx bigint, "
                        + ", ".join(f"{c} string" for c in PAYROLL_CELL_COLUMNS))
