@@ -4,10 +4,11 @@ A document is the set of its distinct shingles. Documents link when the sets are
 groups are connected components of links.
 
 1. Equal sets are one class, and one document of each class goes on.
-2. Every set gets a few keys: its smallest shingles in an order that puts rare ones first. Sets of
-   the wanted similarity share one: each of the smallest shingles of two such sets together
-   is shared with a probability of at least the similarity, so with 16 keys and 75 % fewer than one
-   pair in a thousand million has none in common; short sets always have one.
+2. Every set gets a few keys. Its most frequent shingles, half as many as similar sets share, are set
+   aside, so that a common line brings few sets together. Of the others, those with the smallest
+   hashes are keys. However the differences of two similar sets are spread, at 75 % more than half of
+   what both keep is shared, so with 32 keys fewer than one pair in a thousand million has none in
+   common; short sets always have one.
 3. Sets with a common key meet under the smallest document that has it. There a count-vector R-tree
    finds the pairs whose bound allows the similarity, and exact counts decide. Large meetings are
    cut into blocks, and every two blocks meet.
@@ -32,7 +33,7 @@ from ledgerline.llm.storage import stored
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-KEYS = 16
+KEYS = 32
 SLOT_BITS = 18
 MEETING_SHINGLES = 4_000_000
 
@@ -55,15 +56,15 @@ def shingles(block: W.Block, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np
     return found, offsets
 
 
-def distinct(found: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each document, rare ones first and then by hash; their order keys; offsets."""
+def distinct(found: np.ndarray, offsets: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each document, rare ones first and then by hash; offsets."""
     of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     rank = levels[found >> np.uint64(64 - SLOT_BITS)].astype(np.uint64) << np.uint64(58) | W.mix(found) >> np.uint64(6)
     bits = np.uint64(int(len(offsets)).bit_length())
     order = np.argsort(of.astype(np.uint64) << (np.uint64(64) - bits) | rank >> bits)
-    found, of, rank = found[order], of[order], rank[order]
+    found, of = found[order], of[order]
     new = np.concatenate(([True], (found[1:] != found[:-1]) | (of[1:] != of[:-1])))[:len(found)]
-    return found[new], rank[new], np.searchsorted(of[new], np.arange(len(offsets)))
+    return found[new], np.searchsorted(of[new], np.arange(len(offsets)))
 
 
 def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
@@ -93,24 +94,32 @@ def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
     return np.log2(np.maximum(1, total / max(1, total.mean()))).astype(np.uint8)
 
 
-def signatures(texts: DataFrame, levels: np.ndarray, words: int) -> DataFrame:
+def chosen_keys(found: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each set, whose shingles come rare ones first, and each set's first key."""
+    size = np.diff(offsets)
+    rare = size - size * percent // 200
+    part = found[W.spans_index(offsets[:-1], rare)]
+    order = np.lexsort((W.mix(part + np.uint64(3)), np.repeat(np.arange(len(size)), rare)))
+    taken = np.minimum(rare, KEYS)
+    return part[order[W.spans_index(np.cumsum(rare) - rare, taken)]], np.concatenate(([0], np.cumsum(taken)))
+
+
+def signatures(texts: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
     """Per document: size and 128-bit hash of its set, and its keys."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, block in W.text_blocks(batch.column(1)):
-                found, rank, offsets = distinct(*shingles(block, words), shared.value)
+                found, offsets = distinct(*shingles(block, words), shared.value)
                 sums = []
                 for salt in (1, 2):
                     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(W.mix(found + np.uint64(salt)), dtype=np.uint64)))
                     sums.append(pa.array((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)))
-                size = np.diff(offsets)
-                taken = np.minimum(size, KEYS)
-                keys = rank[W.spans_index(offsets[:-1], taken)].view(np.int64)
-                cuts = np.concatenate(([0], np.cumsum(taken))).astype(np.int32)
+                keys, cuts = chosen_keys(found, offsets, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:high], pa.array(size), *sums, pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys))],
+                    [batch.column(0)[low:high], pa.array(np.diff(offsets)), *sums,
+                     pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(keys.view(np.int64)))],
                     ["doc", "size", "set_a", "set_b", "keys"])
 
     return texts.mapInArrow(sign, "doc long, size long, set_a long, set_b long, keys array<long>")
@@ -136,7 +145,7 @@ def links(texts: DataFrame, places: DataFrame, words: int, percent: int) -> Data
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, block in W.text_blocks(batch.column(1)):
-                found, _, offsets = distinct(*shingles(block, words), no_levels)
+                found, offsets = distinct(*shingles(block, words), no_levels)
                 part = batch.column(2)[low:high]
                 of, flat = np.repeat(np.arange(high - low), part.value_lengths().to_numpy()), part.flatten()
                 data = found.tobytes()
@@ -178,7 +187,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
                     text: str = "text") -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id of its group."""
     texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
-    signed = stored(signatures(texts, frequency_levels(texts, words), words))
+    signed = stored(signatures(texts, frequency_levels(texts, words), words, percent))
     same = ["set_a", "set_b", "size"]
     first = signed.where("size > 0").groupBy(*same).agg(F.min("doc").alias("first"))
     classes = signed.join(first.select(F.col("first").alias("doc")), "doc")

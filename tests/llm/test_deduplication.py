@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -76,6 +77,32 @@ def test_groups_of_similar_shingle_sets(documents, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_hundreds_of_copies_with_edits_of_their_own_are_one_group(spark):
+    dice = random.Random(2)
+    base, texts = [f"w{dice.randrange(10**6)}" for _ in range(400)], []
+    for i in range(300):
+        copy = list(base)
+        for part in range(5):
+            copy[80 * part + dice.randrange(5, 75)] = f"own{i}x{part}"
+        texts.append(copy)
+    sets = [{tuple(t[k:k + 5]) for k in range(396)} for t in texts]
+    assert all(100 * len(a & sets[0]) >= 75 * len(a | sets[0]) for a in sets)
+    got = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(map(" ".join, texts))), "doc_id long, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+
+
+def test_similar_sets_share_keys_wherever_their_differences_stand():
+    """The share of common shingles among those that keys are drawn from, at worst."""
+    for small in range(1, 200):
+        for large in range(small, small * 100 // 75 + 1):
+            common = -(-75 * (small + large) // 175)
+            if common <= small:
+                kept = [n - n * 75 // 200 for n in (small, large)]
+                shared = min(kept[0] - small + common, kept[1] - large + common)
+                union = sum(kept) - shared
+                assert shared > 0 and (union <= jaccard_join.KEYS or (1 - shared / union) ** jaccard_join.KEYS < 1e-9)
+
+
 def test_large_meetings_are_cut_into_blocks(documents, monkeypatch):
     whole = sorted(jaccard_join.near_duplicates(documents).collect())
     monkeypatch.setattr(jaccard_join, "MEETING_SHINGLES", 200)
