@@ -10,7 +10,8 @@ Equal windows have equal anchors, hence:
 * what is left are the edges of copies: anchors with several texts. Only the windows in the first
   stretch of each such text have to be compared one by one, by the method the caller brings.
 
-"Earlier" means a smaller document id, or an earlier start in the same document.
+"Earlier" means a smaller document id, or an earlier start in the same document. Rows that repeat a
+document with its id are the same place, not a later one.
 """
 
 from __future__ import annotations
@@ -92,6 +93,8 @@ def _scan(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 anchor, content, of, start, count = find(block, units)
                 doc = ids[low + of]
                 order = np.lexsort((start, doc, content))
+                place = np.stack((content.view(np.int64), doc, start))[:, order]
+                order = order[np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))[:len(order)]]
                 new = np.concatenate(([True], content[order][1:] != content[order][:-1]))[:len(order)]
                 source = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
                 # Neighbouring repeats with neighbouring sources are one; they need no meeting, so any anchor will do.

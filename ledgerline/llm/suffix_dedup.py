@@ -60,9 +60,12 @@ def repeats_in_shard(pieces: np.ndarray, offsets: np.ndarray, doc: np.ndarray, s
         inside = at + length <= offsets[piece + 1]
         at, run = np.concatenate((held, at[inside])), np.concatenate((np.ones(len(held), np.int64), run[inside]))
         piece = np.searchsorted(offsets, at, "right") - 1
-        order = np.lexsort((start[piece] + at - offsets[piece], doc[piece], run))
+        place = start[piece] + at - offsets[piece]
+        order = np.lexsort((place, doc[piece], run))
         first = np.concatenate(([True], run[order][1:] != run[order][:-1]))[:len(order)]
-        repeated[at[order[~first]]] = True
+        earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+        later = (doc[piece[order]] != doc[piece[earliest]]) | (place[order] != place[earliest])
+        repeated[at[order[later]]] = True
         held = at[order[first & (run[order] == new.sum() + 1)]]
     return repeated
 

@@ -47,6 +47,18 @@ def test_bytes_that_start_earlier_go(documents, texts):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest() and got[i].columns.score == 1.0
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_rows_that_occur_twice_keep_their_text(spark, texts, blocks):
+    passage = texts[28]
+    rows = [(1, texts[3]), (2, f"{texts[5]} {passage}"), (3, f"{passage} {texts[6]}")]
+    twice = spark.createDataFrame(rows * 2, "doc_id long, text string").coalesce(1) if blocks == 1 else (
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).union(
+            spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)))
+    once = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed > 0 for r in sorted(once)] == [False, False, True]
+    assert sorted(suffix_dedup.remove_repeats(twice).collect()) == sorted(once * 2)
+
+
 @pytest.mark.parametrize("lane", [5, 1 << 19])
 @pytest.mark.parametrize("letters", [1, 2, 26])
 def test_suffixes_are_sorted_with_their_common_prefixes(letters, lane):
