@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import words as W
 
 PLACE_BITS = np.uint64(30)
+CROWD = 20_000  # an anchor with more stretches is crowded: its edges are too many for one task
 ROWS = "anchor long, content long, doc long, start long, windows long, source long, source_start long"
 COLUMNS = ["anchor", "content", "doc", "start", "windows", "source", "source_start"]
 
@@ -128,10 +129,11 @@ def labelled(texts: DataFrame, units: Units) -> DataFrame:
     fresh = F.when(own, F.col("content"))
     first = [F.first(c).over(same).alias(f"first_{c}") for c in ("doc", "start")]
     anchor = Window.partitionBy("anchor")
-    rows = found.select("*", *first).select("*", (F.min(fresh).over(anchor) != F.max(fresh).over(anchor)).alias("several"))
+    rows = found.select("*", *first).select("*", (F.min(fresh).over(anchor) != F.max(fresh).over(anchor)).alias("several"),
+                                            (F.count(F.lit(1)).over(anchor) > CROWD).cast("int").alias("crowded"))
     later = own & ((F.col("first_doc") != F.col("doc")) | (F.col("first_start") != F.col("start")))
     return rows.select(
-        "anchor", "doc", "start", "windows",
+        "anchor", "doc", "start", "windows", "crowded",
         F.when(later, F.col("first_doc")).otherwise(F.col("source")).alias("source"),
         F.when(later, F.col("first_start")).otherwise(F.col("source_start")).alias("source_start"),
         (own & ~later & F.col("several")).alias("edge")).where(F.col("edge") | F.col("source").isNotNull())
@@ -140,7 +142,7 @@ def labelled(texts: DataFrame, units: Units) -> DataFrame:
 def by_document(rows: DataFrame) -> DataFrame:
     """Each document's stretches as one list; there are never more than the document has units."""
     return rows.groupBy("doc").agg(F.collect_list(F.struct(
-        "anchor", "start", "windows", "source", "source_start")).alias("stretches"))
+        "anchor", "start", "windows", "source", "source_start", "crowded")).alias("stretches"))
 
 
 def lists(column: pa.Array, names: tuple[str, ...]) -> tuple[np.ndarray, ...]:
@@ -164,5 +166,6 @@ def repeats(documents: DataFrame, units: Units, edges: Callable[[DataFrame], Dat
     texts, rows = source.repartition("doc"), labelled(source, units)
     apart = edges(texts.join(by_document(rows.where("edge")), "doc", "left").where(F.col("stretches").isNotNull())
                   .select("doc", "text", "stretches", "columns"))
-    found = rows.where(~F.col("edge")).drop("edge").unionByName(apart.withColumn("anchor", F.lit(0).cast("long")))
+    found = rows.where(~F.col("edge")).drop("edge").unionByName(
+        apart.withColumns({"anchor": F.lit(0).cast("long"), "crowded": F.lit(0)}))
     return texts.join(by_document(found), "doc", "left").select("doc", "text", "stretches", "columns").mapInArrow(finish, schema)

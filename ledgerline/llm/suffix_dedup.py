@@ -3,7 +3,9 @@
 A byte goes if a string of ``length`` bytes covers it that also starts earlier: in a document with
 a smaller id, or earlier in the same document. Long copies are recognised as whole stretches; the
 edges of copies, where texts begin to differ, are sorted: each shard of edge texts gets its suffix
-array by external induced sorting, and neighbours that share ``length`` bytes are repeats.
+array by external induced sorting, and neighbours that share ``length`` bytes are repeats. Where a
+passage stands in very many texts, its edges would all meet in one shard; there each string goes by
+its own hash instead, and equal hashes are repeats.
 
 Texts count as UTF-8, null as empty, and matches never cross documents. Bytes that are left need
 not be valid UTF-8 where a match ends within a character. Rows without an id are left out.
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +35,21 @@ def _bytes(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _edge_texts(length: int):
-    """The text of each edge stretch, with its anchor and place."""
+    """The text of each edge stretch, with its anchor and place; of crowded anchors, the hash and place of each string."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, block in W.text_blocks(batch.column(1)):
-                of, anchor, start, count = S.lists(batch.column(2)[low:high], ("anchor", "start", "windows"))
+                of, anchor, start, count, crowded = S.lists(batch.column(2)[low:high], ("anchor", "start", "windows", "crowded"))
+                if crowded.any():
+                    many = crowded > 0
+                    owner = np.repeat(of[many], count[many])
+                    at = W.spans_index(block.offsets[of[many]] + start[many], count[many])
+                    strings = S.RunHasher(W.BYTE_VALUE[block.data])(at, at + length)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(strings.view(np.int64)), batch.column(0).take(pa.array(owner + low)),
+                         pa.array(at - block.offsets[owner]), pa.nulls(len(at), pa.binary())], ["anchor", "doc", "start", "piece"])
+                    of, anchor, start, count = (x[~many] for x in (of, anchor, start, count))
                 size = count + length - 1
                 offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
                 piece = block.data[W.spans_index(block.offsets[of] + start, size)]
@@ -49,6 +61,14 @@ def _edge_texts(length: int):
     return cut
 
 
+def after_first(group: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by group and place; in that order, which rows open a group and which lie after its first place."""
+    order = np.lexsort((start, doc, group))
+    first = np.concatenate(([True], group[order][1:] != group[order][:-1]))[:len(order)]
+    earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    return order, first, (doc[order] != doc[earliest]) | (start[order] != start[earliest])
+
+
 def repeats_in_shard(pieces: np.ndarray, offsets: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
     """For each byte of the joined pieces, whether the string of ``length`` bytes there also occurs earlier."""
     repeated = np.zeros(len(pieces), bool)
@@ -60,11 +80,7 @@ def repeats_in_shard(pieces: np.ndarray, offsets: np.ndarray, doc: np.ndarray, s
         inside = at + length <= offsets[piece + 1]
         at, run = np.concatenate((held, at[inside])), np.concatenate((np.ones(len(held), np.int64), run[inside]))
         piece = np.searchsorted(offsets, at, "right") - 1
-        place = start[piece] + at - offsets[piece]
-        order = np.lexsort((place, doc[piece], run))
-        first = np.concatenate(([True], run[order][1:] != run[order][:-1]))[:len(order)]
-        earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        later = (doc[piece[order]] != doc[piece[earliest]]) | (place[order] != place[earliest])
+        order, first, later = after_first(run, doc[piece], start[piece] + at - offsets[piece])
         repeated[at[order[later]]] = True
         held = at[order[first & (run[order] == new.sum() + 1)]]
     return repeated
@@ -74,7 +90,21 @@ def _sort_shard(length: int):
     """Repeated windows of all edge texts that one task holds."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(1).to_numpy(), b.column(2).to_numpy(), *W.byte_strings(b.column(3))) for b in batches if b.num_rows]
+        names, parts, strings = ["doc", "start", "windows", "source", "source_start"], [], []
+        for batch in batches:
+            hashed = batch.column(3).is_null()
+            if batch.column(3).null_count:
+                strings.append([c.to_numpy() for c in batch.filter(hashed).columns[:3]])
+                batch = batch.filter(pc.invert(hashed))
+            if batch.num_rows:
+                parts.append((batch.column(1).to_numpy(), batch.column(2).to_numpy(), *W.byte_strings(batch.column(3))))
+        if strings:
+            key, doc, start = (np.concatenate(x) for x in zip(*strings))
+            order, _, later = after_first(key, doc, start)
+            again = order[later]
+            none = pa.nulls(len(again), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[again]), pa.array(start[again]), pa.array(np.ones(len(again), np.int64)), none, none], names)
         if not parts:
             return
         doc, start, sizes, pieces = (np.concatenate(x) for x in zip(*parts))
@@ -85,8 +115,7 @@ def _sort_shard(length: int):
         piece = np.searchsorted(offsets, begins, "right") - 1
         none = pa.nulls(len(begins), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[piece]), pa.array(start[piece] + begins - offsets[piece]), pa.array(ends - begins), none, none],
-            ["doc", "start", "windows", "source", "source_start"])
+            [pa.array(doc[piece]), pa.array(start[piece] + begins - offsets[piece]), pa.array(ends - begins), none, none], names)
 
     return sort
 

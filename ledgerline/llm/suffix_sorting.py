@@ -22,7 +22,7 @@ import numpy as np
 LIMIT = 127  # the longest common prefix that is told apart; it fits the low byte of a pair
 LANE_PAIRS = 1 << 19
 SEGMENT = 1 << 22
-TIES_AT_ONCE = 1 << 15  # so that tie numbers fit beside six bytes
+TIES_AT_ONCE = 1 << 15  # so that tie numbers mostly fit beside six bytes
 
 
 class Lane:
@@ -128,7 +128,8 @@ class SuffixSorter:
             return
         member = np.flatnonzero(tied | np.append(tied[1:], False))
         six = self._eight(at[member] + depth) >> np.uint64(16)
-        order = np.argsort(np.cumsum(~tied)[member].astype(np.uint64) << np.uint64(48) | six)
+        run = np.cumsum(~tied)[member].astype(np.uint64)
+        order = np.argsort(run << np.uint64(48) | six) if run[-1] < 1 << 16 else np.lexsort((six, run))
         at[member], six = at[member][order], six[order]
         later = np.flatnonzero(tied[member])
         common[member[later]] = depth + np.minimum(6, self._equal_bytes(six[later] << np.uint64(16), six[later - 1] << np.uint64(16)))

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from ledgerline.llm import jaccard_join, relative_lz, suffix_dedup
+from ledgerline.llm import jaccard_join, relative_lz, stretches, suffix_dedup
 from ledgerline.llm.components import components
 from ledgerline.llm.suffix_sorting import SuffixSorter
 
@@ -32,7 +32,9 @@ def test_words_that_earlier_documents_hold_go(documents, texts):
             assert own[f.start:f.start + f.words] == words[f.source][f.source_start:f.source_start + f.words] and f.source < i
 
 
-def test_bytes_that_start_earlier_go(documents, texts):
+@pytest.mark.parametrize("crowd", [0, stretches.CROWD])
+def test_bytes_that_start_earlier_go(documents, texts, monkeypatch, crowd):
+    monkeypatch.setattr(stretches, "CROWD", crowd)
     seen, got = set(), {r.doc_id: r for r in suffix_dedup.remove_repeats(documents, keep=("source", "score")).collect()}
     for i, text in enumerate(texts):
         own = (text or "").encode()
@@ -73,6 +75,21 @@ def test_suffixes_are_sorted_with_their_common_prefixes(letters, lane):
             assert common == next((k for k in range(127) if text[a + k] != text[b + k]), 127)
 
 
+def test_suffixes_are_sorted_where_very_many_begin_alike():
+    dice = np.random.default_rng(3)
+    text = np.full((160_000, 24), 98, np.uint8)
+    text[:, 0] = 97
+    text[:, 8:14] = np.tile(dice.integers(98, 123, (80_000, 6)), (2, 1))
+    text[:, 14:] = dice.integers(98, 123, (160_000, 10))
+    at = np.concatenate([at for at, _ in SuffixSorter(text.ravel())])
+    assert len(np.unique(at)) == text.size
+    padded = np.append(text.ravel(), np.zeros(24, np.uint8))
+    eight = np.ndarray(text.size + 17, ">u8", padded, strides=(1,)).astype(np.uint64)
+    one, two, three = (eight[at + k] for k in (0, 8, 16))
+    falls = lambda x, rest: (x[:-1] > x[1:]) | ((x[:-1] == x[1:]) & rest)
+    assert falls(one, falls(two, three[:-1] >= three[1:])).all()
+
+
 def test_groups_of_similar_shingle_sets(documents, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
