@@ -14,7 +14,7 @@ groups are connected components of links.
    cut into blocks, and every two blocks meet.
 
 Null text, and text without words, has no shingles and no links. Text with fewer words than a
-shingle is one shingle. Rows without an id are left out.
+shingle is one shingle. Rows without an id are in no group: their component_id is null.
 """
 
 from __future__ import annotations
@@ -186,12 +186,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id of its group."""
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = stored(signatures(texts, frequency_levels(texts, words), words, percent))
     same = ["set_a", "set_b", "size"]
-    first = signed.where("size > 0").groupBy(*same).agg(F.min("doc").alias("first"))
+    first = signed.where("size > 0 AND doc IS NOT NULL").groupBy(*same).agg(F.min("doc").alias("first"))
     classes = signed.join(first.select(F.col("first").alias("doc")), "doc")
     group = components(links(texts, meetings(classes), words, percent))
     return (signed.join(first, same, "left").join(group, F.col("first") == F.col("node"), "left")
             .select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "first", "doc").alias("component_id")))
+                    F.when(F.col("doc").isNotNull(), F.coalesce("component", "first", "doc")).alias("component_id")))

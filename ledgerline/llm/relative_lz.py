@@ -8,7 +8,8 @@ window that crosses a boundary is looked up by itself, so a copy that goes on fr
 is found in full.
 
 Only windows from documents with a smaller id count. Null and empty texts have no words, no
-factors and the digest of the empty string. Texts shorter than a window are kept whole.
+factors and the digest of the empty string. Texts shorter than a window are kept whole, and so are
+rows without an id.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_WORDS, doc_id: str
                 begins, ends, first = W.split(block, ~W.SPACE[block.data])
                 found = S.lists(batch.column(2)[low:high], ("start", "windows", "source", "source_start"))
                 start, count, source, source_start = factors(
-                    *sources(found, batch.column(0)[low:high].to_numpy(), first), first, length)
+                    *sources(found, batch.column(0)[low:high].fill_null(-1).to_numpy(), first), first, length)
                 removed = W.covered(start, count, len(begins))
                 kept = np.flatnonzero(~removed)
                 data = np.append(block.data, np.uint8(32))

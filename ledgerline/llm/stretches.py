@@ -159,13 +159,19 @@ def repeats(documents: DataFrame, units: Units, edges: Callable[[DataFrame], Dat
 
     ``edges`` gets the texts of documents with edge stretches and returns those of their windows
     that occur earlier, as (doc, start, windows, source, source_start). The texts are shuffled by
-    document once; Spark reuses that exchange for both joins.
+    document once; Spark reuses that exchange for both joins. Documents without an id have no place
+    in the order: they pass whole, and are no source for others.
     """
     source = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"),
-                              F.struct(F.lit(True).alias("__row"), *keep).alias("columns")).where("doc IS NOT NULL")
-    texts, rows = source.repartition("doc"), labelled(source, units)
+                              F.struct(F.lit(True).alias("__row"), *keep).alias("columns"))
+    named = source.where("doc IS NOT NULL")
+    texts, rows = named.repartition("doc"), labelled(named, units)
     apart = edges(texts.join(by_document(rows.where("edge")), "doc", "left").where(F.col("stretches").isNotNull())
                   .select("doc", "text", "stretches", "columns"))
     found = rows.where(~F.col("edge")).drop("edge").unionByName(
         apart.withColumns({"anchor": F.lit(0).cast("long"), "crowded": F.lit(0)}))
-    return texts.join(by_document(found), "doc", "left").select("doc", "text", "stretches", "columns").mapInArrow(finish, schema)
+    whole = texts.join(by_document(found), "doc", "left").select("doc", "text", "stretches", "columns")
+    nameless = source.where("doc IS NULL").select(
+        "doc", "text", F.lit(None).cast(whole.schema["stretches"].dataType).alias("stretches"), "columns")
+    # A union before ``finish`` would keep Spark from reusing the exchange of the texts.
+    return whole.mapInArrow(finish, schema).union(nameless.mapInArrow(finish, schema))

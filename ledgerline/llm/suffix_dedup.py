@@ -8,7 +8,7 @@ passage stands in very many texts, its edges would all meet in one shard; there
 its own hash instead, and equal hashes are repeats.
 
 Texts count as UTF-8, null as empty, and matches never cross documents. Bytes that are left need
-not be valid UTF-8 where a match ends within a character. Rows without an id are left out.
+not be valid UTF-8 where a match ends within a character. Rows without an id stay whole.
 """
 
 from __future__ import annotations

@@ -138,6 +138,17 @@ def test_large_meetings_are_cut_into_blocks(documents, monkeypatch):
     assert sorted(jaccard_join.near_duplicates(documents).collect()) == whole
 
 
+def test_rows_without_an_id_stay_whole(spark, texts):
+    rows = spark.createDataFrame([(1, texts[3] + texts[5]), (2, texts[3] + texts[5]), (None, texts[3] + texts[5]), (None, "one")],
+                                 "doc_id long, text string")
+    for operator in (relative_lz, suffix_dedup):
+        kept = [r for r in operator.remove_repeats(rows).collect() if r.doc_id is None]
+        assert sorted(r.n_removed for r in kept) == [0, 0]
+        assert {hashlib.sha256(t.encode()).hexdigest() for t in (texts[3] + texts[5], "one")} == {r.kept_sha256 for r in kept}
+    groups = jaccard_join.near_duplicates(rows).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (0, 0), (1, 1), (2, 1)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(50, i) for i in range(51, 60)] + [(70, 70)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
