@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import CELLS_SCHEMA, INBOX_SCHEMA, OVERHEAD_SCHEMA, PAYROLL_SCHEMA, data_root, overhead_sheet, payroll_sheet, sheet_cells
+from landed_rows import CELLS_SCHEMA, INBOX_SCHEMA, OVERHEAD_SCHEMA, PAYROLL_SCHEMA, data_root, overhead_sheet, payroll_sheet, sheet_cells
 from ledgerline import queries as q
 from ledgerline.operators.attribution import filled_master, mapping_gap_fill, vendor_cost_by_department
 from ledgerline.plans.manifest import landing_audit

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import OVERHEAD_SCHEMA, PAYROLL_SCHEMA, data_root, overhead_sheet, payroll_sheet, worked_example_tables
+from landed_rows import OVERHEAD_SCHEMA, PAYROLL_SCHEMA, data_root, overhead_sheet, payroll_sheet, worked_example_tables
 from ledgerline import queries as q
 from ledgerline.operators import movements
 from ledgerline.plans.model import CostModel

@@ -11,7 +11,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from landed_rows import data_root
 from ledgerline import queries as q
 from ledgerline.plans.model import CostModel
 

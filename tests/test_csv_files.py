@@ -7,7 +7,7 @@ import glob
 import os
 from decimal import Decimal
 
-from conftest import data_root, worked_example_tables
+from landed_rows import data_root, worked_example_tables
 from ledgerline.plans import jobs
 from ledgerline.plans.model import CostModel
 from ledgerline.sources import csv_payroll

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import CELLS_SCHEMA, OVERHEAD_SCHEMA, PAYROLL_SCHEMA, payroll_sheet, sheet_cells
+from landed_rows import CELLS_SCHEMA, OVERHEAD_SCHEMA, PAYROLL_SCHEMA, payroll_sheet, sheet_cells
 from ledgerline.plans.model import CostModel
 
 BOOK = "Allocation 2026 (03) unit.xlsx"

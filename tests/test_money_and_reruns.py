@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import OVERHEAD_SCHEMA, PAYROLL_SCHEMA, overhead_sheet, payroll_sheet, worked_example_tables
+from landed_rows import OVERHEAD_SCHEMA, PAYROLL_SCHEMA, overhead_sheet, payroll_sheet, worked_example_tables
 from ledgerline.operators import facts, quality, reports
 from ledgerline.plans import jobs, upsert
 from ledgerline.plans.model import CostModel

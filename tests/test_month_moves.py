@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from landed_rows import data_root
 from ledgerline.operators import costing, discovery, reconciliation
 from ledgerline.plans.model import CostModel
 

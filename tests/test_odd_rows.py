@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import (CELLS_SCHEMA, OVERHEAD_SCHEMA, PAYROLL_SCHEMA, overhead_sheet, payroll_sheet, sheet_cells,
+from landed_rows import (CELLS_SCHEMA, OVERHEAD_SCHEMA, PAYROLL_SCHEMA, overhead_sheet, payroll_sheet, sheet_cells,
                       worked_example_tables)
 from ledgerline.operators import costing, summaries
 from ledgerline.plans.model import CostModel

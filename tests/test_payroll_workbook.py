@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed_rows import data_root
 from ledgerline.operators import facts
 from ledgerline.sources.tables import PAYROLL_CELL_COLUMNS, read_table
 from ledgerline.sources.workbook import CELLS_SCHEMA, payroll_sheet_rows

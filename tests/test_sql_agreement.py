@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from conftest import data_root
+from landed_rows import data_root
 from ledgerline import queries as q
 from ledgerline.plans import jobs
 from ledgerline.operators.reference_sql import STATEMENTS

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import INBOX_SCHEMA, worked_example_tables
+from landed_rows import INBOX_SCHEMA, worked_example_tables
 from ledgerline.operators import quality, summaries
 from ledgerline.plans.manifest import inbox_manifest
 from ledgerline.plans.model import CostModel

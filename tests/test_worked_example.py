@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import worked_example_tables
+from landed_rows import worked_example_tables
 from ledgerline.operators import quality, reconciliation, reports, summaries
 from ledgerline.plans.model import CostModel
 from ledgerline import queries as q

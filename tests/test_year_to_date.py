@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_root
+from landed_rows import data_root
 from ledgerline import queries as q
 from ledgerline.operators.summaries import year_to_date_cost
 
