@@ -14,7 +14,8 @@ groups are connected components of links.
    cut into blocks, and every two blocks meet.
 
 Null text, and text without words, has no shingles and no links. Text with fewer words than a
-shingle is one shingle. Rows without an id are in no group: their component_id is null.
+shingle is one shingle. Rows without an id are in no group: their component_id is null. Equal rows are
+one document.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import words as W
 from ledgerline.llm.components import components
 from ledgerline.llm.count_tree import linked_groups
+from ledgerline.llm.row_keys import distinct_keys
 from ledgerline.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -36,6 +38,7 @@ PERCENT = 75
 KEYS = 32
 SLOT_BITS = 18
 MEETING_SHINGLES = 4_000_000
+TOKEN_BYTES = 6  # of a shingle's hash that travel: two sets of 20,000 shingles agree by chance once in 700,000 pairs
 
 
 def shingles(block: W.Block, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +108,7 @@ def chosen_keys(found: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
 
 
 def signatures(texts: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Per document: size and 128-bit hash of its set, and its keys."""
+    """Per document: hash of its text, size and 128-bit hash of its set, and its keys."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +121,12 @@ def signatures(texts: DataFrame, levels: np.ndarray, words: int, percent: int) -
                     sums.append(pa.array((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)))
                 keys, cuts = chosen_keys(found, offsets, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:high], pa.array(np.diff(offsets)), *sums,
+                    [batch.column(0)[low:high], batch.column(2)[low:high], pa.array(np.diff(offsets)), *sums,
                      pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(keys.view(np.int64)))],
-                    ["doc", "size", "set_a", "set_b", "keys"])
+                    ["doc", "text_hash", "size", "set_a", "set_b", "keys"])
 
-    return texts.mapInArrow(sign, "doc long, size long, set_a long, set_b long, keys array<long>")
+    hashed = texts.select("doc", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.mapInArrow(sign, "doc long, text_hash long, size long, set_a long, set_b long, keys array<long>")
 
 
 def meetings(classes: DataFrame) -> DataFrame:
@@ -148,14 +152,17 @@ def links(texts: DataFrame, places: DataFrame, words: int, percent: int) -> Data
                 found, offsets = distinct(*shingles(block, words), no_levels)
                 part = batch.column(2)[low:high]
                 of, flat = np.repeat(np.arange(high - low), part.value_lengths().to_numpy()), part.flatten()
-                data = found.tobytes()
-                sets = [data[8 * a:8 * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                data = found.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
+                sets = [data[TOKEN_BYTES * a:TOKEN_BYTES * b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([*flat.flatten(), batch.column(0).take(pa.array(of + low)),
                                                   pa.array([sets[i] for i in of], pa.binary())], ["hub", "low", "high", "doc", "tokens"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, sizes, tokens in _runs(batches):
-            group = linked_groups(tokens.view(np.uint64), np.concatenate(([0], np.cumsum(sizes // 8))), percent)
+            whole = np.zeros((len(tokens) // TOKEN_BYTES, 8), np.uint8)
+            whole[:, :TOKEN_BYTES] = tokens.reshape(-1, TOKEN_BYTES)
+            group = linked_groups(whole.view(">u8").ravel().astype(np.uint64),
+                                  np.concatenate(([0], np.cumsum(sizes // TOKEN_BYTES))), percent)
             apart = np.flatnonzero(group != np.arange(len(group)))
             yield pa.RecordBatch.from_arrays([pa.array(doc[apart]), pa.array(doc[group[apart]])], ["a", "b"])
 
@@ -185,13 +192,19 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """Per document: doc_id, n_shingles and component_id, the smallest id of its group."""
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
+    """Per document: doc_id, n_shingles, component_id (the smallest id of its group), text_hash and is_first.
+
+    ``is_first`` marks the document that its group is named after. Rows with one id and different texts are
+    documents of their own; ``text_hash``, the text's xxhash64, tells them apart.
+    """
+    texts, bits = distinct_keys(documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")))
     signed = stored(signatures(texts, frequency_levels(texts, words), words, percent))
     same = ["set_a", "set_b", "size"]
     first = signed.where("size > 0 AND doc IS NOT NULL").groupBy(*same).agg(F.min("doc").alias("first"))
     classes = signed.join(first.select(F.col("first").alias("doc")), "doc")
     group = components(links(texts, meetings(classes), words, percent))
+    component = F.coalesce("component", "first", "doc")
     return (signed.join(first, same, "left").join(group, F.col("first") == F.col("node"), "left")
-            .select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"),
-                    F.when(F.col("doc").isNotNull(), F.coalesce("component", "first", "doc")).alias("component_id")))
+            .select(F.shiftright("doc", bits).alias("doc_id"), F.col("size").alias("n_shingles"),
+                    F.when(F.col("doc").isNotNull(), F.shiftright(component, bits)).alias("component_id"),
+                    "text_hash", (component == F.col("doc")).alias("is_first")))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, language_id, license_scan, main_text, packing, quality_rules, relative_lz, suffix_dedup
+from ledgerline.llm import (decontamination, jaccard_join, language_id, license_scan, main_text, packing, quality_rules, relative_lz,
+                            secret_scan, suffix_dedup)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,7 +53,7 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share three quarters of their 5-word shingles."""
-    return jaccard_join.near_duplicates(_table(spark, root, "documents"))
+    return jaccard_join.near_duplicates(_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +61,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     return license_scan.scan_licenses(_table(spark, root, "documents"))
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, those that several sources share told apart as examples."""
+    return secret_scan.find_secrets(_table(spark, root, "documents"))
+
+
 def document_language(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document; a quarter of the documents, chosen by their id, is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

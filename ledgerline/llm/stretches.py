@@ -11,7 +11,8 @@ Equal windows have equal anchors, hence:
   stretch of each such text have to be compared one by one, by the method the caller brings.
 
 "Earlier" means a smaller document id, or an earlier start in the same document. Rows that repeat a
-document with its id are the same place, not a later one.
+document with its id are the same place, not a later one. Rows with one id and different texts are
+documents of their own, in the order of a hash of their texts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as W
+from ledgerline.llm.row_keys import distinct_keys
 
 PLACE_BITS = np.uint64(30)
 CROWD = 20_000  # an anchor with more stretches is crowded: its edges are too many for one task
@@ -164,7 +166,7 @@ def repeats(documents: DataFrame, units: Units, edges: Callable[[DataFrame], Dat
     """
     source = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"),
                               F.struct(F.lit(True).alias("__row"), *keep).alias("columns"))
-    named = source.where("doc IS NOT NULL")
+    named, bits = distinct_keys(source.where("doc IS NOT NULL"))
     texts, rows = named.repartition("doc"), labelled(named, units)
     apart = edges(texts.join(by_document(rows.where("edge")), "doc", "left").where(F.col("stretches").isNotNull())
                   .select("doc", "text", "stretches", "columns"))
@@ -174,4 +176,10 @@ def repeats(documents: DataFrame, units: Units, edges: Callable[[DataFrame], Dat
     nameless = source.where("doc IS NULL").select(
         "doc", "text", F.lit(None).cast(whole.schema["stretches"].dataType).alias("stretches"), "columns")
     # A union before ``finish`` would keep Spark from reusing the exchange of the texts.
-    return whole.mapInArrow(finish, schema).union(nameless.mapInArrow(finish, schema))
+    found = whole.mapInArrow(finish, schema).union(nameless.mapInArrow(finish, schema))
+    if not bits:
+        return found
+    ids = {"doc_id": F.shiftright("doc_id", bits)}
+    if "factors" in found.columns:
+        ids["factors"] = F.transform("factors", lambda f: f.withField("source", F.shiftright(f["source"], bits)))
+    return found.withColumns(ids)

@@ -159,3 +159,15 @@ def test_empty_tables(no_documents):
     assert relative_lz.remove_repeats(no_documents).count() == 0
     assert suffix_dedup.remove_repeats(no_documents).count() == 0
     assert jaccard_join.near_duplicates(no_documents).count() == 0
+
+
+def test_two_texts_under_one_id_are_two_documents(spark, texts):
+    passage = texts[28]
+    rows = [(1, passage), (2, texts[5]), (2, f"{texts[6]} {passage} {texts[7]}"), (2, texts[5]), (3, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    words = sorted((r.doc_id, r.n_words, r.n_removed) for r in relative_lz.remove_repeats(docs).collect())
+    size = [len(WORD.findall(t)) for _, t in rows]
+    assert words == sorted([(1, size[0], 0), (2, size[1], 0), (2, size[2], size[0]), (2, size[1], 0), (3, size[1], size[1])])
+    cut = sorted((r.doc_id, r.n_bytes, r.n_removed > 0) for r in suffix_dedup.remove_repeats(docs).collect())
+    long = [len(t.encode()) for _, t in rows]
+    assert cut == sorted([(1, long[0], False), (2, long[1], False), (2, long[2], True), (2, long[1], False), (3, long[1], True)])
