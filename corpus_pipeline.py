@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import decontamination, jaccard_join, language_id, packing, suffix_dedup
 from ledgerline.llm.queries import word_tokenizer
 from ledgerline.llm.storage import stored
+from ledgerline.plans.staging import stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
@@ -24,9 +25,17 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the first document of each near-duplicate group."""
-    copies = jaccard_join.near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """Keeps the first document of each near-duplicate group, and rows that occur more than once a single time.
+
+    Only the list of exceptions is stored and joined. Its size is known then, so Spark sends it to the texts
+    where it is small, instead of shuffling the texts once more.
+    """
+    row = ["doc_id", "text_hash"]
+    groups = jaccard_join.near_duplicates(docs).where("doc_id IS NOT NULL").groupBy(*row).agg(
+        F.max("is_first").alias("first"), F.count(F.lit(1)).alias("copies"))
+    exceptions = stage(groups.where("copies > 1 OR NOT first").select(*row, "first"), "near_duplicates")
+    judged = docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash")).join(exceptions, row, "left")
+    return judged.where("first IS NULL").select(*COLUMNS).union(judged.where("first").select(*COLUMNS).distinct())
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -60,6 +69,6 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages on the documents of a data folder; what a stage returns is stored before the next one reads it."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, root))
+    for _, step in STAGES[:-1]:
+        docs = stored(step(spark, docs, root))
     return STAGES[-1][1](spark, docs, root)
