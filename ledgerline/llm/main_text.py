@@ -25,6 +25,8 @@ from ledgerline.llm.page_blocks import PageBlock, page_blocks
 from ledgerline.llm.sequence_labeller import SequenceLabeller
 
 TRAINING_PAGES = 600
+TRAINING_LENGTH = 200_000  # characters of a page to learn from; together with the number of pages this bounds the driver's memory
+BLOCKS_AT_ONCE = 60  # a longer page is learnt in several pieces
 ROUNDS = 12
 NAME_BUCKETS, WORD_BUCKETS = 512, 256
 NUMBERS = 4
@@ -111,8 +113,10 @@ def _renamed(blocks: list[PageBlock], labels: list[bool], random: np.random.Gene
 def train(pages: list[str], seed: int = 11) -> SequenceLabeller:
     """A labeller trained on pages whose markup names the article."""
     random, model = np.random.default_rng(seed), SequenceLabeller(NAME_BUCKETS + WORD_BUCKETS, NUMBERS)
-    marked = [(blocks, [marked_as_article(b) for b in blocks]) for blocks in (page_blocks(p)[:60] for p in pages) if blocks]
-    marked = [(blocks, labels) for blocks, labels in marked if any(labels)]
+    whole = [(blocks, [marked_as_article(b) for b in blocks]) for blocks in map(page_blocks, pages)]
+    marked = [(blocks[low:low + BLOCKS_AT_ONCE], labels[low:low + BLOCKS_AT_ONCE]) for blocks, labels in whole if any(labels)
+              for low in range(0, len(blocks), BLOCKS_AT_ONCE)]
+    marked *= max(1, 200 // max(1, len(marked)))  # few pages are read several times in a turn, renamed differently each time
     for turn in range(ROUNDS):
         examples = [_renamed(*page, random) if random.random() < 0.8 else page for page in marked]
         examples.sort(key=lambda e: len(e[0]))
@@ -144,10 +148,17 @@ def main_texts(pages: list[str | None], model: SequenceLabeller) -> list[str]:
     return out
 
 
+def training_pages(pages: DataFrame, sample: int) -> list[tuple[str]]:
+    """Up to ``sample`` different pages of at most ``TRAINING_LENGTH`` characters, the same ones in every run."""
+    short = pages.where(F.length("html").between(1, TRAINING_LENGTH)).withColumn("mark", F.xxhash64("html"))
+    marks = [r.mark for r in short.select("mark").distinct().orderBy("mark").limit(sample).collect()]
+    return short.where(F.col("mark") <= max(marks)).dropDuplicates(["mark"]).orderBy("mark").select("html").collect() if marks else []
+
+
 def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
             sample: int = TRAINING_PAGES) -> DataFrame:
     """Per page: id, url, main text and its length in characters. The labeller is fitted on at most ``sample`` pages."""
-    rows = pages.select(html).where(F.length(html) > 0).limit(sample).collect()
+    rows = training_pages(pages.select(F.col(html).alias("html")), sample)
     model = pages.sparkSession.sparkContext.broadcast(train([row[0] for row in rows]))
     kinds = [pages.schema[c].dataType.simpleString() for c in (page_id, url)]
 

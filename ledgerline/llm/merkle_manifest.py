@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from ledgerline.plans.staging import stage
 
 LEVELS = 10  # levels between a stored row and its parent: a task joins 1024 hashes at a time
 NODE = "node string, parent string, top binary, path array<struct<before: binary, after: binary>>"
+BROADCAST_ROWS = 20_000  # stored rows, of a kilobyte at most
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 
@@ -85,11 +87,22 @@ def build(nodes: DataFrame, height: int) -> tuple[list[DataFrame], DataFrame, in
             return levels, nodes, height
 
 
-def manifest(leaves: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+@dataclass(frozen=True)
+class Tree:
+    """A stored manifest: leaves with the name of their node, the leaves' own rows, the rows above them, the root."""
+
+    leaves: DataFrame
+    lowest: DataFrame
+    upper: DataFrame
+    height: int  # at which the parts' roots stand
+    root: str | None
+    end: str  # what the last row names as its parent
+
+
+def manifest(leaves: DataFrame) -> Tree:
     """Numbers leaves and builds their trees.
 
-    ``leaves`` has doc_id, part and leaf (see ``leaf_hash``); other columns are kept. Returns the leaves with
-    the name of their node, all stored rows, and the height at which the parts' roots stand.
+    ``leaves`` has doc_id, part and leaf (see ``leaf_hash``); other columns are kept.
     """
     ties = [c for c in leaves.columns if c not in ("doc_id", "part", "leaf")]
     placed = number_within(leaves, ["part"], ["doc_id", "leaf", *ties], "position")
@@ -99,35 +112,33 @@ def manifest(leaves: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     rows, roots, height = build(placed.select("part", "position", F.col("leaf").alias("hash")), 0)
     last = number_within(roots.select(F.lit("").alias("tree"), "part", "hash"), ["tree"], [F.col("part") != "-", "part"], "place")
     last = stage(last.select("part", "hash", (F.col("place") - 1).alias("place")), "merkle_roots")
-    above, _, top = build(last.select(F.lit("").alias("part"), F.col("place").alias("position"), "hash"), height + 1)
+    above, final, top = build(last.select(F.lit("").alias("part"), F.col("place").alias("position"), "hash"), height + 1)
     # The parts' roots are the leaves of the last tree: there they keep the names by which their own trees know them.
     leaf = F.concat(F.lit(f"{height + 1}/"), F.col("place"), F.lit("/"))
     named = last.select(leaf.alias("node"), F.concat(F.lit(f"{height}/0/"), F.col("part")).alias("own"))
     above[0] = above[0].join(named, "node").drop("node").withColumnRenamed("own", "node")
-    stored = reduce(DataFrame.unionByName, [*rows, *above]).withColumn("is_root", F.col("parent") == f"{top}/0/")
     node = F.concat(F.lit("0/"), F.col("position"), F.lit("/"), F.col("part"))
-    return placed.withColumn("node", node).drop("part", "position"), stored, height
-
-
-CLIMB = """
-WITH RECURSIVE climb(doc_id, leaf, folded, proof, subroot, top, parent, is_root) AS (
-    SELECT /*+ MERGE(l, n) */ l.doc_id, l.leaf,
-           aggregate(n.path, lower(hex(l.claimed)), (own, side) ->
-               sha2(concat(lower(hex(side.before)), own, lower(hex(side.after))), 256)),
-           aggregate(n.path, X'', (joined, side) -> concat(joined, side.before, side.after)),
-           n.top, n.top, n.parent, n.is_root
-    FROM {leaves} l JOIN {nodes} n ON l.node = n.node
+    root = final.select(F.lower(F.hex("hash"))).first()
+    return Tree(placed.withColumn("node", node).drop("part", "position"), rows[0], reduce(DataFrame.unionByName, [*rows[1:], *above]),
+                height, root and root[0], f"{top}/0/")
+
+
+FOLD = """unhex(aggregate(n.path, lower(hex({own})), (own, side) ->
+           sha2(concat(lower(hex(side.before)), own, lower(hex(side.after))), 256)))"""
+CLIMB = f"""
+WITH RECURSIVE climb(doc_id, leaf, folded, proof, subroot, parent) AS (
+    SELECT /*+ MERGE(l, n) */ l.doc_id, l.leaf, {FOLD.format(own="l.claimed")},
+           aggregate(n.path, X'', (joined, side) -> concat(joined, side.before, side.after)), n.top, n.parent
+    FROM {{leaves}} l JOIN {{lowest}} n ON l.node = n.node
     UNION ALL
-    SELECT /*+ MERGE(c, n) */ c.doc_id, c.leaf,
-           aggregate(n.path, c.folded, (own, side) ->
-               sha2(concat(lower(hex(side.before)), own, lower(hex(side.after))), 256)),
+    SELECT /*+ HOW */ c.doc_id, c.leaf, {FOLD.format(own="c.folded")},
            aggregate(n.path, c.proof, (joined, side) -> concat(joined, side.before, side.after)),
-           CASE WHEN n.parent LIKE {subroots} THEN n.top ELSE c.subroot END, n.top, n.parent, n.is_root
-    FROM climb c JOIN {nodes} n ON c.parent = n.node
+           CASE WHEN n.parent LIKE {{subroots}} THEN n.top ELSE c.subroot END, n.parent
+    FROM climb c JOIN {{upper}} n ON c.parent = n.node
 )
-SELECT doc_id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, lower(hex(top)) AS root,
-       sha2(lower(hex(proof)), 256) AS proof_sha256, folded AS folded_root, folded = lower(hex(top)) AS verified
-FROM climb WHERE is_root
+SELECT doc_id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, {{root}} AS root,
+       sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root, lower(hex(folded)) = {{root}} AS verified
+FROM climb WHERE parent = {{end}}
 """
 
 
@@ -137,10 +148,16 @@ def verify(spark: SparkSession, leaves: DataFrame) -> DataFrame:
     ``leaves`` has doc_id, part, leaf (the row when the manifest was made) and claimed (the row as it is now).
     Returns doc_id, leaf, subroot, root, proof_sha256, folded_root and verified for every row.
     """
-    placed, nodes, height = manifest(leaves)
+    tree = manifest(leaves)
+    if tree.root is None:
+        return spark.createDataFrame([], "doc_id long, leaf string, subroot string, root string, proof_sha256 string, "
+                                         "folded_root string, verified boolean")
+    # Above the leaves' own rows there is one row for every thousand of them: those are sent around while they are few.
+    how = "BROADCAST(n)" if tree.upper.count() <= BROADCAST_ROWS else "MERGE(c, n)"
     before = spark.conf.get(ROW_LIMIT, None)
     spark.conf.set(ROW_LIMIT, "-1")  # the limit guards against endless recursion; this one ends at the root
     try:
-        return stage(spark.sql(CLIMB, leaves=placed, nodes=nodes, subroots=f"{height}/%"), "merkle_proofs")
+        return stage(spark.sql(CLIMB.replace("HOW", how), leaves=tree.leaves, lowest=tree.lowest, upper=tree.upper,
+                               subroots=f"{tree.height}/%", root=tree.root, end=tree.end), "merkle_proofs")
     finally:
         spark.conf.unset(ROW_LIMIT) if before is None else spark.conf.set(ROW_LIMIT, before)

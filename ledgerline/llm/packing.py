@@ -39,7 +39,6 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(specification)
-        self.tokenizer.encode_special_tokens = True
         if self._encode("a b") != self._encode("a") + self._encode("b"):
             raise ValueError("the tokenizer keeps white space; packing needs one that encodes words on their own")
         self._clear()

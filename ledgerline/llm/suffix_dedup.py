@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import stretches as S
 from ledgerline.llm import words as W
-from ledgerline.llm.suffix_sorting import SuffixSorter
+from ledgerline.llm.suffix_sorting import LIMIT, SuffixSorter
 
 WINDOW_BYTES = 100
 SEED_BYTES = 28
@@ -125,7 +125,10 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_BYTES, doc_id: str
     """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text and the kept columns as a struct.
 
     The digest is that of the bytes left; kept_text leaves out what is no longer a whole character.
+    Strings may be as long as common prefixes are told apart, which is 127 bytes.
     """
+    if length > LIMIT:
+        raise ValueError(f"repeated strings are found up to a length of {LIMIT} bytes")
     columns = documents.select(F.struct(F.lit(True).alias("__row"), *keep)).schema[0].dataType.simpleString()
 
     def edges(texts: DataFrame) -> DataFrame:

@@ -80,6 +80,16 @@ def test_packing_is_gapless_and_keeps_every_token(documents, no_documents, texts
     assert packing.pack(no_documents, word_tokenizer()).count() == 0
 
 
+def test_packing_gives_the_tokenizer_s_own_ids_for_special_tokens(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    odd = ["a <|endoftext|> b", "one<|endoftext|>two <|startoftext|>", "<|endoftext|>", "<|endof text|>", "plain <| endoftext |>"]
+    rows = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    for r in packing.pack(rows, word_tokenizer()).collect():
+        ids = np.array([*tokenizer.encode(odd[r.doc_id], add_special_tokens=False).ids, 0], "<u4")
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(ids.tobytes())), odd[r.doc_id]
+
+
 def test_benchmark_items_are_found_in_texts(spark, documents, texts):
     item = " ".join(texts[2].split()[:40]) if len(texts[2].split()) >= 40 else " ".join(texts[-1].split()[100:140])
     changed = item.split()
