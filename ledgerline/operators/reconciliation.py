@@ -24,12 +24,17 @@ def _zero():
 
 
 def _check(df: DataFrame, name: str, left, right, difference=None, status=None) -> DataFrame:
-    lv = F.coalesce(left.cast("double"), F.lit(0.0))
-    rv = F.coalesce(right.cast("double"), F.lit(0.0))
-    diff = (lv - rv) if difference is None else difference.cast("double")
+    diff = _difference(left, right) if difference is None else difference
     st = F.when(F.abs(diff) <= config.TOLERANCE, "ok").otherwise("mismatch") if status is None else status
-    return df.select(F.lit(name).alias("check_name"), "month_key", lv.alias("left_value"),
-                     rv.alias("right_value"), diff.alias("difference"), st.alias("status"))
+    return df.select(F.lit(name).alias("check_name"), "month_key", F.coalesce(left.cast("double"), F.lit(0.0)).alias("left_value"),
+                     F.coalesce(right.cast("double"), F.lit(0.0)).alias("right_value"), diff.cast("double").alias("difference"),
+                     st.alias("status"))
+
+
+def _difference(left, right):
+    """Left minus right as money: as doubles, 100.01 and 100.00 would differ by more than a cent."""
+    wide = [F.coalesce(v.cast("decimal(30,4)"), _zero()) for v in (left, right)]
+    return wide[0] - wide[1]
 
 
 def payroll_total_vs_payroll_summary(fact: DataFrame, by_employee: DataFrame) -> DataFrame:
@@ -200,9 +205,8 @@ def current_salary_total_vs_previous_month_salary(fact: DataFrame, master: DataF
     agg = months.join(cur, "month_key", "left").join(prv, "previous_key", "left")
     cur_total = F.when(F.coalesce("cs", _zero()) != 0, F.col("cs")).otherwise(F.coalesce("ca", _zero()))
     prv_total = F.when(F.coalesce("ps", _zero()) != 0, F.col("ps")).otherwise(F.coalesce("pa", _zero()))
-    diff = cur_total.cast("double") - prv_total.cast("double")
     return _check(agg, "current_salary_total_vs_previous_month_salary", cur_total, prv_total,
-                  status=F.when(F.abs(diff) <= config.TOLERANCE, "same").otherwise("review"))
+                  status=F.when(F.abs(_difference(cur_total, prv_total)) <= config.TOLERANCE, "same").otherwise("review"))
 
 
 def reconciliation_report(checks: list[DataFrame]) -> DataFrame:

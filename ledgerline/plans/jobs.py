@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline import queries as q
 from ledgerline.operators import attribution, discovery, exports, facts, movements, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import SUMMARY_COLUMNS
+from ledgerline.plans import incremental, runs
 from ledgerline.plans.model import CostModel
 from ledgerline.plans.staging import checkpoint_dir, stage
 from ledgerline.sources import csv_payroll, sinks
@@ -182,6 +183,12 @@ def monthly_cost_close_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_cost_close(spark, CostModel(spark, root), job_output_dir(spark, "monthly_cost_close", root))
 
 
+def incremental_cost_close_job(spark: SparkSession, root: str, since: str | None = None) -> DataFrame:
+    """What the files of the last half year (or since a time) restate; every call replays into a store of its own."""
+    store = runs.start(job_output_dir(spark, "incremental_cost_close", root)).folder
+    return incremental.restated_since(spark, CostModel(spark, root), store, since)
+
+
 def month_end_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return month_end_reconciliation(spark, CostModel(spark, root), job_output_dir(spark, "month_end_reconciliation", root))
 

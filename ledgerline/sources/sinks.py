@@ -1,9 +1,10 @@
 """Sinks: CSV exports with a byte-order mark, and named report datasets.
 
 All writers split output by month with Spark's dynamic partition overwrite, so a
-rerun replaces exactly the months it writes and leaves other months alone. Each
-writer returns what was written, read back from storage, so the returned counts
-describe the files rather than the plan that produced them.
+rerun into the same folder replaces exactly the months it writes and leaves other months
+alone. Each writer returns what this run wrote, read back from storage, so the returned counts
+describe the files rather than the plan that produced them. Jobs write every run to a
+folder of its own and publish it when it is complete (see ``plans.runs``).
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def _bom_header(df: DataFrame, keep: list[str]) -> DataFrame:
 CSV_OPTIONS = dict(header="true", encoding="UTF-8", ignoreLeadingWhiteSpace="false",
                    ignoreTrailingWhiteSpace="false")
 # Reading back: no text stands for null, so "" reads as '' and an empty field as null.
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000")
+# Names may hold line breaks, so a row can be longer than a line.
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", multiLine="true")
 
 
 def write_csv_by_month(df: DataFrame, path: str, split: str = "month_key") -> None:
@@ -64,7 +66,8 @@ def summary_csv_sink(spark: SparkSession, by_employee: DataFrame, by_cost_center
         cols = [c for c in df.columns if c != "month_key"]
         schema = ", ".join([f"`{BOM + cols[0]}` string"] + [f"`{c}` string" for c in cols[1:]]
                            + ["month_key string"])
-        counted = _count_written(spark, path, "month_key", schema).select(
+        counted = _count_written(spark, path, "month_key", schema).join(
+            df.select("month_key").distinct(), "month_key", "left_semi").select(
             F.lit(name).alias("dataset"), "month_key", "row_count")
         out = counted if out is None else out.unionByName(counted)
     return out
