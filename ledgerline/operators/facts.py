@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.functions import text as T
 from ledgerline.functions.matching import first_keyword_rank
+from ledgerline.plans.staging import stage
 
 PAYROLL_FACT_COLUMNS = ["line_id", "month_key", "employee_id", "employee_name", "pay_item", "amount",
                         "source_file"]
@@ -26,10 +27,14 @@ PAYROLL_FACT_COLUMNS = ["line_id", "month_key", "employee_id", "employee_name",
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Each delivered line once.
 
-    Lines delivered twice share a line_id and are identical rows, so a hash-based
-    ``distinct`` over the selected columns keeps exactly one copy per line_id.
+    Few lines are delivered twice, and then as identical rows with one line_id. They are found by that column
+    alone; only these lines are compared, all others stay where they are.
     """
-    return lines.distinct()
+    repeated = stage(lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_id"), "repeated_lines")
+    if repeated.isEmpty():
+        return lines
+    return lines.join(repeated, "line_id", "left_anti").unionByName(
+        lines.join(repeated, "line_id", "left_semi").distinct()).select(*lines.columns)
 
 
 def cell_columns(payroll_wide: DataFrame) -> list[str]:
@@ -54,10 +59,10 @@ def payroll_layout(payroll_wide: DataFrame) -> DataFrame:
     header = (lines.where(F.col("row_idx") == 0)
               .select("source_file", F.posexplode("cells").alias("pos", "raw"))
               .select("source_file", "pos", T.strip("raw").alias("label")).distinct())
-    numeric = (lines.where(F.col("row_idx") > 0)
-               .select("source_file", F.posexplode("cells").alias("pos", "raw"))
-               .where(F.col("raw").isNotNull())
-               .groupBy("source_file", "pos").agg(F.max(T.is_number("raw").cast("int")).alias("numeric")))
+    # One row of flags per file, reduced where the lines are read.
+    numeric = (payroll_wide.where(F.col("row_idx") > 0).groupBy("source_file")
+               .agg(F.array(*(F.max(T.is_number(c).cast("int")) for c in cell_columns(payroll_wide))).alias("flags"))
+               .select("source_file", F.posexplode("flags").alias("pos", "numeric")))
     label = F.col("label")
     id_rank = F.when(label == config.PAYROLL_ID_EXACT, F.lit(0)).otherwise(
         first_keyword_rank(label, config.PAYROLL_ID_KEYWORDS))

@@ -7,7 +7,8 @@ what they wrote, read back from storage.
 Output folders: every job takes an explicit ``out_dir``. The ``*_job`` wrappers of
 (spark, delivery root) pick ``job_output_dir``: the session setting
 ``spark.ledgerline.outputDir`` if present, else a folder under ``spark.checkpoint.dir``,
-else under the SQL warehouse folder.
+else under the SQL warehouse folder. Reports and CSV exports go to a new folder in every run and are then
+published as a whole, so readers of ``plans.runs.current`` never see half a run or a month that is gone.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import queries as q
-from ledgerline.operators import attribution, discovery, exports, facts, movements, quality, reconciliation, reports, summaries
+from ledgerline.operators import (attribution, discovery, exports, facts, history, movements, quality, reconciliation, reports,
+                                  stored_views, summaries)
 from ledgerline.operators.costing import SUMMARY_COLUMNS
 from ledgerline.plans import incremental, runs
 from ledgerline.plans.model import CostModel
@@ -151,6 +153,28 @@ def labelled_summary_exports(spark: SparkSession, model: CostModel, out_dir: str
     return exports.column_totals(tables)
 
 
+def employee_master_history(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
+    """Write the employee master as periods, and the payroll mapped through them; returns the periods."""
+    periods = history.employee_master_history(model.employee_master)
+    periods.write.mode("overwrite").parquet(_p(out_dir, "employee_master_history"))
+    periods = spark.read.schema(periods.schema).parquet(_p(out_dir, "employee_master_history"))
+    _write_read(spark, history.payroll_through_periods(model.payroll_fact, periods), _p(out_dir, "payroll_with_mapping"))
+    return periods
+
+
+def trailing_year_headcount(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
+    """Write one headcount sketch per month and cost center, and estimate every trailing year from them."""
+    sketches = _write_read(spark, stored_views.headcount_sketches(model.payroll_with_mapping), _p(out_dir, "headcount_sketches"))
+    return stored_views.trailing_headcount(sketches, model.payroll_fact.select("month_key"))
+
+
+def cost_cube(spark: SparkSession, model: CostModel, out_dir: str) -> DataFrame:
+    """Write the cost subtotals that filtered views read."""
+    cube = stored_views.cost_cube(model.employee_cost_summary)
+    cube.write.mode("overwrite").parquet(_p(out_dir, "cost_cube"))
+    return spark.read.schema(cube.schema).parquet(_p(out_dir, "cost_cube"))
+
+
 # Wrappers over a delivery root -------------------------------------------------------------------
 DEFAULT_COMPANY = "Company"
 
@@ -189,33 +213,45 @@ def incremental_cost_close_job(spark: SparkSession, root: str, since: str | None
     return incremental.restated_since(spark, CostModel(spark, root), store, since)
 
 
+def employee_master_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return employee_master_history(spark, CostModel(spark, root), job_output_dir(spark, "employee_master_history", root))
+
+
+def trailing_year_headcount_job(spark: SparkSession, root: str) -> DataFrame:
+    return trailing_year_headcount(spark, CostModel(spark, root), job_output_dir(spark, "trailing_year_headcount", root))
+
+
+def cost_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    return cost_cube(spark, CostModel(spark, root), job_output_dir(spark, "cost_cube", root))
+
+
 def month_end_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return month_end_reconciliation(spark, CostModel(spark, root), job_output_dir(spark, "month_end_reconciliation", root))
 
 
 def report_publish_job(spark: SparkSession, root: str, company_name: str = DEFAULT_COMPANY) -> DataFrame:
-    return report_publish(spark, CostModel(spark, root), job_output_dir(spark, "report_publish", root), company_name)
+    run = runs.start(job_output_dir(spark, "report_publish", root))
+    return run.publish(report_publish(spark, CostModel(spark, root), run.folder, company_name))
 
 
 def summary_csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
-    m = CostModel(spark, root)
-    return sinks.summary_csv_sink(spark, summaries.payroll_by_employee(m.payroll_fact), m.allocation_by_cost_center,
-                                  job_output_dir(spark, "summary_csv_sink", root))
+    m, run = CostModel(spark, root), runs.start(job_output_dir(spark, "summary_csv_sink", root))
+    return run.publish(sinks.summary_csv_sink(spark, summaries.payroll_by_employee(m.payroll_fact), m.allocation_by_cost_center, run.folder))
 
 
 def salary_diff_csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
-    m = CostModel(spark, root)
+    m, run = CostModel(spark, root), runs.start(job_output_dir(spark, "salary_diff_csv_sink", root))
     diff = reconciliation.salary_diff(m.payroll_fact, m.employee_master, items=m.pay_items)
-    return sinks.salary_diff_csv_sink(spark, diff, job_output_dir(spark, "salary_diff_csv_sink", root))
+    return run.publish(sinks.salary_diff_csv_sink(spark, diff, run.folder))
 
 
 def report_sink_job(spark: SparkSession, root: str, company_name: str = DEFAULT_COMPANY) -> DataFrame:
-    m = CostModel(spark, root)
+    m, run = CostModel(spark, root), runs.start(job_output_dir(spark, "report_sink", root))
     cc = m.cost_center_summary
     mkt = reports.marketing_report(m.cost_rows, summaries.first_employee_attributes(m.payroll_with_mapping),
                                    m.pay_items)
     acc = reports.accounting_report(cc, summaries.front_back_by_cost_center(m.payroll_with_mapping), m.pay_items)
-    return sinks.report_sink(spark, mkt, acc, job_output_dir(spark, "report_sink", root), company_name)
+    return run.publish(sinks.report_sink(spark, mkt, acc, run.folder, company_name))
 
 
 def allocation_redelivery_upsert_job(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import config
-from ledgerline.operators import attribution, costing, discovery, facts, movements, quality, reconciliation, reports, summaries
+from ledgerline.operators import attribution, costing, discovery, facts, history, movements, quality, reconciliation, reports, summaries
 from ledgerline.operators.costing import PWM_COLUMNS, COST_ROW_COLUMNS, SUMMARY_COLUMNS
 from ledgerline.operators.ordering import number_within
 from ledgerline.plans import manifest
@@ -320,6 +320,13 @@ def dq_issues(spark: SparkSession, root: str) -> DataFrame:
     return _issues(model(spark, root))
 
 
+def dq_issue_history(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality problems with the months in which they opened and closed."""
+    m = model(spark, root)
+    issues = quality.dq_issues(m.payroll_fact, m.employee_master, m.payroll_with_mapping, m.allocation_fact)
+    return history.dq_issue_history(issues, m.payroll_fact.select("month_key").union(m.allocation_fact.select("month_key")))
+
+
 def dq_by_department(spark: SparkSession, root: str, departments=(), cost_centers=()) -> DataFrame:
     m = model(spark, root)
     return quality.dq_by_department(_issues(m), m.employee_cost_summary, departments, cost_centers)
