@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import config
-from ledgerline.operators import attribution, costing, discovery, facts, history, movements, quality, reconciliation, reports, summaries
+from ledgerline.operators import (attribution, costing, deliveries, discovery, facts, history, movements, quality, reconciliation, reports,
+                                  summaries)
 from ledgerline.operators.costing import PWM_COLUMNS, COST_ROW_COLUMNS, SUMMARY_COLUMNS
 from ledgerline.operators.ordering import number_within
 from ledgerline.plans import manifest
@@ -320,6 +321,14 @@ def dq_issues(spark: SparkSession, root: str) -> DataFrame:
     return _issues(model(spark, root))
 
 
+def sender_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Senders' missing and late payroll files and workbooks, per month."""
+    m = model(spark, root)
+    file = ["source_file", "month_key"]
+    return deliveries.sender_delivery_gaps(m.inbox_files, m.payroll_fact.select(*file).distinct(),
+                                           m.workbook_cells.select(*file).union(m.overhead_lines.select(*file)).distinct())
+
+
 def dq_issue_history(spark: SparkSession, root: str) -> DataFrame:
     """Data-quality problems with the months in which they opened and closed."""
     m = model(spark, root)

@@ -63,6 +63,28 @@ def test_a_payroll_file_spread_over_landed_files_streams_in_full(spark, scratch)
     assert got.count() == 8 and got.agg(F.sum("amount")).first()[0] == Decimal(80)
 
 
+def test_a_wide_file_streams_in_full_and_a_lost_checkpoint_loses_nothing(spark, scratch):
+    cells = [f"c{i:02d}" for i in range(1, 21)]
+    rows = [(1, 0, "Code", "Name", *(f"Pay {i}" for i in range(18))), (2, 1, "1", "Ann", *["3"] * 18)]
+    wide = spark.createDataFrame(rows, f"line_id long, row_idx long, {', '.join(c + ' string' for c in cells)}").selectExpr(
+        "line_id", "'payroll 0326 unit.xlsx' AS source_file", "timestamp'2026-04-01' AS loaded_at", "row_idx", *cells)
+    wide.write.parquet(f"{scratch}/first")
+    late = payroll_sheet("payroll 0426 unit.xlsx", [["Code", "Salary"], ["1", "7"]], 50)
+    spark.createDataFrame(late, PAYROLL_SCHEMA).write.parquet(f"{scratch}/second")
+    for folder in ("first", "second"):  # the second run has another landing folder and no checkpoint of the first
+        ingest.payroll_stream(spark, f"{scratch}/{folder}", f"{scratch}/ckpt-{folder}", f"{scratch}/out").awaitTermination()
+    got = ingest.read_payroll_stream(spark, f"{scratch}/out").groupBy("month_key").agg(F.sum("amount")).collect()
+    assert sorted(map(tuple, got)) == [("2026-03", Decimal(54)), ("2026-04", Decimal(7))]
+
+
+def test_overhead_is_merged_after_a_lost_checkpoint(spark, scratch):
+    for i, sheet in enumerate(("A", "B")):
+        lines = overhead_sheet("2026-03", "book", sheet, [("V", "E", "1", "2")], 10 * i)
+        spark.createDataFrame(lines, OVERHEAD_SCHEMA).write.parquet(f"{scratch}/{sheet}")
+        ingest.overhead_stream(spark, f"{scratch}/{sheet}", f"{scratch}/ckpt-{sheet}", f"{scratch}/out").awaitTermination()
+    assert [tuple(r) for r in ingest.read_overhead_totals(spark, f"{scratch}/out").collect()] == [("2026-03", "000001", Decimal(4))]
+
+
 def test_payroll_columns_beyond_the_seventeenth_keep_their_money(spark):
     labels = ["Code", "Name", *(f"Pay {i}" for i in range(18))]
     cells = [("payroll 0326 unit.xlsx", None, "S", 0, r, c, v, None)
