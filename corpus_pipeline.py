@@ -16,6 +16,7 @@ from ledgerline.plans.staging import stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.5
+BROADCAST_ROWS = 2_000_000  # of an id, a hash and a flag: about 50 MB
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,13 +28,15 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the first document of each near-duplicate group, and rows that occur more than once a single time.
 
-    Only the list of exceptions is stored and joined. Its size is known then, so Spark sends it to the texts
-    where it is small, instead of shuffling the texts once more.
+    Only the list of exceptions is joined. While it is short, it is sent to the texts, which are not shuffled
+    once more then; a longer one is joined by a shuffle.
     """
     row = ["doc_id", "text_hash"]
     groups = jaccard_join.near_duplicates(docs).where("doc_id IS NOT NULL").groupBy(*row).agg(
         F.max("is_first").alias("first"), F.count(F.lit(1)).alias("copies"))
     exceptions = stage(groups.where("copies > 1 OR NOT first").select(*row, "first"), "near_duplicates")
+    if exceptions.count() <= BROADCAST_ROWS:
+        exceptions = F.broadcast(exceptions)
     judged = docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash")).join(exceptions, row, "left")
     return judged.where("first IS NULL").select(*COLUMNS).union(judged.where("first").select(*COLUMNS).distinct())
 
