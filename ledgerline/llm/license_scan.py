@@ -6,8 +6,9 @@ don't count. A template is compared only with passages whose size leaves room fo
 coefficient: with ``a`` and ``b`` bigrams it is at most ``2 * min(a, b) / (a + b)``.
 
 A passage states the licence whose template it is closest to. A document gets one row per licence,
-with its best passage (the first of equal ones) and how many passages match. Null and empty texts
-have no notices.
+with its best passage (the first of equal ones) and how many passages match. Some licences open with
+the words of a shorter one; the shorter one is reported only where the longer one's own clause is missing.
+Null and empty texts and empty tables have no notices; rows that repeat are reported as often.
 """
 
 from __future__ import annotations
@@ -47,11 +48,49 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
         "later version.",
     ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version.",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+    ),
     "BSD-3-Clause": (
         "Released under the 3-Clause BSD License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
+    "BSD-2-Clause": (
+        "Released under the 2-Clause BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "Unlicense": (
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
@@ -62,6 +101,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
+#: Licences whose text is the opening of another one's.
+OPENS: dict[str, str] = {"BSD-2-Clause": "BSD-3-Clause"}
 THRESHOLD = 0.85
 
 # Letters, digits and all bytes of characters beyond ASCII make up words.
@@ -100,7 +141,8 @@ def _dice(own: np.ndarray, template: np.ndarray, threshold: float) -> float:
 
 
 def scan_licenses(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  templates: Mapping[str, tuple[str, ...]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+                  templates: Mapping[str, tuple[str, ...]] = TEMPLATES, threshold: float = THRESHOLD,
+                  opens: Mapping[str, str] = OPENS) -> DataFrame:
     """One row per document and licence: id, license, dice, position (byte of the best passage), passages."""
     names = [name for name, notices in templates.items() for _ in notices]
     sets = [np.unique(_bigrams(_text_block([notice]))[0]) for notices in templates.values() for notice in notices]
@@ -126,6 +168,8 @@ def scan_licenses(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
                     found.add(int(end))
                     best[key] = (dice, int(start), found) if dice > top or dice == top and start < at else (top, at, found)
         for (document, name), (dice, at, found) in sorted(best.items()):
+            if (document, opens.get(name)) in best:
+                continue
             yield document, name, dice, at - int(block.offsets[document]), len(found)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
