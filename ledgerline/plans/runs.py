@@ -32,9 +32,12 @@ class Run:
         return f"{self.out_dir}/runs/{self.name}"
 
     def publish(self, manifest: DataFrame) -> DataFrame:
-        """Makes this run the current one; the manifest is one file, which appears at once."""
+        """Makes this run the current one; the manifest is one file, which appears at once.
+
+        Its few rows are brought together by a shuffle, so that whatever counts them still runs in many tasks.
+        """
         path = f"{self.out_dir}/published/run={self.name}"
-        manifest.coalesce(1).write.parquet(path)
+        manifest.repartition(1).write.parquet(path)
         return manifest.sparkSession.read.schema(manifest.schema).parquet(path)
 
 

@@ -36,6 +36,12 @@ def test_readers_see_the_last_complete_run(spark, scratch):
     assert [tuple(r) for r in runs.manifest(spark, runs.current(spark, scratch)).collect()] == [("2025-02", 5)]
 
 
+def test_rows_of_a_manifest_are_worked_out_in_many_tasks_and_land_in_one_file(spark, scratch):
+    published = runs.start(scratch).publish(spark.range(0, 4, 1, 4).select(F.spark_partition_id().alias("task")))
+    assert sorted(r.task for r in published.collect()) == [0, 1, 2, 3]
+    assert len(published.inputFiles()) == 1
+
+
 def test_one_cent_is_no_difference_in_any_check(spark):
     rows = [(1, "2025-01", "1", "A", "Salary", Decimal("100.01")), (2, "2025-02", "1", "A", "Salary", Decimal("100.00")),
             (3, "2025-03", "1", "A", "Salary", Decimal("99.98"))]
