@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.functions import text as T
 from ledgerline.operators.reports import labelled_accounting_report, labelled_marketing_report
+from ledgerline.plans.staging import stage
 
 BOM = "\ufeff"
 
@@ -81,10 +82,11 @@ def salary_diff_csv_sink(spark: SparkSession, diff: DataFrame, out_dir: str) ->
     """One labelled CSV per compared month, named ``salary_diff_<M>_vs_<P>.csv``.
 
     A month's differences are bounded by its head count, so each month is written by one
-    task in display order (largest absolute change first, then id).
+    task in display order (largest absolute change first, then id). The differences are stored
+    once, because both the files and the list of their months are made from them.
     """
-    named = diff.withColumn("file_name", F.concat(F.lit("salary_diff_"), F.col("month_key"), F.lit("_vs_"),
-                                                  T.previous_month("month_key"), F.lit(".csv")))
+    named = stage(diff.withColumn("file_name", F.concat(F.lit("salary_diff_"), F.col("month_key"), F.lit("_vs_"),
+                                                        T.previous_month("month_key"), F.lit(".csv"))), "salary_diff")
     labelled = named.select("file_name", *[F.col(c).alias(config.THAI_LABELS[c]) for c in SALARY_DIFF_EXPORT],
                             F.abs(F.col("difference")).alias("_abs"), F.col("employee_id").alias("_id"))
     ordered = (labelled.repartition("file_name")
