@@ -135,24 +135,26 @@ def pay_item_order(fact: DataFrame) -> DataFrame:
 
 def employee_pay_pivot(costs: DataFrame) -> DataFrame:
     """Long pivot: each employee of a month's cost rows by each item of that month, 0 if none."""
-    totals = costs.groupBy("month_key", "employee_id", "pay_item").agg(F.sum("amount").alias("t"))
-    items = costs.select("month_key", "pay_item").distinct()
-    people = costs.select("month_key", "employee_id").distinct()
-    grid = people.join(items, "month_key")
-    return (grid.join(totals, ["month_key", "employee_id", "pay_item"], "left")
-            .select("month_key", "employee_id", "pay_item", F.coalesce("t", _zero()).alias("item_total")))
+    return _zero_filled(costs, "employee_id")
+
+
+def _zero_filled(costs: DataFrame, key: str) -> DataFrame:
+    """The total of every pay item of a month for every ``key`` of that month, 0 where it has none.
+
+    A key's own totals travel together, as one row, to the month's list of items (tens of labels), so the
+    many zeros are made last and are never shuffled.
+    """
+    totals = costs.groupBy("month_key", key, "pay_item").agg(F.sum("amount").alias("t"))
+    own = totals.groupBy("month_key", key).agg(F.map_from_entries(F.collect_list(F.struct("pay_item", "t"))).alias("own"))
+    items = costs.select("month_key", "pay_item").distinct().groupBy("month_key").agg(F.collect_list("pay_item").alias("items"))
+    filled = own.join(F.broadcast(items), "month_key").select("month_key", key, "own", F.explode("items").alias("pay_item"))
+    return filled.select("month_key", key, "pay_item", F.coalesce(F.try_element_at("own", "pay_item"), _zero()).alias("item_total"))
 
 
 def cost_center_pay_pivot(costs: DataFrame) -> DataFrame:
     """Long pivot per valid cost center and month item as 'pay_total_<item>', 0 when none."""
-    rows = costs.where(valid_cc())
-    totals = rows.groupBy("month_key", "cost_center", "pay_item").agg(F.sum("amount").alias("t"))
-    items = rows.select("month_key", "pay_item").distinct()
-    centers = rows.select("month_key", "cost_center").distinct()
-    grid = centers.join(items, "month_key")
-    return (grid.join(totals, ["month_key", "cost_center", "pay_item"], "left")
-            .select("month_key", "cost_center", F.concat(F.lit("pay_total_"), F.col("pay_item")).alias("column"),
-                    F.coalesce("t", _zero()).alias("item_total")))
+    return _zero_filled(costs.where(valid_cc()), "cost_center").select(
+        "month_key", "cost_center", F.concat(F.lit("pay_total_"), F.col("pay_item")).alias("column"), "item_total")
 
 
 def department_totals(summary: DataFrame) -> DataFrame:

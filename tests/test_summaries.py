@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,13 @@ def test_salary_difference_totals(spark):
     diff = spark.createDataFrame([("m", "1", 5), ("m", "2", -7), ("n", "1", 1)], "month_key string, employee_id string, difference int")
     got = {r.month_key: (r.change_rows, int(r.net_difference), r.employees) for r in reconciliation.salary_diff_summary(diff).collect()}
     assert got == {"m": (2, -2, 2), "n": (1, 1, 1)}
+
+
+def test_zeros_of_a_pivot_are_made_after_the_only_join(spark):
+    costs = spark.createDataFrame([("2026-03", "a", "Salary", Decimal(5)), ("2026-03", "a", "salary", Decimal(1)), ("2026-03", "b", "Salary", Decimal(2)),
+                                   ("2026-04", "b", "Bonus", Decimal(3))],
+                                  "month_key string, employee_id string, pay_item string, amount decimal(20,4)")
+    pivot = summaries.employee_pay_pivot(costs)
+    assert sorted((r.month_key, r.employee_id, r.pay_item, int(r.item_total)) for r in pivot.collect()) == [
+        ("2026-03", "a", "Salary", 5), ("2026-03", "a", "salary", 1), ("2026-03", "b", "Salary", 2), ("2026-03", "b", "salary", 0), ("2026-04", "b", "Bonus", 3)]
+    assert pivot._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
