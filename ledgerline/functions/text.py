@@ -17,6 +17,10 @@ from ledgerline import config
 _WS = r"[\s\x{1C}-\x{1F}]"
 _ALL_WS = rf"(?U){_WS}+"
 _NUMBER = r"(?U)^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# The usual spellings, which need no repair; the rules below are only run on other text.
+_PLAIN_ID = r"^[0-9]+\z"
+_PLAIN_CENTER = rf"^[0-9]{{{config.COST_CENTER_WIDTH},}}\z"
+_PLAIN_AMOUNT = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 _MONTH_TOKEN = r"(?U)(?<!\d)(0[1-9]|1[0-2])[ _-]?(\d{2})(?!\d)"
 
 
@@ -44,17 +48,19 @@ def clean_id(c) -> Column:
     Trim; drop no-break and zero-width spaces, leading apostrophes, all white space
     and a trailing ``.0``; spellings of "no value" become ''. Null gives ''.
     """
-    s = strip(F.coalesce(_col(c), F.lit("")))
+    col = _col(c)
+    s = strip(F.coalesce(col, F.lit("")))
     s = F.regexp_replace(s, r"[\x{00A0}\x{200B}]", "")
     s = F.regexp_replace(s, r"^'+", "")
     s = F.regexp_replace(s, _ALL_WS, "")
     s = F.regexp_replace(s, r"\.0+$", "")
-    return F.when(s.isin(*config.NULL_ID_SPELLINGS), F.lit("")).otherwise(s)
+    return F.when(col.rlike(_PLAIN_ID), col).when(s.isin(*config.NULL_ID_SPELLINGS), F.lit("")).otherwise(s)
 
 
 def canonical_digits(c) -> Column:
     """Drop leading zeros of an all-digit value ('000' gives '0'); other text unchanged."""
-    return F.regexp_replace(_col(c), r"(?U)^0+(?=\d+$)", "")
+    col = _col(c)
+    return F.when(col.startswith("0"), F.regexp_replace(col, r"(?U)^0+(?=\d+$)", "")).otherwise(col)
 
 
 def canonical_id(c) -> Column:
@@ -64,20 +70,24 @@ def canonical_id(c) -> Column:
 
 def pad_cost_center(c) -> Column:
     """Trim, drop a trailing ``.0``, zero-pad all-digit values shorter than six. Null gives ''."""
-    s = F.regexp_replace(clean_text(c), r"\.0+$", "")
+    col = _col(c)
+    s = F.regexp_replace(clean_text(col), r"\.0+$", "")
     width = config.COST_CENTER_WIDTH
-    return F.when(s.rlike(r"(?U)^\d+$") & (F.length(s) < width), F.lpad(s, width, "0")).otherwise(s)
+    short = s.rlike(r"(?U)^\d+$") & (F.length(s) < width)
+    return F.when(col.rlike(_PLAIN_CENTER), col).when(short, F.lpad(s, width, "0")).otherwise(s)
 
 
 def is_number(c) -> Column:
     """True when the trimmed text is a plain number: sign, digits, point, exponent."""
-    return F.coalesce(strip(c).rlike(_NUMBER), F.lit(False))
+    col = _col(c)
+    return F.coalesce(col.rlike(_PLAIN_AMOUNT) | strip(col).rlike(_NUMBER), F.lit(False))
 
 
 def to_amount(c) -> Column:
     """Plain number as money, else null. '1,200' and '(50)' are not plain numbers."""
-    s = strip(c)
-    return F.when(s.rlike(_NUMBER), s.try_cast(config.MONEY))
+    col = _col(c)
+    s = strip(col)
+    return F.when(col.rlike(_PLAIN_AMOUNT), col.try_cast(config.MONEY)).when(s.rlike(_NUMBER), s.try_cast(config.MONEY))
 
 
 def accounting_amount(c) -> Column:
@@ -90,7 +100,8 @@ def accounting_amount(c) -> Column:
 def is_valid_key(c) -> Column:
     """An id or cost center is valid unless null or a spelling of "no value"."""
     col = _col(c)
-    return col.isNotNull() & ~F.lower(strip(col)).isin(*config.INVALID_KEY_SPELLINGS)
+    starts_with_digit = (col >= "0") & (col < ":")  # as no spelling of "no value" does
+    return col.isNotNull() & (starts_with_digit | ~F.lower(strip(col)).isin(*config.INVALID_KEY_SPELLINGS))
 
 
 def normalize_item_name(c) -> Column:

@@ -119,13 +119,16 @@ def payroll_fact(payroll_wide: DataFrame, layout: DataFrame) -> DataFrame:
         "line_id", "source_file", "row_idx", *cell_columns(payroll_wide))))
     joined = lines.join(usable, "source_file")
     cells = F.col("cells")
-    exploded = joined.select(
+    # Id and name are cleaned once per line, before the line becomes one row per pay column.
+    people = joined.select(
         "line_id", "month_key", "source_file",
         T.clean_id(F.get(cells, F.col("id_pos"))).alias("employee_id"),
         F.when(F.col("name_pos").isNull(), F.lit("")).otherwise(
             T.clean_text(F.get(cells, F.col("name_pos")))).alias("employee_name"),
-        F.explode("pay").alias("c"), cells,
+        "pay", "cells",
     )
+    exploded = people.select("line_id", "month_key", "source_file", "employee_id", "employee_name",
+                             F.explode("pay").alias("c"), "cells")
     fact = exploded.select(
         "line_id", "month_key", "employee_id", "employee_name",
         F.col("c.pay_item").alias("pay_item"),

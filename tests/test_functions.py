@@ -119,3 +119,19 @@ def test_strip_matches_python(spark, values):
         "v", T.strip("v").alias("s")).collect()
     for r in rows:
         assert r.s == r.v.strip()
+
+
+def test_usual_spellings_take_the_same_values_as_odd_ones(spark):
+    odd = ["1234", "00001234", "٣٤", "0", "000", "000103", "103", "900100\n", "0000103.0", "'0012", " 7 ", "-5", "-5.50", "1e3", ".5", "5.",
+           "nan", "", None, "12 3", "9" * 30, "5\n", "A01", " 42 "]
+    rows = spark.createDataFrame([(v,) for v in odd], "v string").select("v", T.clean_id("v"), T.canonical_digits("v"), T.pad_cost_center("v"),
+                                                                         T.to_amount("v"), T.is_number("v")).collect()
+    got = {r[0]: tuple(r)[1:] for r in rows}
+    assert got["00001234"] == ("00001234", "1234", "00001234", Decimal(1234), True)
+    assert got["900100\n"] == ("900100", "900100\n", "900100", Decimal(900100), True)
+    assert got["0000103.0"] == ("0000103", "0000103.0", "0000103", Decimal(103), True)
+    assert got["-5.50"] == ("-5.50", "-5.50", "-5.50", Decimal("-5.5"), True)
+    assert got["103"] == ("103", "103", "000103", Decimal(103), True)
+    assert got["9" * 30] == ("9" * 30, "9" * 30, "9" * 30, None, True)
+    assert got[None] == ("", None, "", None, False)
+    assert got[" 42 "][3:] == (Decimal(42), True)
