@@ -154,10 +154,11 @@ def latest_delivery(overhead_lines: DataFrame) -> DataFrame:
     """Lines of the latest delivery of every allocation sheet, each line_id once.
 
     The latest loaded_at per sheet is aggregated (one row per sheet) and joined back,
-    so no task ever holds a whole sheet.
+    so no task ever holds a whole sheet. That small table is stored first: with its size known,
+    Spark sends it to the lines instead of shuffling them. Copies of a line do not change it.
     """
     lines = unique_lines(overhead_lines)
-    latest = lines.groupBy(*SHEET_KEY).agg(F.max("loaded_at").alias("loaded_at"))
+    latest = stage(overhead_lines.groupBy(*SHEET_KEY).agg(F.max("loaded_at").alias("loaded_at")), "latest_deliveries")
     return lines.join(latest, [*SHEET_KEY, "loaded_at"], "left_semi")
 
 

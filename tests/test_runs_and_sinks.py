@@ -64,3 +64,20 @@ def test_lines_delivered_twice_count_once(spark):
     lines = spark.createDataFrame(rows + rows[2:4] + rows[2:3], "line_id long, cell string")
     assert sorted(map(tuple, facts.unique_lines(lines).collect())) == rows
     assert facts.unique_lines(lines.where("line_id > 5")).count() == 3
+
+
+def test_ids_are_cleaned_once_per_line_not_once_per_pay_column(spark):
+    rows = [(1, "payroll 0125.xlsx", 0, "Code", "Name", "Salary", "Bonus"), (2, "payroll 0125.xlsx", 1, "'0012.0", " Ann ", "5", "7")]
+    wide = spark.createDataFrame(rows, "line_id long, source_file string, row_idx long, c01 string, c02 string, c03 string, c04 string")
+    fact = facts.payroll_fact(wide, facts.payroll_layout(wide))
+    assert sorted((r.employee_id, r.employee_name, int(r.amount)) for r in fact.collect()) == [("0012", "Ann", 5), ("0012", "Ann", 7)]
+    per_cell, per_line = fact._jdf.queryExecution().optimizedPlan().toString().split("Generate explode(pay", 1)
+    assert "regexp_replace" not in per_cell and "regexp_replace" in per_line
+
+
+def test_the_latest_deliveries_are_a_stored_table(spark):
+    lines = spark.createDataFrame([(1, "2025-01", "a.xlsx", "Rent", 1), (2, "2025-01", "a.xlsx", "Rent", 2), (3, "2025-01", "b.xlsx", "Rent", 1)],
+                                  "line_id long, month_key string, source_file string, sheet_name string, loaded_at int")
+    latest = facts.latest_delivery(lines)
+    assert sorted(r.line_id for r in latest.collect()) == [2, 3]
+    assert "Aggregate" not in latest._jdf.queryExecution().optimizedPlan().toString()
