@@ -71,6 +71,8 @@ def payroll_stream(spark: SparkSession, landing: str, checkpoint: str, out_dir:
     base = out_dir.rstrip("/")
 
     def handle(batch: DataFrame, _: int) -> None:
+        if batch.isEmpty():  # landed files may hold no lines
+            return
         batch = _filled(batch).persist()
         name = batch_name(batch)
         month = F.coalesce(T.month_from_filename("source_file"), F.lit(NO_MONTH))

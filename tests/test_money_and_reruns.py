@@ -77,6 +77,12 @@ def test_a_wide_file_streams_in_full_and_a_lost_checkpoint_loses_nothing(spark,
     assert sorted(map(tuple, got)) == [("2026-03", Decimal(54)), ("2026-04", Decimal(7))]
 
 
+def test_a_landed_file_without_lines_does_not_stop_the_payroll_stream(spark, scratch):
+    spark.createDataFrame([], PAYROLL_SCHEMA).write.parquet(f"{scratch}/empty")
+    ingest.payroll_stream(spark, f"{scratch}/empty", f"{scratch}/ckpt", f"{scratch}/out").awaitTermination()
+    assert ingest.read_payroll_stream(spark, f"{scratch}/out").isEmpty()
+
+
 def test_overhead_is_merged_after_a_lost_checkpoint(spark, scratch):
     for i, sheet in enumerate(("A", "B")):
         lines = overhead_sheet("2026-03", "book", sheet, [("V", "E", "1", "2")], 10 * i)
