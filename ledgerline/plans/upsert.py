@@ -7,8 +7,8 @@ an earlier one). Merging a batch touches only the months present in the batch:
 1. read the stored rows of those months (partition pruning) and stack the batch;
 2. keep, per sheet (month_key, source_file, sheet_name), the rows of the latest loaded_at,
    each line_id once;
-3. write the result to a staging folder named after the batch, then replace those
-   months of the store from it (dynamic partition overwrite);
+3. write the result beside those months of the store and replace them once all of it is
+   written (dynamic partition overwrite);
 4. record the batch as committed.
 
 Replaying a batch is harmless: a committed batch is skipped, and an uncommitted one
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import facts
+from ledgerline.plans.staging import stage
 from ledgerline.sources.sinks import write_partitioned
 from ledgerline.sources.tables import path_exists
 
@@ -43,26 +44,26 @@ def is_committed(spark: SparkSession, store_dir: str, batch_id: str) -> bool:
 
 
 def latest_per_sheet(rows: DataFrame) -> DataFrame:
-    """Rows of the latest delivery of each sheet, each line_id once."""
-    latest = rows.groupBy(*SHEET).agg(F.max("loaded_at").alias("loaded_at"))
-    return rows.join(latest, [*SHEET, "loaded_at"], "left_semi").dropDuplicates(["line_id"])
+    """Rows of the latest delivery of each sheet, each line_id once.
+
+    The deliveries, one row per sheet, are stored first, so that Spark sends them to the rows; only line ids are shuffled.
+    """
+    latest = stage(rows.groupBy(*SHEET).agg(F.max("loaded_at").alias("loaded_at")), "latest_deliveries")
+    return facts.unique_lines(rows.join(latest, [*SHEET, "loaded_at"], "left_semi").select(*rows.columns))
 
 
 def merge_batch(spark: SparkSession, batch_lines: DataFrame, store_dir: str, batch_id: str) -> bool:
     """Merge one batch of raw overhead lines into the store. Returns False if it was already committed."""
     if is_committed(spark, store_dir, batch_id):
         return False
-    incoming = facts.parse_allocation_lines(facts.unique_lines(batch_lines)).select(*STORE_COLUMNS)
+    incoming = facts.parse_allocation_lines(batch_lines).select(*STORE_COLUMNS)
     months = [r.month_key for r in incoming.select("month_key").distinct().collect()]
     table = _table(store_dir)
     if months and path_exists(spark, table):
         current = spark.read.parquet(table).where(F.col("month_key").isin(months)).select(*STORE_COLUMNS)
         incoming = current.unionByName(incoming)
-    merged = latest_per_sheet(incoming)
-    staging = f"{store_dir.rstrip('/')}/_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    write_partitioned(spark.read.parquet(staging).select(*STORE_COLUMNS), table, ["month_key"])
-    spark.createDataFrame([(batch_id, len(months))], "batch_id string, months int").write.mode(
+    write_partitioned(latest_per_sheet(incoming), table, ["month_key"])
+    spark.range(1, numPartitions=1).select(F.lit(batch_id).alias("batch_id"), F.lit(len(months)).alias("months")).write.mode(
         "overwrite").parquet(_marker(store_dir, batch_id))
     return True
 

@@ -106,3 +106,13 @@ def test_published_reports_carry_their_labels(spark, scratch):
     assert {"Code", "Cost Center", "Salary", "PF พนง."} <= set(marketing.columns)
     assert {"Center", "Dept.", "Salary"} <= set(accounting.columns)
     assert marketing.where("Name = 'Ann'").first()["Salary"] == Decimal(3000)
+
+
+def test_a_merge_counts_lines_once_and_sorts_none(spark, scratch):
+    first = overhead_sheet("2026-03", "book", "A", [("V", "E", "1", "2"), ("V", "E", "1", "3")], 1)
+    again = first[1:] + overhead_sheet("2026-03", "book", "B", [("V", "E", "1", "4")], 9)
+    for name, lines in (("one", first), ("two", again)):  # the second batch brings a line of the first once more
+        upsert.merge_batch(spark, spark.createDataFrame(lines, OVERHEAD_SCHEMA), scratch, name)
+    assert sorted(r.allocated_amount for r in upsert.read_allocation(spark, scratch).collect()) == [2, 3, 4]
+    merged = upsert.latest_per_sheet(spark.read.parquet(f"{scratch}/table"))
+    assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
