@@ -184,9 +184,13 @@ def department_cost_long(summary: DataFrame) -> DataFrame:
 
 
 def employee_pay_detail(summary: DataFrame, pivot: DataFrame, order: DataFrame) -> DataFrame:
-    """Employee summary rows with each of the employee's month items and totals (long form)."""
+    """Employee summary rows with each of the employee's month items and totals (long form).
+
+    The pivot is by far the largest of the three, so the ranks, one row per label, are sent to it; it is never shuffled
+    by label, of which there are few.
+    """
     keys = summary.select("month_key", "employee_id", "employee_name", "department", "cost_center")
-    p = pivot.join(order.select("pay_item", "item_rank"), "pay_item", "left")
+    p = pivot.join(F.broadcast(order.select("pay_item", "item_rank")), "pay_item", "left")
     return keys.join(p, ["month_key", "employee_id"], "left").select(
         "month_key", "employee_id", "employee_name", "department", "cost_center", "pay_item", "item_rank",
         "item_total")

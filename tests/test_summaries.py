@@ -87,3 +87,9 @@ def test_zeros_of_a_pivot_are_made_after_the_only_join(spark):
     assert sorted((r.month_key, r.employee_id, r.pay_item, int(r.item_total)) for r in pivot.collect()) == [
         ("2026-03", "a", "Salary", 5), ("2026-03", "a", "salary", 1), ("2026-03", "b", "Salary", 2), ("2026-03", "b", "salary", 0), ("2026-04", "b", "Bonus", 3)]
     assert pivot._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_pay_detail_leaves_the_zero_filled_pivot_where_it_is(costs, summary):
+    detail = summaries.employee_pay_detail(summary, summaries.employee_pay_pivot(costs), summaries.pay_item_order(costs))
+    after_zeros = detail._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert "hashpartitioning(pay_item" not in after_zeros
