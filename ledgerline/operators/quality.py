@@ -74,7 +74,11 @@ def mapping_not_found(fact: DataFrame, master: DataFrame) -> DataFrame:
     """Payroll rows with no master row of the same month and canonical id (blank ids included)."""
     rows = fact.withColumn("_cid", join_key("employee_id", "line_id"))
     m = master.select("month_key", F.col("employee_id").alias("_cid"))
-    missing = rows.join(m, ["month_key", "_cid"], "left_anti")
+    return unmapped_rows(rows.join(m, ["month_key", "_cid"], "left_anti"))
+
+
+def unmapped_rows(missing: DataFrame) -> DataFrame:
+    """The issues of payroll rows that are known to have no master row."""
     return _payroll_issue(missing, "mapping_not_found", "error", "employee not found in the employee master")
 
 
@@ -125,9 +129,12 @@ def incomplete_allocation(alloc: DataFrame) -> DataFrame:
 
 
 def dq_issues(fact: DataFrame, master: DataFrame, mapped: DataFrame, alloc: DataFrame) -> DataFrame:
-    """All nine rules stacked; no issues give zero rows with every column."""
+    """All nine rules stacked; no issues give zero rows with every column.
+
+    ``mapped`` already tells which rows have no master row, so these are not looked up again.
+    """
     parts = [employee_id_missing(fact), amount_zero(fact), employee_name_duplicate(fact), duplicate_record(fact),
-             mapping_not_found(fact, master), mapping_cost_center_empty(mapped),
+             unmapped_rows(mapped.where(~F.col("is_mapped"))), mapping_cost_center_empty(mapped),
              allocation_cost_center_empty(alloc), allocation_totals_mismatch(alloc), incomplete_allocation(alloc)]
     out = parts[0].select(*ISSUE_COLUMNS)
     for p in parts[1:]:

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from landed_rows import data_root
+from landed_rows import data_root, worked_example_tables
 from ledgerline.operators import history, quality, stored_views, summaries
 from ledgerline.operators.costing import PWM_COLUMNS
 from ledgerline.plans import jobs
@@ -110,3 +110,12 @@ def test_trailing_headcounts_are_close_and_complete(model, scratch):
     got = {(r.month_key, r.cost_center): r.approx_employees for r in jobs.trailing_year_headcount(model.spark, model, scratch).collect()}
     assert got.keys() == held.keys()
     assert all(abs(got[k] - len(v)) <= 0.06 * len(v) for k, v in held.items())
+
+
+def test_issues_take_unmapped_rows_from_the_mapped_payroll(spark):
+    model = CostModel(spark, **worked_example_tables(spark))
+    issues = quality.dq_issues(model.payroll_fact, model.employee_master, model.payroll_with_mapping, model.allocation_fact)
+    looked_up = quality.mapping_not_found(model.payroll_fact, model.employee_master).select(*issues.columns)
+    found = issues.where("issue_type = 'mapping_not_found'")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, looked_up.collect()), key=str) != []
+    assert "LeftAnti" not in issues._jdf.queryExecution().optimizedPlan().toString()
