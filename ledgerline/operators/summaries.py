@@ -135,16 +135,18 @@ def pay_item_order(fact: DataFrame) -> DataFrame:
 
 def employee_pay_pivot(costs: DataFrame) -> DataFrame:
     """Long pivot: each employee of a month's cost rows by each item of that month, 0 if none."""
-    return _zero_filled(costs, "employee_id")
+    # An employee has few rows in a month, so they are brought together as they are, once for all that follows.
+    rows = costs.select("month_key", "employee_id", "pay_item", "amount")
+    return _zero_filled(rows, "employee_id", rows.repartition("month_key", "employee_id"))
 
 
-def _zero_filled(costs: DataFrame, key: str) -> DataFrame:
+def _zero_filled(costs: DataFrame, key: str, placed: DataFrame | None = None) -> DataFrame:
     """The total of every pay item of a month for every ``key`` of that month, 0 where it has none.
 
     A key's own totals travel together, as one row, to the month's list of items (tens of labels), so the
-    many zeros are made last and are never shuffled.
+    many zeros are made last and are never shuffled. ``placed`` holds the same rows, already brought together by key.
     """
-    totals = costs.groupBy("month_key", key, "pay_item").agg(F.sum("amount").alias("t"))
+    totals = (costs if placed is None else placed).groupBy("month_key", key, "pay_item").agg(F.sum("amount").alias("t"))
     own = totals.groupBy("month_key", key).agg(F.map_from_entries(F.collect_list(F.struct("pay_item", "t"))).alias("own"))
     items = costs.select("month_key", "pay_item").distinct().groupBy("month_key").agg(F.collect_list("pay_item").alias("items"))
     filled = own.join(F.broadcast(items), "month_key").select("month_key", key, "own", F.explode("items").alias("pay_item"))

@@ -38,6 +38,12 @@ def test_employee_pivot_has_every_item_of_the_month(costs):
                    ("m", "2", "Tip"): 0, ("m", "10", "Salary"): 0, ("m", "10", "OT"): 0, ("m", "10", "Tip"): 1, ("n", "1", "OT"): 3}
 
 
+def test_employee_pivot_moves_pay_once(costs):
+    plan = summaries.employee_pay_pivot(costs)._jdf.queryExecution().executedPlan().toString()
+    by_employee = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "employee_id" in line]
+    assert len(by_employee) == 1
+
+
 def test_center_pivot_leaves_out_invalid_centers(costs):
     got = {tuple(r[:3]): int(r.item_total) for r in summaries.cost_center_pay_pivot(costs).collect()}
     assert got == {("m", "A", "pay_total_Salary"): 15, ("m", "A", "pay_total_OT"): 2, ("n", "B", "pay_total_OT"): 3}
