@@ -32,9 +32,21 @@ def _col(c) -> Column:
 PY_WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
+def _is_ink(char: Column) -> Column:
+    """True when a text starts with a character of the ranges that hold no white space, as most text does."""
+    return ((char >= "!") & (char < "\x7f")) | ((char >= "\u00a1") & (char < "\u1680"))
+
+
 def strip(c) -> Column:
-    """Remove leading and trailing Unicode white space, as Python's str.strip(); null stays null."""
-    return F.btrim(_col(c), F.lit(PY_WHITESPACE))
+    """Remove leading and trailing Unicode white space, as Python's str.strip(); null stays null.
+
+    Trimming searches the long list of white space, so values of a named column that need none are passed on as they are.
+    """
+    col = _col(c)
+    trimmed = F.btrim(col, F.lit(PY_WHITESPACE))
+    if not isinstance(c, str):
+        return trimmed
+    return F.when(_is_ink(col) & _is_ink(F.substring(col, -1, 1)), col).otherwise(trimmed)
 
 
 def clean_text(c) -> Column:

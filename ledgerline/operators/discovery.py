@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline import config
 from ledgerline.functions import text as T
 from ledgerline.functions.matching import first_keyword_rank
+from ledgerline.plans.staging import stage
 
 SHEET = ["source_file", "sheet_idx"]
 WORKBOOK = ["source_file", "month_key"]
@@ -58,8 +59,14 @@ def first_rows(kept: DataFrame, n: int = config.HEADER_SCAN_ROWS + 1) -> DataFra
 
 
 def head_cells(kept: DataFrame, heads: DataFrame) -> DataFrame:
-    """Cells of the first rows of every sheet, with row_pos."""
-    return kept.join(heads, [*SHEET, "row_idx"])
+    """Cells of the first rows of every sheet, with row_pos.
+
+    The first rows are stored as one short list per sheet. With the size of that table known, Spark sends it to
+    the cells, which then stay where they are.
+    """
+    lists = stage(heads.groupBy(*SHEET).agg(F.array_sort(F.collect_list("row_idx")).alias("head_rows")), "head_rows")
+    found = kept.join(lists, SHEET).withColumn("row_pos", F.array_position("head_rows", F.col("row_idx")) - 1)
+    return found.where(F.col("row_pos") >= 0).drop("head_rows")
 
 
 def workbook_sheets(cells: DataFrame) -> DataFrame:
@@ -190,9 +197,14 @@ def role_columns(roles: DataFrame, inferred: DataFrame) -> DataFrame:
 
 
 def sheet_rows(data: DataFrame, role_cols: DataFrame) -> DataFrame:
-    """One row per data row of a sheet with an id column, fields by role (absent or null as '')."""
+    """One row per data row of a sheet with an id column, fields by role (absent or null as '').
+
+    The cells are brought together by sheet, once: rows are put together there, and can be compared within
+    their sheet afterwards without moving again.
+    """
     with_id = role_cols.where(F.col("role") == "id").select(*SHEET)
-    cells = data.join(role_cols.join(with_id, SHEET, "left_semi"), [*SHEET, "col_idx"])
+    cells = data.join(role_cols.join(with_id, SHEET, "left_semi"), [*SHEET, "col_idx"]).select(
+        "source_file", "month_key", "sheet_idx", "row_idx", "role", "value").repartition(*SHEET)
     fields = cells.groupBy("source_file", "month_key", "sheet_idx", "row_idx").agg(
         *[F.max(F.when(F.col("role") == role, F.col("value"))).alias(role) for role in config.MASTER_ROLES])
     return fields.select(

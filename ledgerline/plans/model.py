@@ -123,7 +123,7 @@ class CostModel:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return discovery.header_labels(self.compact, self.headers)
+        return discovery.header_labels(self.head_cells, self.headers)
 
     @cached_property
     def roles(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from landed_rows import CELLS_SCHEMA, OVERHEAD_SCHEMA, PAYROLL_SCHEMA, payroll_sheet, sheet_cells
+from ledgerline.operators import discovery
 from ledgerline.plans.model import CostModel
 
 BOOK = "Allocation 2026 (03) unit.xlsx"
@@ -34,3 +35,12 @@ def test_thai_header_and_sheet_of_the_month(spark):
     old = [["รหัสพนักงาน", "ชื่อ", "แผนก", "ศูนย์ต้นทุน"], ["1", "Ann", "Old", "900"]]
     new = [["รหัสพนักงาน", "ชื่อ", "แผนก", "ศูนย์ต้นทุน"], ["1", "Ann", "New", "901"], ["2", "Ben", "New", "901"]]
     assert master(spark, ("2-69", old), ("3-69", new)) == {"1": ("000901", "New"), "2": ("000901", "New")}
+
+
+def test_first_rows_are_found_without_moving_the_cells(spark):
+    sheet = [["Staff list"], [], ["Code", " Name "], *([str(i), "Ann"] for i in range(30))]
+    cells = discovery.nonblank_cells(spark.createDataFrame(sheet_cells(BOOK, "2026-03", "3-69", 0, sheet), CELLS_SCHEMA))
+    head = discovery.head_cells(cells, discovery.first_rows(cells, 3))
+    assert sorted((r.row_pos, r.col_idx, r.value) for r in head.collect()) == [
+        (0, 0, "Staff list"), (1, 0, "Code"), (1, 1, "Name"), (2, 0, "0"), (2, 1, "Ann")]
+    assert "hashpartitioning" not in head._jdf.queryExecution().executedPlan().toString()
