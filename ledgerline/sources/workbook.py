@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.plans.staging import stage
+
 CELLS_SCHEMA = ("source_file string, month_key string, sheet_name string, sheet_idx int, row_idx bigint, "
                 "col_idx int, value string, error string")
 SHEETS_SCHEMA = ("source_file string, month_key string, sheet_name string, sheet_idx int, sheet binary, "
@@ -174,14 +176,17 @@ def payroll_sheet_rows(cells: DataFrame) -> DataFrame:
     payroll table. Empty rows do not appear (the reader keeps non-empty cells only); unreadable files are left out here and reported by the reader's error
     rows. line_id numbers rows by file name, then row; loaded_at is the time of this read.
     The pivot is one aggregation per (file, row) with a fixed column list.
+
+    Layout and fact go over the rows several times. Cells and rows are stored, so that every workbook is opened once.
     """
-    sheet = cells.where((F.col("sheet_idx") == 0) & F.col("error").isNull())
+    sheet = stage(cells.where((F.col("sheet_idx") == 0) & F.col("error").isNull()).select(
+        "source_file", "row_idx", "col_idx", "value"), "payroll_sheet_cells")
     cols = [f"c{i + 1:02d}" for i in range((sheet.agg(F.max("col_idx")).first()[0] or 0) + 1)]
     wide = sheet.groupBy("source_file", "row_idx").agg(
         *[F.max(F.when(F.col("col_idx") == i, F.col("value"))).alias(c) for i, c in enumerate(cols)])
     # Files are numbered over the list of file names, a table with one row per file.
     files = sheet.select("source_file").distinct().withColumn(
         "_file_no", F.row_number().over(Window.orderBy("source_file")).cast("bigint"))
-    return wide.join(files, "source_file").select(
+    return stage(wide.join(files, "source_file").select(
         ((F.col("_file_no") * F.lit(1 << 32)) + F.col("row_idx")).alias("line_id"), "source_file",
-        F.current_timestamp().alias("loaded_at"), "row_idx", *cols)
+        F.current_timestamp().alias("loaded_at"), "row_idx", *cols), "payroll_sheet_rows")

@@ -45,3 +45,18 @@ def test_same_payroll_fact(spark):
     b = facts.payroll_fact(read_back, facts.payroll_layout(read_back)).select(*cols)
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_workbooks_are_opened_once(spark):
+    opened = spark.sparkContext.accumulator(0)
+    cells = [("payroll 0326 unit.xlsx", None, "S", 0, r, c, v, None)
+             for r, row in enumerate([["Code", "Salary"], ["1", "7"]]) for c, v in enumerate(row)]
+
+    def read(batches):
+        for batch in batches:
+            opened.add(len(batch))
+            yield batch
+
+    rows = payroll_sheet_rows(spark.createDataFrame(cells, CELLS_SCHEMA).mapInPandas(read, CELLS_SCHEMA))
+    assert [r.amount for r in facts.payroll_fact(rows, facts.payroll_layout(rows)).collect()] == [7]
+    assert opened.value == len(cells)
