@@ -29,10 +29,18 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
     Few lines are delivered twice, and then as identical rows with one line_id. They are found by that column
     alone; only these lines are compared, all others stay where they are.
+
+    Ids are first counted by blocks of 64, each with a bit per id: a block with more lines than bits repeats one.
+    Neighbouring ids mostly land together, so that few blocks move instead of every id.
     """
-    repeated = stage(lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_id"), "repeated_lines")
-    if repeated.isEmpty():
+    block = F.shiftright("line_id", 6)
+    bit = F.expr("shiftleft(1L, CAST(line_id & 63 AS INT))")
+    crowded = stage(lines.groupBy(block.alias("block")).agg(F.count("line_id").alias("n"), F.bit_or(bit).alias("ids"))
+                    .where(F.col("n") > F.bit_count("ids")).select("block"), "crowded_blocks")
+    if crowded.isEmpty():
         return lines
+    repeated = stage(lines.select("line_id", block.alias("block")).join(crowded, "block", "left_semi").groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1").select("line_id"), "repeated_lines")
     return lines.join(repeated, "line_id", "left_anti").unionByName(
         lines.join(repeated, "line_id", "left_semi").distinct()).select(*lines.columns)
 

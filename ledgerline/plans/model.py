@@ -182,7 +182,10 @@ class CostModel:
 
     @cached_property
     def allocation_by_cost_center(self) -> DataFrame:
-        return costing.allocation_by_cost_center(self.allocation_fact)
+        """Overhead per month and cost center (small, staged); the allocation fact is read only where it is stored already."""
+        stored = "allocation_fact" in self._base or "allocation_fact" in self.__dict__
+        return self._stage("allocation_by_cost_center", lambda: costing.allocation_by_cost_center(
+            self.allocation_fact if stored else facts.allocation_fact(self.overhead_lines)))
 
     # Costing --------------------------------------------------------------------------------
     @cached_property

@@ -83,6 +83,14 @@ def test_a_landed_file_without_lines_does_not_stop_the_payroll_stream(spark, scr
     assert ingest.read_payroll_stream(spark, f"{scratch}/out").isEmpty()
 
 
+def test_overhead_totals_do_not_store_the_lines_first(spark):
+    model = CostModel(spark, **worked_example_tables(spark))
+    totals = sorted(map(tuple, model.allocation_by_cost_center.collect()))
+    assert "allocation_fact" not in vars(model)
+    by_center = model.allocation_fact.groupBy("month_key", "cost_center").agg(F.sum("allocated_amount"))
+    assert totals and totals == sorted(map(tuple, by_center.collect()))
+
+
 def test_overhead_is_merged_after_a_lost_checkpoint(spark, scratch):
     for i, sheet in enumerate(("A", "B")):
         lines = overhead_sheet("2026-03", "book", sheet, [("V", "E", "1", "2")], 10 * i)

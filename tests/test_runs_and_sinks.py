@@ -66,6 +66,12 @@ def test_lines_delivered_twice_count_once(spark):
     assert facts.unique_lines(lines.where("line_id > 5")).count() == 3
 
 
+def test_a_few_repeated_ids_are_found_among_many_blocks(spark):
+    ids = [-65, -1, 0, 63, 64, 127, 128, 2**40]
+    lines = spark.createDataFrame([(i, "x") for i in [*ids, 63, 64, 2**40, -65]], "line_id long, cell string")
+    assert sorted(r.line_id for r in facts.unique_lines(lines).collect()) == ids
+
+
 def test_ids_are_cleaned_once_per_line_not_once_per_pay_column(spark):
     rows = [(1, "payroll 0125.xlsx", 0, "Code", "Name", "Salary", "Bonus"), (2, "payroll 0125.xlsx", 1, "'0012.0", " Ann ", "5", "7")]
     wide = spark.createDataFrame(rows, "line_id long, source_file string, row_idx long, c01 string, c02 string, c03 string, c04 string")
