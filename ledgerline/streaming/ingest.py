@@ -73,7 +73,8 @@ def payroll_stream(spark: SparkSession, landing: str, checkpoint: str, out_dir:
     def handle(batch: DataFrame, _: int) -> None:
         if batch.isEmpty():  # landed files may hold no lines
             return
-        batch = _filled(batch).persist()
+        # A landed file may be read by one task, however long it is; its lines are spread before the work on them.
+        batch = _filled(batch).repartition("line_id").persist()
         name = batch_name(batch)
         month = F.coalesce(T.month_from_filename("source_file"), F.lit(NO_MONTH))
         batch.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(f"{base}/lines/batch={name}")
